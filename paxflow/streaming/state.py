@@ -1,0 +1,88 @@
+"""Durable per-micro-batch tables for ``foreachBatch`` jobs that carry their own state.
+
+Micro-batch ``N`` writes its output and its new state under ``{root}/batch=N/`` and
+then writes a ``_DONE`` marker. Readers only see batches with the marker, and batch
+``N`` reads the state of the newest finished batch before it. Spark re-runs a failed
+micro-batch with the same id and input, which overwrites the same folders, so a
+retry or a restart never applies a batch twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _fs(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
+def batch_dir(root: str, batch_id: int) -> str:
+    return f"{root}/batch={batch_id}"
+
+
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the micro-batches whose output and state are complete, ascending."""
+    fs, hadoop_path = _fs(spark, root)
+    if not fs.exists(hadoop_path):
+        return []
+    jvm = spark._jvm
+    done = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_DONE")):
+            done.append(int(name.split("=", 1)[1]))
+    return sorted(done)
+
+
+def previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The newest finished batch before ``batch_id``, if any."""
+    earlier = [b for b in finished_batches(spark, root) if b < batch_id]
+    return earlier[-1] if earlier else None
+
+
+def mark_done(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Publish batch ``batch_id``: its folders are complete."""
+    fs, hadoop_path = _fs(spark, f"{batch_dir(root, batch_id)}/_DONE")
+    fs.create(hadoop_path, True).close()
+
+
+def read_part(spark: SparkSession, root: str, batch_id: int | None, part: str, schema: T.StructType) -> DataFrame:
+    """Table ``part`` of a finished batch, or an empty table with ``schema``."""
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{batch_dir(root, batch_id)}/{part}")
+
+
+def read_all_parts(spark: SparkSession, root: str, part: str, schema: T.StructType) -> DataFrame:
+    """Union of table ``part`` over every finished batch (an append-only output)."""
+    paths = [f"{batch_dir(root, b)}/{part}" for b in finished_batches(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create folder ``path`` if it does not exist yet."""
+    fs, hadoop_path = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        fs.mkdirs(hadoop_path)
+
+
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Move the complete folder ``source`` to ``target`` unless a previous attempt of
+    the same micro-batch already did (the content is the same: same input)."""
+    fs, target_path = _fs(spark, target)
+    if fs.exists(target_path):
+        return
+    fs.mkdirs(target_path.getParent())
+    _, source_path = _fs(spark, source)
+    if not fs.rename(source_path, target_path):
+        raise OSError(f"could not publish {source} as {target}")
