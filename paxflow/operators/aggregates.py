@@ -106,35 +106,43 @@ def net_flow_by_country(summary: DataFrame) -> DataFrame:
 
 
 def keyed_results(summary: DataFrame, settings: FlowSettings) -> DataFrame:
-    """The five keyed results as (output, key, value) rows.
+    """The five keyed results as (output, key, value) rows, in one aggregation pass.
 
-    Missing aircraft types carry a null value: the key is the record.
+    One GROUPING SETS aggregate over the summary yields direction totals, passengers
+    per direction and country, and per aircraft type its known and uncounted flights;
+    each grouping row maps to at most one result row. Capacity depends on the type
+    alone, so a type has either known or uncounted flights, never both. Missing
+    aircraft types carry a null value: the key is the record.
     """
-    totals = total_passengers(summary, settings).select(
-        F.lit(config.TOTAL_PASSENGER_COUNT).alias("output"),
-        F.col("label").alias("key"),
-        F.col("passengers").alias("value"),
+    grouped = summary.groupingSets(
+        [["direction"], ["direction", "country"], ["aircraft_type"]], "direction", "country", "aircraft_type"
+    ).agg(
+        F.sum(F.when(F.col("known_flights") > 0, F.col("passengers"))).alias("passengers"),
+        F.sum("known_flights").alias("known_flights"),
+        F.sum(F.col("flights") - F.col("known_flights")).alias("missing_flights"),
+        F.grouping_id().alias("_set"),
     )
-    by_country = [
-        passengers_by_country(summary, direction).select(
-            F.lit(output).alias("output"), F.col("country").alias("key"), F.col("passengers").alias("value")
-        )
-        for direction, output in (
-            (ARRIVAL, config.ARRIVALS_BY_COUNTRY),
-            (DEPARTURE, config.DEPARTURES_BY_COUNTRY),
-        )
-    ]
-    types = aircraft_type_counts(summary).select(
-        F.lit(config.AIRCRAFT_TYPE_COUNTS).alias("output"),
-        F.col("aircraft_type").alias("key"),
-        F.col("flights").alias("value"),
+    # grouping_id bits follow (direction, country, aircraft_type); a set bit is rolled up.
+    level = F.col("_set")
+    per_direction, per_country, per_type = level == 0b011, level == 0b001, level == 0b110
+    known = F.col("known_flights") > 0
+    output = (
+        F.when(per_direction & known, F.lit(config.TOTAL_PASSENGER_COUNT))
+        .when(per_country & known & (F.col("direction") == ARRIVAL), F.lit(config.ARRIVALS_BY_COUNTRY))
+        .when(per_country & known & (F.col("direction") == DEPARTURE), F.lit(config.DEPARTURES_BY_COUNTRY))
+        .when(per_type & known, F.lit(config.AIRCRAFT_TYPE_COUNTS))
+        .when(per_type & (F.col("missing_flights") > 0), F.lit(config.MISSING_AIRCRAFT_TYPES))
+    )
+    key = (
+        F.when(per_direction, direction_label(settings))
+        .when(per_country, F.col("country"))
+        .otherwise(F.col("aircraft_type"))
+    )
+    value = (
+        F.when(per_type & known, F.col("known_flights"))
+        .when(per_type, F.lit(None))
+        .otherwise(F.col("passengers"))
     )
-    missing = missing_types(summary).select(
-        F.lit(config.MISSING_AIRCRAFT_TYPES).alias("output"),
-        F.col("aircraft_type").alias("key"),
-        F.lit(None).cast("long").alias("value"),
+    return grouped.select(output.alias("output"), key.alias("key"), value.cast("long").alias("value")).filter(
+        F.col("output").isNotNull()
     )
-    result = totals
-    for part in (*by_country, types, missing):
-        result = result.unionByName(part)
-    return result
