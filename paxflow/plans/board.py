@@ -11,6 +11,7 @@ from paxflow.operators import aggregates as agg
 from paxflow.operators import board as ops
 from paxflow.operators.capacity import capacity_join, capacity_latest
 from paxflow.operators.windows import finished_flights
+from paxflow.session import new_run_dir
 from paxflow.sources.board import BOARD_ROW_COLUMNS, board_scan
 from paxflow.sources.tables import read_table
 
@@ -103,8 +104,15 @@ def board_flight_log(records: DataFrame) -> DataFrame:
 
 
 def board_to_passenger_totals(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Passenger totals per direction straight from board fetches."""
-    records = board_flight_log(board_records(spark, root, settings))
+    """Passenger totals per direction straight from board fetches.
+
+    The keyed records are published to a table in the shared folder first, as the
+    scrapers publish them to the logs: the clock summary and the estimate both read
+    that table, so board bodies are parsed once.
+    """
+    published = new_run_dir(spark, "board_records")
+    board_records(spark, root, settings).write.parquet(published)
+    records = board_flight_log(spark.read.parquet(published))
     flights = finished_flights(records, settings.broadcast_max_rows, settings.window)
     capacities = capacity_latest(read_table(spark, root, "capacity_log"))
     enriched = capacity_join(flights, capacities, settings.broadcast_max_rows)

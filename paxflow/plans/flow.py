@@ -16,7 +16,6 @@ from paxflow.config import ARRIVAL, DEFAULT_SETTINGS, DEPARTURE, FlowSettings
 from paxflow.functions.keys import local_date_text
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_as_of, capacity_join, capacity_latest
-from paxflow.operators.joins import bounded_broadcast
 from paxflow.operators.windows import (
     finished_flights,
     last_in_log_order,
@@ -154,23 +153,28 @@ def backfill_gain(spark: SparkSession, root: str, settings: FlowSettings = DEFAU
 
     A stream joins a flight to the capacity table as it stands when the flight's
     window closes; a rerun uses today's table. Flights whose type had no capacity at
-    window end but has one now are counted only by the rerun.
+    window end but has one now are counted only by the rerun. Flights are first
+    counted per (aircraft type, window end), so every join below is between small
+    aggregates.
     """
-    flights = with_day_window(closed_flights(spark, root, settings), settings.window)
+    probes = (
+        with_day_window(closed_flights(spark, root, settings), settings.window)
+        .groupBy("aircraft_type", F.col("window_end").alias("as_of"))
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
     capacity_log = read_table(spark, root, "capacity_log")
-    probes = flights.select("aircraft_type", F.col("window_end").alias("as_of")).distinct()
-    then = capacity_as_of(capacity_log, probes).withColumnRenamed("capacity", "capacity_then")
+    then = capacity_as_of(capacity_log, probes.select("aircraft_type", "as_of")).withColumnRenamed(
+        "capacity", "capacity_then"
+    )
     now = capacity_latest(capacity_log).withColumnRenamed("capacity", "capacity_now")
-    limit = settings.broadcast_max_rows
-    joined = (
-        flights.select("aircraft_type", F.col("window_end").alias("as_of"))
-        .join(bounded_broadcast(then, limit), ["aircraft_type", "as_of"], "left")
-        .join(bounded_broadcast(now, limit), "aircraft_type", "inner")
+    gained = (
+        probes.join(then, ["aircraft_type", "as_of"], "left")
         .filter(F.col("capacity_then").isNull())
+        .join(now, "aircraft_type", "inner")
     )
-    return joined.groupBy("aircraft_type").agg(
-        F.count(F.lit(1)).alias("flights"),
-        F.sum(F.col("capacity_now").cast("long")).alias("passengers"),
+    return gained.groupBy("aircraft_type").agg(
+        F.sum("flights").alias("flights"),
+        F.sum(F.col("flights") * F.col("capacity_now").cast("long")).alias("passengers"),
     )
 
 
