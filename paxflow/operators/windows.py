@@ -149,26 +149,37 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
     bounds = records_w.groupBy(*CLOCK_KEYS).agg(
         F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
     )
-    blocks_needed = F.ceil(F.col("_n") / F.lit(rows_per_block))
-    width = F.greatest(
-        F.lit(1).cast("decimal(38,0)"),
-        F.ceil((F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1) / blocks_needed),
+    # Integer arithmetic throughout: a partition of n records gets ceil(n / rows_per_block)
+    # seq ranges of equal width, numbered 0 .. blocks - 1.
+    bounds = bounded_broadcast(
+        bounds.select(
+            *CLOCK_KEYS,
+            "_lo",
+            F.expr(f"(_hi - _lo) div ((_n + {rows_per_block - 1}) div {rows_per_block}) + 1").alias("_width"),
+            F.expr(f"(_n + {rows_per_block - 1}) div {rows_per_block}").alias("_blocks"),
+        ),
+        max_rows,
     )
-    bounds = bounds.select(*CLOCK_KEYS, "_lo", width.cast("decimal(38,0)").alias("_width"))
-    blocked = records_w.join(bounded_broadcast(bounds, max_rows), CLOCK_KEYS, "inner").withColumn(
-        "_block",
-        F.floor((F.col("seq").cast("decimal(38,0)") - F.col("_lo")) / F.col("_width")).cast("long"),
+    single_block = (bounds.agg(F.max("_blocks")).first()[0] or 1) <= 1
+    blocked = (
+        records_w.join(bounds, CLOCK_KEYS, "inner")
+        .drop("_blocks")
+        .withColumn("_block", F.expr("(seq - _lo) div _width"))
     )
 
-    earlier_blocks = Window.partitionBy(*CLOCK_KEYS).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = (
-        blocked.groupBy(*CLOCK_KEYS, "_block")
-        .agg(F.max("record_ts").alias("_block_time"))
-        .select(*CLOCK_KEYS, "_block", F.max("_block_time").over(earlier_blocks).alias("_carried"))
-    )
-    blocked = blocked.join(bounded_broadcast(carried, max_rows), [*CLOCK_KEYS, "_block"], "inner")
+    if single_block:
+        # Every partition fits in one block: nothing is carried between blocks.
+        blocked = blocked.withColumn("_carried", F.lit(None).cast("timestamp"))
+    else:
+        earlier_blocks = Window.partitionBy(*CLOCK_KEYS).orderBy("_block").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        carried = (
+            blocked.groupBy(*CLOCK_KEYS, "_block")
+            .agg(F.max("record_ts").alias("_block_time"))
+            .select(*CLOCK_KEYS, "_block", F.max("_block_time").over(earlier_blocks).alias("_carried"))
+        )
+        blocked = blocked.join(bounded_broadcast(carried, max_rows), [*CLOCK_KEYS, "_block"], "inner")
 
     in_block = Window.partitionBy(*CLOCK_KEYS, "_block")
     before = in_block.orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
