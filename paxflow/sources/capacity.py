@@ -3,15 +3,11 @@ of them to the keyed capacity log."""
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
-
 PAIRS = T.ArrayType(
     T.StructType(
         [
@@ -24,41 +20,51 @@ PAIRS = T.ArrayType(
 )
 
 
-def _pairs_of(body: str | None) -> list[dict] | None:
-    """Pairs of one capacity file: a repeated key keeps its later value; a value is a
-    capacity only when it is a JSON integer within 32 bits."""
-    if body is None:
-        return None
-    try:
-        table = json.loads(body)
-    except ValueError:
-        return None
-    if not isinstance(table, dict):
-        return None
-    pairs = []
-    for position, (key, value) in enumerate(table.items()):
-        is_int = isinstance(value, int) and not isinstance(value, bool)
-        capacity = value if is_int and INT32_MIN <= value <= INT32_MAX else None
-        pairs.append(
-            {
-                "position": position,
-                "aircraft_type": key,
-                "capacity": capacity,
-                "raw_value": json.dumps(value),
-            }
-        )
-    return pairs
+def capacity_file_parser():
+    """A function from one capacity file body to its pairs, or None if not an object.
 
+    A repeated key keeps its later value; a value is a capacity only when it is a JSON
+    integer within 32 bits (not a string such as "180", not 120.0, not true). The
+    function is built here, with its imports inside, so that Spark ships it to Python
+    workers by value and they need nothing but the standard library.
+    """
 
-@F.pandas_udf(PAIRS)
-def capacity_pairs(bodies: pd.Series) -> pd.Series:
-    """Arrow-batched parse of capacity file bodies into (position, type, capacity) pairs.
+    def pairs_of(body):
+        import json
 
-    Spark's JSON reader cannot tell the string "180" from the integer 180 once both are
-    read as text, and it rejects repeated keys in a map; the body is small, so it is
-    parsed here with the JSON standard's own rules.
-    """
-    return bodies.map(_pairs_of)
+        if body is None:
+            return None
+        try:
+            table = json.loads(body)
+        except ValueError:
+            return None
+        if not isinstance(table, dict):
+            return None
+        pairs = []
+        for position, (key, value) in enumerate(table.items()):
+            is_int = isinstance(value, int) and not isinstance(value, bool)
+            capacity = value if is_int and -(2**31) <= value <= 2**31 - 1 else None
+            pairs.append(
+                {"position": position, "aircraft_type": key, "capacity": capacity, "raw_value": json.dumps(value)}
+            )
+        return pairs
+
+    return pairs_of
+
+
+def _capacity_pairs_udf():
+    parse = capacity_file_parser()
+
+    def capacity_pairs(bodies: pd.Series) -> pd.Series:
+        return bodies.map(parse)
+
+    return F.pandas_udf(capacity_pairs, PAIRS)
+
+
+# Arrow-batched parse of capacity file bodies into (position, type, capacity) pairs.
+# Spark's JSON reader cannot tell the string "180" from the integer 180 once both are
+# read as text, and it rejects repeated keys in a map; bodies are small files.
+capacity_pairs = _capacity_pairs_udf()
 
 
 def capacity_seed_load(capacity_files: DataFrame) -> DataFrame:

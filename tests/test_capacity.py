@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paxflow.operators.capacity import capacity_latest
 from paxflow.plans.results import capacity_seed_publish
-from paxflow.sources.capacity import _pairs_of, capacity_publish_records, capacity_seed_load
+from paxflow.sources.capacity import capacity_file_parser, capacity_publish_records, capacity_seed_load
 from tests.helpers import as_set, ts
 
 LOG_DDL = "seq bigint, record_ts timestamp, aircraft_type string, capacity int"
@@ -37,10 +37,11 @@ def test_seq_decides_not_publish_time_and_keys_are_exact(spark):
 
 def test_saved_file_pairs_follow_json_rules():
     body = '{"A": 98, "B": "180", "C": 120.0, "D": null, "A": 99, "E ": 3000000000, "F": true, "G": -5}'
-    pairs = {p["aircraft_type"]: p["capacity"] for p in _pairs_of(body)}
+    parse = capacity_file_parser()
+    pairs = {p["aircraft_type"]: p["capacity"] for p in parse(body)}
     assert pairs == {"A": 99, "B": None, "C": None, "D": None, "E ": None, "F": None, "G": -5}
-    assert _pairs_of("{not json") is None
-    assert _pairs_of("[1, 2]") is None
+    assert parse("{not json") is None
+    assert parse("[1, 2]") is None
 
 
 def test_seed_load_gives_one_row_per_file_and_key(spark):
