@@ -78,6 +78,8 @@ FINISHED_SCHEMA = T.StructType([f for f in PENDING_SCHEMA.fields if f.name in FI
 def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings: FlowSettings) -> None:
     """Apply one micro-batch of canonical flight records to the finished-flight table."""
     spark = records.sparkSession
+    # The micro-batch is read by several steps below; materialise it once.
+    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     previous = state.previous_batch(spark, state_root, batch_id)
     clock_before = state.read_part(spark, state_root, previous, "clock", CLOCK_SCHEMA)
     pending_before = state.read_part(spark, state_root, previous, "pending", PENDING_SCHEMA)
@@ -118,6 +120,7 @@ def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings:
     state.publish(spark, f"{target}/finished", f"{published_root(state_root)}/batch={batch_id}")
     state.mark_done(spark, state_root, batch_id)
     last.unpersist()
+    records.unpersist()
     release_lookups()
 
 
