@@ -10,6 +10,7 @@ from paxflow.operators import board as ops
 from paxflow.sources.board import board_scan
 from tests.helpers import as_set, ts
 
+# Board entries and fetches below are made up for the tests.
 POLL_DDL = "poll_id bigint, direction string, polled_at timestamp, http_status int, body string"
 AIRPORTS = [("IST", "TR"), ("KVD", "AZ"), ("SVO", "RU"), ("XXX", "")]
 
@@ -45,6 +46,8 @@ def test_time_text_forms(spark):
 
 
 def test_scan_keeps_positions_repeats_and_skips_unreadable_polls(spark):
+    # Made-up fetches for the test: a good body, an error page, no body, a body cut
+    # off mid-array and an object instead of an array.
     body = json.dumps([entry(), entry(), {"OD_FLIGHT_NUMBER": "ignored"}])
     rows = [
         (1, "arrival", ts("2024-01-01 10:00"), 200, body),
