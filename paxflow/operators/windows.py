@@ -114,20 +114,23 @@ def finished_flights(
     window: str = "24 hours",
     closed_only: bool = True,
     drop_late: bool = True,
+    payload=PAYLOAD,
 ) -> DataFrame:
     """The flights the pipeline publishes: per direction, flight key and day window,
     the last accepted record in log order, for closed windows only.
 
     ``records`` is the canonical record bag; redelivered copies may be present.
     ``closed_only=False`` also returns provisional flights of windows still open;
-    ``drop_late=False`` skips the rejection of late records.
+    ``drop_late=False`` skips the rejection of late records. ``payload`` names the
+    columns carried from the winning record (always with ``seq``); consumers that only
+    aggregate pass fewer, which shrinks the shuffle and lets the scan skip columns.
     """
     flagged = with_window_clock(with_day_window(records, window), max_rows)
     if drop_late:
         flagged = flagged.filter("accepted")
     if closed_only:
         flagged = flagged.filter("closed")
-    return last_in_log_order(flagged)
+    return last_in_log_order(flagged, FLIGHT_KEYS, payload)
 
 
 def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_000_000) -> DataFrame:

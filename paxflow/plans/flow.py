@@ -17,6 +17,7 @@ from paxflow.functions.keys import local_date_text
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_as_of, capacity_join, capacity_latest
 from paxflow.operators.windows import (
+    PAYLOAD,
     finished_flights,
     last_in_log_order,
     replay_clock,
@@ -26,6 +27,9 @@ from paxflow.schemas import FINISHED_FLIGHT_COLUMNS
 from paxflow.sources.logs import decode_flight_records, read_flight_records
 from paxflow.sources.tables import read_table
 
+# What the passenger estimate needs from each finished flight.
+ESTIMATE_PAYLOAD = ["seq", "aircraft_type", "country"]
+
 WINDOWED_COLUMNS = [
     "direction",
     "source_partition",
@@ -65,10 +69,12 @@ def drop_late_records(spark: SparkSession, root: str, settings: FlowSettings = D
     )
 
 
-def closed_flights(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+def closed_flights(
+    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, payload=PAYLOAD
+) -> DataFrame:
     """The finished flights: last accepted record per key and closed day window."""
     records = read_flight_records(spark, root)
-    return finished_flights(records, settings.broadcast_max_rows, settings.window)
+    return finished_flights(records, settings.broadcast_max_rows, settings.window, payload=payload)
 
 
 def emit_on_window_close(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -105,10 +111,16 @@ def current_capacities(spark: SparkSession, root: str) -> DataFrame:
     return capacity_latest(read_table(spark, root, "capacity_log"))
 
 
-def enriched_flights(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Finished flights with the current capacity of their aircraft type (or null)."""
+def enriched_flights(
+    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, payload=ESTIMATE_PAYLOAD
+) -> DataFrame:
+    """Finished flights with the current capacity of their aircraft type (or null).
+
+    By default each flight carries only what the estimate reads (keys, type,
+    country); pass ``payload=PAYLOAD`` for whole flight rows.
+    """
     return capacity_join(
-        closed_flights(spark, root, settings), current_capacities(spark, root), settings.broadcast_max_rows
+        closed_flights(spark, root, settings, payload), current_capacities(spark, root), settings.broadcast_max_rows
     )
 
 
@@ -242,7 +254,11 @@ def daily_passengers(spark: SparkSession, root: str, settings: FlowSettings = DE
 def open_window_preview(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Provisional passengers per direction and country, open day windows included."""
     flights = finished_flights(
-        read_flight_records(spark, root), settings.broadcast_max_rows, settings.window, closed_only=False
+        read_flight_records(spark, root),
+        settings.broadcast_max_rows,
+        settings.window,
+        closed_only=False,
+        payload=ESTIMATE_PAYLOAD,
     )
     enriched = capacity_join(flights, current_capacities(spark, root), settings.broadcast_max_rows)
     return agg.passengers_by_direction_country(agg.flow_summary(enriched))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from paxflow import config
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.operators.capacity import capacity_latest
+from paxflow.operators.windows import PAYLOAD
 from paxflow.plans import flow
 from paxflow.schemas import CAPACITY_LOG
 from paxflow.session import new_run_dir
@@ -144,7 +145,8 @@ def flow_observe(spark: SparkSession, root: str, settings: FlowSettings = DEFAUL
     """Pass the enriched flights on unchanged (to a flight table) and report the
     per-direction metrics observed while they were written."""
     observation = Observation("flow")
-    flights = flow.observed_flights(flow.enriched_flights(spark, root, settings), observation)
+    enriched = flow.enriched_flights(spark, root, settings, payload=PAYLOAD)
+    flights = flow.observed_flights(enriched, observation)
     flights.write.mode("overwrite").parquet(new_run_dir(spark, "enriched_flights"))
     return flow.observation_rows(spark, observation)
 
