@@ -62,17 +62,19 @@ def board_records(spark: SparkSession, root: str, settings: FlowSettings = DEFAU
     return ops.keyed_records(board_candidates(spark, root, settings), settings)
 
 
-def arrival_board_ingest(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Arrival records as the arrivals scraper publishes them to the arrival log."""
+def arrival_records(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Arrival records as the arrivals scraper publishes them to the arrival log
+    (the transformation only; ``board_publish`` writes them)."""
     return ops.arrival_wire_records(board_records(spark, root, settings), settings)
 
 
-def departure_board_ingest(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Departure records as the departures scraper publishes them to the departure log."""
+def departure_records(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Departure records as the departures scraper publishes them to the departure log
+    (the transformation only; ``board_publish`` writes them)."""
     return ops.departure_wire_records(board_records(spark, root, settings), settings)
 
 
-def board_rejects(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+def reject_rows(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Unreadable fetches and completed international entries that cannot be published."""
     polls = read_table(spark, root, "board_polls")
     return ops.poll_rejects(polls).unionByName(ops.entry_rejects(board_candidates(spark, root, settings)))

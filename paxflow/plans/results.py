@@ -7,11 +7,13 @@ values instead of adding to them. Every write goes under a folder the caller nam
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow import config
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
+from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_latest
 from paxflow.operators.windows import PAYLOAD
 from paxflow.plans import flow
@@ -77,6 +79,30 @@ def read_results(spark: SparkSession, path: str) -> DataFrame | None:
     )
 
 
+def publish_passenger_flow(spark: SparkSession, root: str, out_dir: str, settings: FlowSettings = DEFAULT_SETTINGS) -> None:
+    """Run the batch estimate once and publish it: the five results upserted into the
+    keyed result tables under ``out_dir/results`` and one record per flight of unknown
+    capacity appended to ``out_dir/missing_type_log``.
+
+    The enriched flights (one slim row per finished flight) are materialised once and
+    feed both outputs, so the logs are read and shuffled once.
+    """
+    enriched = flow.enriched_flights(spark, root, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    upsert_results(agg.keyed_results(agg.flow_summary(enriched), settings), f"{out_dir}/results")
+    append_missing_types(
+        enriched.filter(F.col("capacity").isNull()).select("direction", "flight_key", "window_start", "aircraft_type"),
+        f"{out_dir}/missing_type_log",
+    )
+    enriched.unpersist()
+
+
+def passenger_flow_batch_job(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Publish the batch estimate to fresh keyed tables and return the tables' rows."""
+    out_dir = new_run_dir(spark, "passenger_flow")
+    publish_passenger_flow(spark, root, out_dir, settings)
+    return read_results(spark, f"{out_dir}/results")
+
+
 def results_upsert(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the batch results into fresh keyed result tables and read them back."""
     path = new_run_dir(spark, "results")
@@ -123,12 +149,23 @@ def append_missing_types(records: DataFrame, path: str) -> None:
     ).write.mode("append").parquet(path)
 
 
-def review_missing_types(spark: SparkSession, path: str) -> DataFrame:
-    """Read the missing-type log from its first record and list each type once."""
-    log = spark.read.schema(
+def read_missing_type_log(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of the missing-type log, from the first."""
+    return spark.read.schema(
         "key string, aircraft_type string, direction string, flight_key string, window_start timestamp"
     ).parquet(path)
-    return log.select("aircraft_type").distinct()
+
+
+def missing_type_records_job(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Append the batch's per-flight missing-type records to a fresh log; return the log."""
+    path = new_run_dir(spark, "missing_type_log")
+    append_missing_types(flow.missing_type_records(spark, root, settings), path)
+    return read_missing_type_log(spark, path).select("direction", "flight_key", "window_start", "aircraft_type")
+
+
+def review_missing_types(spark: SparkSession, path: str) -> DataFrame:
+    """Read the missing-type log from its first record and list each type once."""
+    return read_missing_type_log(spark, path).select("aircraft_type").distinct()
 
 
 def missing_types_review(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paxflow.config import FlowSettings
+from paxflow.config import DIRECTIONS, FlowSettings
 from paxflow.operators.joins import bounded_broadcast, release_lookups
 from paxflow.operators.windows import (
     CLOCK_KEYS,
@@ -110,9 +110,12 @@ def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings:
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     target = state.batch_dir(state_root, batch_id)
-    last.filter(F.col("window_end") <= F.col("partition_time")).select(*FINISHED_FLIGHT_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(f"{target}/finished")
+    closed = last.filter(F.col("window_end") <= F.col("partition_time")).select(*FINISHED_FLIGHT_COLUMNS)
+    for direction in DIRECTIONS:
+        # One durable table per direction; the direction stays a column of the rows.
+        closed.filter(F.col("direction") == direction).write.mode("overwrite").parquet(
+            f"{target}/finished/{direction}"
+        )
     last.filter(F.col("window_end") > F.col("partition_time")).select(*PENDING_SCHEMA.fieldNames()).write.mode(
         "overwrite"
     ).parquet(f"{target}/pending")

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from paxflow import schemas
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
-from paxflow.operators import board as board_ops
 from paxflow.operators.capacity import capacity_latest
 from paxflow.operators.joins import release_lookups
+from paxflow.plans.board_publish import published_records, write_board_batch
 from paxflow.plans.results import read_results
 from paxflow.session import new_run_dir
-from paxflow.sources.board import board_scan
 from paxflow.sources.tables import read_table
 from paxflow.streaming import aggregates as running
 from paxflow.streaming import state
@@ -112,25 +111,6 @@ def run_missing_types(spark: SparkSession, job_dir: str, capacities: DataFrame,
 # ---------------------------------------------------------------- board ingestion
 
 
-def ingest_board_batch(polls: DataFrame, batch_id: int, job_dir: str, airports: DataFrame, settings: FlowSettings) -> None:
-    """Publish one micro-batch of board fetches: records to the two flight logs and
-    unreadable fetches and rejected entries to the quarantine table."""
-    spark = polls.sparkSession
-    polls = polls.persist()
-    candidates = board_ops.candidate_records(board_scan(polls), airports, settings).persist()
-    records = board_ops.keyed_records(candidates, settings)
-    target = state.batch_dir(f"{job_dir}/ingest", batch_id)
-    board_ops.arrival_wire_records(records, settings).write.mode("overwrite").parquet(f"{target}/arrival_log")
-    board_ops.departure_wire_records(records, settings).write.mode("overwrite").parquet(f"{target}/departure_log")
-    board_ops.poll_rejects(polls).unionByName(board_ops.entry_rejects(candidates)).write.mode("overwrite").parquet(
-        f"{target}/rejects"
-    )
-    state.mark_done(spark, f"{job_dir}/ingest", batch_id)
-    candidates.unpersist()
-    polls.unpersist()
-    release_lookups()
-
-
 def run_board_ingest(
     spark: SparkSession,
     polls: LandedTable,
@@ -143,50 +123,16 @@ def run_board_ingest(
     stream = read_stream(spark, polls, schemas.BOARD_POLLS, max_files_per_trigger)
     query = (
         stream.writeStream.option("checkpointLocation", f"{job_dir}/checkpoints/ingest")
-        .foreachBatch(lambda batch, batch_id: ingest_board_batch(batch, batch_id, job_dir, airports, settings))
+        .foreachBatch(lambda batch, batch_id: write_board_batch(batch, batch_id, f"{job_dir}/ingest", airports, settings))
         .trigger(availableNow=True)
         .start()
     )
     _await(query)
 
 
-BOARD_RECORD_SCHEMA = (
-    "poll_id bigint, position int, flight_key string, record_ts timestamp, number string, aircraftType string, "
-)
-
-
 def ingested_records(spark: SparkSession, job_dir: str) -> DataFrame:
     """Records published by the board ingestion so far, both directions, one table."""
-    arrivals = state.read_all_parts(
-        spark,
-        f"{job_dir}/ingest",
-        "arrival_log",
-        BOARD_RECORD_SCHEMA + "departureIata string, departureCountry string, arrivalIata string, arrivalTime int",
-    )
-    departures = state.read_all_parts(
-        spark,
-        f"{job_dir}/ingest",
-        "departure_log",
-        BOARD_RECORD_SCHEMA + "arrivalIata string, arrivalCountry string, departureIata string, departureTime int",
-    )
-    common = ["poll_id", "position", "flight_key", "record_ts", "number"]
-    return arrivals.select(
-        F.lit("arrival").alias("direction"),
-        *common,
-        F.col("aircraftType").alias("aircraft_type"),
-        F.col("departureIata").alias("remote_iata"),
-        F.col("departureCountry").alias("country"),
-        F.col("arrivalTime").alias("flight_time"),
-    ).unionByName(
-        departures.select(
-            F.lit("departure").alias("direction"),
-            *common,
-            F.col("aircraftType").alias("aircraft_type"),
-            F.col("arrivalIata").alias("remote_iata"),
-            F.col("arrivalCountry").alias("country"),
-            F.col("departureTime").alias("flight_time"),
-        )
-    )
+    return published_records(spark, f"{job_dir}/ingest")
 
 
 # ---------------------------------------------------------------- capacity table

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from paxflow.plans import board, board_sql, flow, flow_sql, results
+from paxflow.plans import board, board_publish, board_sql, flow, flow_sql, results
 from paxflow.streaming import jobs
 from tests.helpers import normalised, spark_rows
 
@@ -24,7 +24,7 @@ CASES = {
     "capacity_latest": (results.capacity_latest_job, flow_sql.CAPACITY_LATEST_SQL),
     "capacity_join": (flow.flight_capacities, flow_sql.FLIGHT_CAPACITIES_SQL),
     "split_by_capacity": (flow.split_by_capacity, flow_sql.SPLIT_BY_CAPACITY_SQL),
-    "missing_type_records": (flow.missing_type_records, flow_sql.MISSING_TYPE_RECORDS_SQL),
+    "missing_type_records": (results.missing_type_records_job, flow_sql.MISSING_TYPE_RECORDS_SQL),
     "missing_types_distinct": (flow.missing_types_distinct, flow_sql.MISSING_TYPES_SQL),
     "missing_types_by_flights": (flow.missing_types_by_flights, flow_sql.MISSING_TYPES_BY_FLIGHTS_SQL),
     "missing_types_review": (results.missing_types_review, flow_sql.MISSING_TYPES_SQL),
@@ -37,7 +37,8 @@ CASES = {
     "net_flow_by_country": (flow.net_flow_by_country, flow_sql.NET_FLOW_BY_COUNTRY_SQL),
     "daily_passengers": (flow.daily_passengers, flow_sql.DAILY_PASSENGERS_SQL),
     "open_window_preview": (flow.open_window_preview, flow_sql.OPEN_WINDOW_PASSENGERS_SQL),
-    "passenger_flow_batch": (flow.passenger_flow_batch, flow_sql.KEYED_RESULTS_SQL),
+    "passenger_flow_batch": (results.passenger_flow_batch_job, flow_sql.KEYED_RESULTS_SQL),
+    "passenger_flow_rows": (flow.passenger_flow_batch, flow_sql.KEYED_RESULTS_SQL),
     "passengers_by_direction_country": (flow.passengers_by_direction_country, flow_sql.PASSENGERS_BY_DIRECTION_COUNTRY_SQL),
     "airport_dimension": (results.airport_dimension, flow_sql.AIRPORT_DIMENSION_SQL),
     "flow_observe": (results.flow_observe, flow_sql.FLOW_METRICS_SQL),
@@ -48,9 +49,9 @@ CASES = {
     "country_lookup": (board.country_lookup, board_sql.COUNTRY_LOOKUP_SQL),
     "international_flights": (board.international_flights, board_sql.INTERNATIONAL_ENTRIES_SQL),
     "flight_time_parse": (board.flight_time_parse, board_sql.FLIGHT_TIME_SQL),
-    "arrival_board_ingest": (board.arrival_board_ingest, board_sql.ARRIVAL_RECORDS_SQL),
-    "departure_board_ingest": (board.departure_board_ingest, board_sql.DEPARTURE_RECORDS_SQL),
-    "board_rejects": (board.board_rejects, board_sql.BOARD_REJECTS_SQL),
+    "arrival_board_ingest": (board_publish.arrival_board_ingest, board_sql.ARRIVAL_RECORDS_SQL),
+    "departure_board_ingest": (board_publish.departure_board_ingest, board_sql.DEPARTURE_RECORDS_SQL),
+    "board_rejects": (board_publish.board_rejects, board_sql.BOARD_REJECTS_SQL),
     "board_poll_health": (board.board_poll_health, board_sql.POLL_HEALTH_SQL),
     "board_to_passenger_totals": (board.board_to_passenger_totals, board_sql.BOARD_PASSENGER_TOTALS_SQL),
     "deduped_flights_streaming": (jobs.deduped_flights_streaming, flow_sql.FINISHED_FLIGHTS_SQL),

@@ -8,7 +8,10 @@ from paxflow.config import DEFAULT_SETTINGS
 from paxflow.functions.timeparse import board_time_seconds
 from paxflow.operators import board as ops
 from paxflow.sources.board import board_scan
-from tests.helpers import as_set, ts
+from paxflow.plans import board as board_jobs
+from paxflow.plans.board_publish import publish_board_fetches, published_records, quarantined
+from paxflow.sources.tables import read_table
+from tests.helpers import as_set, spark_rows, ts
 
 # Board entries and fetches below are made up for the tests.
 POLL_DDL = "poll_id bigint, direction string, polled_at timestamp, http_status int, body string"
@@ -111,3 +114,16 @@ def test_poll_health_counts_repeats_across_buckets_and_days(spark):
     assert health == {("2024-01-01", 4, 1, 0, 3, 2), ("2024-01-02", 4, 0, 2, 3, 1)}
     expected = brute_force_health([("arrival", r[0], r[2], r[3], r[4]) for r in rows])
     assert {k[1].isoformat(): v for k, v in expected.items()} == {"2024-01-01": 2, "2024-01-02": 1}
+
+
+def test_publishing_resumes_without_publishing_a_fetch_twice(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    fetches = read_table(spark, root, "board_polls")
+    dictionary = read_table(spark, root, "airports")
+    cut = fetches.approxQuantile("poll_id", [0.5], 0.0)[0]
+    target = f"{scratch}/logs"
+    publish_board_fetches(spark, fetches.filter(F.col("poll_id") < cut), dictionary, target)
+    publish_board_fetches(spark, fetches, dictionary, target)
+    publish_board_fetches(spark, fetches, dictionary, target)
+    assert spark_rows(published_records(spark, target)) == spark_rows(board_jobs.board_records(spark, root))
+    assert spark_rows(quarantined(spark, target)) == spark_rows(board_jobs.reject_rows(spark, root))

@@ -1,12 +1,18 @@
 """Keyed result tables, wire encoding, the missing-type log and the flight archive."""
 
+import pytest
+
+from paxflow.plans import flow
 from paxflow.plans.results import (
     append_missing_types,
+    publish_passenger_flow,
+    read_missing_type_log,
     read_results,
     review_missing_types,
     upsert_results,
     wire_encode,
 )
+from paxflow.sources.airports import InvalidAirportDictionary, airport_dimension
 from paxflow.sources.archive import read_archive, write_archive
 from paxflow.sources.logs import decode_flight_records
 from tests.helpers import as_set, spark_rows, ts
@@ -60,3 +66,24 @@ def test_archive_round_trip_is_exact_and_rewrites_are_idempotent(spark, data_dir
     write_archive(spark, records, f"{scratch}/archive")
     write_archive(spark, records, f"{scratch}/archive")
     assert spark_rows(read_archive(spark, f"{scratch}/archive")) == spark_rows(records)
+
+
+def test_airport_dictionary_with_repeated_or_missing_codes_fails(spark):
+    ddl = "iata string, icao string, name string, city string, country string, tz string"
+    good = spark.createDataFrame([("IST", "LTFM", "Istanbul", None, "TR", None), ("XXX", "XXXX", "Nowhere", None, "", None)], ddl)
+    assert as_set(airport_dimension(good)) == {("IST", "TR"), ("XXX", "")}
+    repeated = good.unionByName(good.limit(1))
+    with pytest.raises(InvalidAirportDictionary):
+        airport_dimension(repeated)
+    missing = good.unionByName(spark.createDataFrame([(None, "ZZZZ", "No code", None, "RU", None)], ddl))
+    with pytest.raises(InvalidAirportDictionary):
+        airport_dimension(missing)
+
+
+def test_batch_publish_writes_results_and_missing_type_log(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    publish_passenger_flow(spark, root, scratch)
+    publish_passenger_flow(spark, root, scratch)
+    assert as_set(read_results(spark, f"{scratch}/results")) == as_set(flow.passenger_flow_batch(spark, root))
+    log = read_missing_type_log(spark, f"{scratch}/missing_type_log")
+    assert log.count() == 2 * flow.missing_type_records(spark, root).count()
