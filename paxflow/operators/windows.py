@@ -146,8 +146,10 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
        maximum of all earlier blocks;
     3. per block, the running maximum over strictly smaller seq, combined with (2).
 
-    Redelivered copies share seq and thus block; all but one are dropped in the same
-    stage as step 3, without a further shuffle.
+    Redelivered copies are collapsed first by a distinct with map-side partial
+    aggregation, so even a record delivered a huge number of times reaches the
+    blocked window as one row; bounds and block maxima need no distinct (copies do
+    not change a minimum or a maximum).
     """
     bounds = records_w.groupBy(*CLOCK_KEYS).agg(
         F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
@@ -164,8 +166,9 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
         max_rows,
     )
     single_block = (bounds.agg(F.max("_blocks")).first()[0] or 1) <= 1
+    distinct = records_w.dropDuplicates([*CLOCK_KEYS, "seq"])
     blocked = (
-        records_w.join(bounds, CLOCK_KEYS, "inner")
+        distinct.join(bounds, CLOCK_KEYS, "inner")
         .drop("_blocks")
         .withColumn("_block", F.expr("(seq - _lo) div _width"))
     )
@@ -178,7 +181,9 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
             Window.unboundedPreceding, -1
         )
         carried = (
-            blocked.groupBy(*CLOCK_KEYS, "_block")
+            records_w.join(bounds, CLOCK_KEYS, "inner")
+            .withColumn("_block", F.expr("(seq - _lo) div _width"))
+            .groupBy(*CLOCK_KEYS, "_block")
             .agg(F.max("record_ts").alias("_block_time"))
             .select(*CLOCK_KEYS, "_block", F.max("_block_time").over(earlier_blocks).alias("_carried"))
         )
@@ -186,15 +191,12 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
 
     in_block = Window.partitionBy(*CLOCK_KEYS, "_block")
     before = in_block.orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    copies = Window.partitionBy(*CLOCK_KEYS, "_block", "seq").orderBy("seq")
     replayed = (
-        blocked.withColumn("_copy", F.row_number().over(copies))
-        .withColumn("_local", F.max("record_ts").over(before))
-        .filter(F.col("_copy") == 1)
+        blocked.withColumn("_local", F.max("record_ts").over(before))
         .withColumn("stream_time", F.greatest("_carried", "_local"))
         .withColumn(
             "accepted",
             F.col("stream_time").isNull() | (F.col("window_end") > F.col("stream_time")),
         )
     )
-    return replayed.drop("_lo", "_width", "_block", "_carried", "_local", "_copy")
+    return replayed.drop("_lo", "_width", "_block", "_carried", "_local")
