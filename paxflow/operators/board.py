@@ -146,44 +146,65 @@ def entry_rejects(candidates: DataFrame) -> DataFrame:
     return candidates.filter(F.col("reason").isNotNull()).select("poll_id", "position", "direction", "reason")
 
 
-def poll_health(polls: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def _fetch_blocks(ok: DataFrame, rows_per_block: int) -> DataFrame:
+    """Add ``_block``: consecutive runs of a board's fetches in fetch-time order, of
+    about ``rows_per_block`` fetches each.
+
+    Block bounds are approximate quantiles of the fetch time per board, so blocks hold
+    similar numbers of fetches however the fetches are spread over time. Fetches with
+    the same time share a block, which keeps blocks contiguous in (time, poll id) order.
+    """
+    micros = F.unix_micros("polled_at")
+    largest = ok.groupBy("direction").count().agg(F.max("count")).first()[0] or 0
+    blocks = max(1, -(-largest // rows_per_block))
+    if blocks == 1:
+        return ok.withColumn("_block", F.lit(0))
+    fractions = [i / blocks for i in range(1, blocks)]
+    bounds = ok.groupBy("direction").agg(
+        F.percentile_approx(micros, fractions, max(10_000, 10 * blocks)).alias("_bounds")
+    )
+    # One row per board: a fixed, tiny table.
+    return ok.join(F.broadcast(bounds), "direction").withColumn(
+        "_block", F.size(F.filter("_bounds", lambda b: b <= micros))
+    ).drop("_bounds")
+
+
+def poll_health(polls: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
     """Daily fetch health per board: polls, failed, unreadable, entries, repeated.
 
     A successful fetch is "repeated" when its body equals, character for character
     (compared by SHA-256), the body of the previous successful fetch of that board,
-    ordered by fetch time then poll id, across days. The previous fetch is found
-    within a time bucket by ``lag``; the first fetch of a bucket looks at the last
-    fetch of the nearest earlier bucket, from a small per-bucket table. No task holds
-    more than one bucket of one board.
+    ordered by fetch time then poll id, across days. The previous fetch is found by
+    ``lag`` within a block of consecutive fetches; the first fetch of a block looks
+    at the last fetch of the nearest earlier block, from a small per-block table. No
+    task holds more than one block, however the fetches cluster in time.
     """
     ok = polls.filter(F.col("http_status") == 200).select(
-        "direction",
-        "polled_at",
-        "poll_id",
-        F.sha2(F.col("body"), 256).alias("_digest"),
-        F.floor(F.unix_micros("polled_at") / F.lit(bucket_seconds * 1_000_000)).alias("_bucket"),
+        "direction", "polled_at", "poll_id", F.sha2(F.col("body"), 256).alias("_digest")
     )
+    ok = _fetch_blocks(ok, rows_per_block)
     order = F.struct("polled_at", "poll_id")
-    last_in_bucket = (
-        ok.groupBy("direction", "_bucket")
+    by_block = Window.partitionBy("direction").orderBy("_block")
+    last_in_block = (
+        ok.groupBy("direction", "_block")
         .agg(F.max_by(F.struct("_digest"), order).alias("_last"))
         .select(
             "direction",
-            "_bucket",
-            F.lag(F.col("_last._digest")).over(Window.partitionBy("direction").orderBy("_bucket")).alias("_carried"),
-            F.lag(F.col("_bucket")).over(Window.partitionBy("direction").orderBy("_bucket")).alias("_prev_bucket"),
+            "_block",
+            F.lag(F.col("_last._digest")).over(by_block).alias("_carried"),
+            F.lag(F.col("_block")).over(by_block).alias("_prev_block"),
         )
     )
-    within = Window.partitionBy("direction", "_bucket").orderBy("polled_at", "poll_id")
+    within = Window.partitionBy("direction", "_block").orderBy("polled_at", "poll_id")
     ok = (
         ok.withColumn("_prev", F.lag("_digest").over(within))
         .withColumn("_first", F.row_number().over(within) == 1)
-        .join(last_in_bucket, ["direction", "_bucket"], "left")
+        .join(last_in_block, ["direction", "_block"], "left")
     )
     previous = F.when(F.col("_first"), F.col("_carried")).otherwise(F.col("_prev"))
-    has_previous = ~F.col("_first") | F.col("_prev_bucket").isNotNull()
+    has_previous = ~F.col("_first") | F.col("_prev_block").isNotNull()
     repeats = ok.filter(has_previous & (F.col("_digest") == previous)).select(
-        "direction", utc_date(F.col("polled_at")).alias("day"), F.lit(1).alias("_repeat")
+        "direction", utc_date(F.col("polled_at")).alias("day")
     )
     repeated = repeats.groupBy("direction", "day").agg(F.count(F.lit(1)).alias("repeated"))
 

@@ -109,9 +109,10 @@ def test_poll_health_counts_repeats_across_buckets_and_days(spark):
               "2024-01-02 05:00", "2024-01-02 05:01", "2024-01-02 05:02"]
     bodies = [(200, a), (200, a), (502, "<html>"), (200, a), (200, a), (200, None), (200, None), (200, b)]
     rows = [(i, "arrival", ts(s), st, body) for i, (s, (st, body)) in enumerate(zip(stamps, bodies))]
-    health = {(r["day"].isoformat(), r["polls"], r["failed"], r["unreadable"], r["entries"], r["repeated"])
-              for r in ops.poll_health(polls(spark, rows), bucket_seconds=3600).collect()}
-    assert health == {("2024-01-01", 4, 1, 0, 3, 2), ("2024-01-02", 4, 0, 2, 3, 1)}
+    for rows_per_block in (1, 2, 3, 1_000_000):
+        health = {(r["day"].isoformat(), r["polls"], r["failed"], r["unreadable"], r["entries"], r["repeated"])
+                  for r in ops.poll_health(polls(spark, rows), rows_per_block=rows_per_block).collect()}
+        assert health == {("2024-01-01", 4, 1, 0, 3, 2), ("2024-01-02", 4, 0, 2, 3, 1)}
     expected = brute_force_health([("arrival", r[0], r[2], r[3], r[4]) for r in rows])
     assert {k[1].isoformat(): v for k, v in expected.items()} == {"2024-01-01": 2, "2024-01-02": 1}
 
