@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from paxflow.plans import board, board_publish, board_sql, flow, flow_sql, results
+from paxflow.plans import board, board_publish, board_sql, coverage, coverage_sql, flow, flow_sql, results
 from paxflow.streaming import jobs
 from tests.helpers import normalised, spark_rows
 
@@ -60,6 +60,8 @@ CASES = {
     "missing_types_streaming": (jobs.missing_types_streaming, flow_sql.MISSING_TYPES_SQL),
     "capacity_table_streaming": (jobs.capacity_table_streaming, flow_sql.CAPACITY_LATEST_SQL),
     "board_ingest_streaming": (jobs.board_ingest_streaming, board_sql.BOARD_RECORDS_SQL),
+    "capacity_coverage_daily": (coverage.capacity_coverage_daily, coverage_sql.CAPACITY_COVERAGE_DAILY_SQL),
+    "board_log_reconciliation": (coverage.board_log_reconciliation, coverage_sql.BOARD_LOG_RECONCILIATION_SQL),
 }
 
 DATASETS = ["sf0.01", "odd"]
