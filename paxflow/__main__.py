@@ -1,7 +1,7 @@
 """Run one paxflow job over a folder of tables and write or show its result.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt \\
-        -m paxflow passenger_flow_batch /data/flights --out /data/out/passenger_flow
+    spark-submit --py-files paxflow.zip --conf spark.checkpoint.dir=hdfs:///shared/ckpt \\
+        paxflow/__main__.py passenger_flow_batch /data/flights --out /data/out/passenger_flow
 
     python -m paxflow net_flow_by_country /data/flights --show 20
 """
