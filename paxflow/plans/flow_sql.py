@@ -274,3 +274,16 @@ RUNNING_RESULTS_SQL = f"""
 WITH {RECORDS_CTE}, {RESULT_ROWS_CTE}
 SELECT output, key, value FROM result_rows WHERE output <> 'missing-aircraft-types'
 """
+
+WIRE_RECORDS_SQL = f"""
+WITH {RECORDS_CTE}, {RESULT_ROWS_CTE}
+SELECT output, key, upper(hex(encode(key))) AS key_hex,
+       CASE WHEN output = 'missing-aircraft-types' THEN upper(hex(encode(key)))
+            WHEN output = 'aircraft-type-counts' THEN lpad(hex(value), 16, '0')
+            WHEN value BETWEEN -2147483648 AND 2147483647 THEN right(lpad(hex(value), 16, '0'), 8)
+       END AS value_hex,
+       CASE WHEN output IN ('total-passenger-count', 'arrivals-by-country', 'departures-by-country')
+            THEN coalesce(value BETWEEN -2147483648 AND 2147483647, false)
+            ELSE true END AS in_range
+FROM result_rows
+"""

@@ -43,6 +43,7 @@ CASES = {
     "airport_dimension": (results.airport_dimension, flow_sql.AIRPORT_DIMENSION_SQL),
     "flow_observe": (results.flow_observe, flow_sql.FLOW_METRICS_SQL),
     "results_upsert": (results.results_upsert, flow_sql.KEYED_RESULTS_SQL),
+    "results_wire_encode": (results.results_wire_encode, flow_sql.WIRE_RECORDS_SQL),
     "flight_records_archive": (results.flight_records_archive, flow_sql.FLIGHT_RECORDS_SQL),
     "board_scan": (board.scanned_entries, board_sql.BOARD_ENTRIES_SQL),
     "completed_flights": (board.completed_flights, board_sql.COMPLETED_ENTRIES_SQL),
