@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from paxflow.plans import board, board_publish, board_sql, coverage, coverage_sql, flow, flow_sql, results
+from paxflow.plans import board, board_publish, board_sql, capacity_sql, coverage, coverage_sql, flow, flow_sql, results
 from paxflow.streaming import jobs
 from tests.helpers import normalised, spark_rows
 
@@ -22,6 +22,7 @@ CASES = {
     "flight_key_check": (flow.flight_key_check, flow_sql.FLIGHT_KEY_CHECK_SQL),
     "double_counted_flights": (flow.double_counted_flights, flow_sql.DOUBLE_COUNTED_FLIGHTS_SQL),
     "capacity_latest": (results.capacity_latest_job, flow_sql.CAPACITY_LATEST_SQL),
+    "capacity_seed_load": (results.capacity_seed_load_job, capacity_sql.CAPACITY_FILE_PAIRS_SQL),
     "capacity_join": (flow.flight_capacities, flow_sql.FLIGHT_CAPACITIES_SQL),
     "split_by_capacity": (flow.split_by_capacity, flow_sql.SPLIT_BY_CAPACITY_SQL),
     "missing_type_records": (results.missing_type_records_job, flow_sql.MISSING_TYPE_RECORDS_SQL),
