@@ -20,3 +20,27 @@ SELECT file_id, key AS aircraft_type,
             THEN CAST(value AS INTEGER) END AS capacity
 FROM last_pairs
 """
+
+CAPACITY_AFTER_PUBLISH_SQL = """
+WITH current_file AS (
+  SELECT * FROM capacity_files ORDER BY saved_at DESC, file_id DESC LIMIT 1
+), pairs AS (
+  SELECT e.key, e.value, e.type, e.id
+  FROM current_file f, json_each(CASE WHEN json_valid(f.body) THEN f.body END) e
+), published AS (
+  SELECT key AS aircraft_type, CAST(value AS INTEGER) AS capacity FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY id DESC) AS rn FROM pairs
+  ) WHERE rn = 1 AND type IN ('UBIGINT', 'BIGINT')
+      AND TRY_CAST(value AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+), logged AS (
+  SELECT aircraft_type, capacity FROM (
+    SELECT aircraft_type, capacity,
+           row_number() OVER (PARTITION BY aircraft_type ORDER BY seq DESC) AS rn
+    FROM capacity_log
+  ) WHERE rn = 1 AND capacity IS NOT NULL
+)
+SELECT aircraft_type, capacity FROM published
+UNION ALL
+SELECT aircraft_type, capacity FROM logged
+WHERE aircraft_type NOT IN (SELECT aircraft_type FROM published)
+"""

@@ -23,6 +23,7 @@ CASES = {
     "double_counted_flights": (flow.double_counted_flights, flow_sql.DOUBLE_COUNTED_FLIGHTS_SQL),
     "capacity_latest": (results.capacity_latest_job, flow_sql.CAPACITY_LATEST_SQL),
     "capacity_seed_load": (results.capacity_seed_load_job, capacity_sql.CAPACITY_FILE_PAIRS_SQL),
+    "capacity_seed_publish": (results.capacity_seed_publish, capacity_sql.CAPACITY_AFTER_PUBLISH_SQL),
     "capacity_join": (flow.flight_capacities, flow_sql.FLIGHT_CAPACITIES_SQL),
     "split_by_capacity": (flow.split_by_capacity, flow_sql.SPLIT_BY_CAPACITY_SQL),
     "missing_type_records": (results.missing_type_records_job, flow_sql.MISSING_TYPE_RECORDS_SQL),
