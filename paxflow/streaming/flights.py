@@ -28,9 +28,10 @@ from paxflow.operators.joins import bounded_broadcast, release_lookups
 from paxflow.operators.windows import (
     CLOCK_KEYS,
     FLIGHT_KEYS,
+    accepted_condition,
     last_in_log_order,
+    window_clock,
     with_day_window,
-    with_window_clock,
 )
 from paxflow.schemas import FINISHED_FLIGHT_COLUMNS
 from paxflow.streaming import state
@@ -78,26 +79,29 @@ FINISHED_SCHEMA = T.StructType([f for f in PENDING_SCHEMA.fields if f.name in FI
 def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings: FlowSettings) -> None:
     """Apply one micro-batch of canonical flight records to the finished-flight table."""
     spark = records.sparkSession
-    # The micro-batch is read by several steps below; materialise it once.
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
     previous = state.previous_batch(spark, state_root, batch_id)
     clock_before = state.read_part(spark, state_root, previous, "clock", CLOCK_SCHEMA)
     pending_before = state.read_part(spark, state_root, previous, "pending", PENDING_SCHEMA)
     limit = settings.broadcast_max_rows
 
-    flagged = with_window_clock(with_day_window(records, settings.window), limit).join(
-        bounded_broadcast(clock_before.withColumnRenamed("partition_time", "carried_time"), limit),
-        CLOCK_KEYS,
-        "left",
+    windowed = with_day_window(records, settings.window)
+    clock = window_clock(windowed, limit)
+    flagged = (
+        windowed.join(clock, [*CLOCK_KEYS, "window_start"], "inner")
+        .withColumn("accepted", accepted_condition())
+        .join(
+            bounded_broadcast(clock_before.withColumnRenamed("partition_time", "carried_time"), limit),
+            CLOCK_KEYS,
+            "left",
+        )
     )
     accepted = flagged.filter(
         F.col("accepted")
         & (F.col("carried_time").isNull() | (F.col("window_end") > F.col("carried_time")))
     )
+    # The batch's clock summary already holds each partition's latest publish time.
     clock_after = (
-        clock_before.unionByName(
-            records.groupBy(*CLOCK_KEYS).agg(F.max("record_ts").alias("partition_time"))
-        )
+        clock_before.unionByName(clock.select(*CLOCK_KEYS, "partition_time"))
         .groupBy(*CLOCK_KEYS)
         .agg(F.max("partition_time").alias("partition_time"))
     )
@@ -123,7 +127,6 @@ def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings:
     state.publish(spark, f"{target}/finished", f"{published_root(state_root)}/batch={batch_id}")
     state.mark_done(spark, state_root, batch_id)
     last.unpersist()
-    records.unpersist()
     release_lookups()
 
 
