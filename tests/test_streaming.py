@@ -4,12 +4,15 @@ retries or restarts."""
 
 from pyspark.sql import functions as F
 
-from paxflow.operators.capacity import capacity_latest
+from paxflow.config import DEFAULT_SETTINGS
+from paxflow.operators import aggregates as agg
+from paxflow.operators.capacity import capacity_join, capacity_latest
+from paxflow.operators.windows import finished_flights
 from paxflow.plans import board, flow
 from paxflow.sources.tables import read_table
 from paxflow.streaming import jobs
 from paxflow.streaming.sources import LandedTable
-from tests.helpers import as_set, spark_rows
+from tests.helpers import as_set, capacities, records, spark_rows, ts
 
 
 def land_in_parts(spark, root, landing, parts):
@@ -87,3 +90,39 @@ def test_board_ingest_stream_publishes_each_poll_once(spark, data_dir, scratch):
     jobs.run_board_ingest(spark, source, airports, job)
     jobs.run_board_ingest(spark, source, airports, job)
     assert spark_rows(jobs.ingested_records(spark, job)) == spark_rows(board.board_records(spark, root))
+
+
+def test_flights_keep_the_capacity_they_were_counted_with(spark, scratch):
+    """B738 on day 1, counted at 162; the capacity becomes 170; B738 on day 2. The
+    stream reports 162 + 170; a batch rerun applies 170 to both."""
+    def arrivals(rows):
+        return records(spark, rows).selectExpr(
+            "seq", "source_partition", "record_ts", "flight_key", "number", "aircraft_type AS aircraftType",
+            "remote_iata AS departureIata", "country AS departureCountry", "home_iata AS arrivalIata",
+            "CAST(0 AS INT) AS arrivalTime",
+        )
+
+    day1 = [dict(seq=1, number="TK 1", record_ts=ts("2024-01-01 10:00"))]
+    day2 = [dict(seq=2, number="TK 2", record_ts=ts("2024-01-02 10:00"))]
+    day3 = [dict(seq=3, number="ZZ 9", aircraft_type="ZZZZ", record_ts=ts("2024-01-03 10:00"))]
+    landing, job = f"{scratch}/landing", f"{scratch}/job"
+    empty_departures = arrivals(day1).limit(0).selectExpr(
+        "seq", "source_partition", "record_ts", "flight_key", "number", "aircraftType",
+        "departureIata AS arrivalIata", "departureCountry AS arrivalCountry", "arrivalIata AS departureIata",
+        "arrivalTime AS departureTime",
+    )
+    empty_departures.write.parquet(f"{landing}/departures/part-0")
+    source = LandedTable(f"{landing}/arrivals", recursive=True)
+    departures = LandedTable(f"{landing}/departures", recursive=True)
+
+    arrivals(day1 + day2).write.parquet(f"{landing}/arrivals/part-0")
+    jobs.run_finalize(spark, source, departures, job)
+    jobs.run_results(spark, job, capacities(spark, {"B738": 162}))
+    arrivals(day3).write.parquet(f"{landing}/arrivals/part-1")
+    jobs.run_finalize(spark, source, departures, job)
+    jobs.run_results(spark, job, capacities(spark, {"B738": 170}))
+    totals = {k: v for o, k, v in as_set(jobs.published_results(spark, job)) if o == "total-passenger-count"}
+    assert totals == {"total-arrivals": 332}
+
+    rerun = capacity_join(finished_flights(records(spark, day1 + day2 + day3), 1000), capacities(spark, {"B738": 170}), 1000)
+    assert as_set(agg.total_passengers(agg.flow_summary(rerun), DEFAULT_SETTINGS)) == {("total-arrivals", 340)}
