@@ -36,6 +36,8 @@ JOBS = {
     "board_log_reconciliation": coverage.board_log_reconciliation,
     "board_poll_health": board.board_poll_health,
     "board_to_passenger_totals": board.board_to_passenger_totals,
+    "arrival_records": board.arrival_records,
+    "departure_records": board.departure_records,
     "arrival_board_ingest": board_publish.arrival_board_ingest,
     "departure_board_ingest": board_publish.departure_board_ingest,
     "board_rejects": board_publish.board_rejects,

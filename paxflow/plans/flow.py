@@ -16,6 +16,7 @@ from paxflow.config import ARRIVAL, DEFAULT_SETTINGS, DEPARTURE, FlowSettings
 from paxflow.functions.keys import local_date_text
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_as_of, capacity_join, capacity_latest
+from paxflow.operators.capacity import split_by_capacity as split_by_capacity_branches
 from paxflow.operators.windows import (
     PAYLOAD,
     finished_flights,
@@ -143,11 +144,8 @@ def split_by_capacity(spark: SparkSession, root: str, settings: FlowSettings = D
 
 def missing_type_records(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """One record per finished flight whose aircraft type has no capacity, repeats kept."""
-    return (
-        enriched_flights(spark, root, settings)
-        .filter(F.col("capacity").isNull())
-        .select("direction", "flight_key", "window_start", "aircraft_type")
-    )
+    _, missing = split_by_capacity_branches(enriched_flights(spark, root, settings))
+    return missing.select("direction", "flight_key", "window_start", "aircraft_type")
 
 
 def missing_types_distinct(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -225,16 +223,13 @@ def net_flow_by_country(spark: SparkSession, root: str, settings: FlowSettings =
 
 def passenger_contributions(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each finished flight of known capacity as one contribution to its direction total."""
-    return (
-        enriched_flights(spark, root, settings)
-        .filter(F.col("capacity").isNotNull())
-        .select(
-            "direction",
-            "flight_key",
-            "window_start",
-            agg.direction_label(settings).alias("label"),
-            "capacity",
-        )
+    known, _ = split_by_capacity_branches(enriched_flights(spark, root, settings))
+    return known.select(
+        "direction",
+        "flight_key",
+        "window_start",
+        agg.direction_label(settings).alias("label"),
+        "capacity",
     )
 
 
