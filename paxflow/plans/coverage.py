@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.plans import board, flow
-from paxflow.sources.logs import read_flight_records
+from paxflow.operators.windows import with_day_window, with_window_clock
+from paxflow.sources.logs import distinct_records, read_flight_records
 
 
 def capacity_coverage_daily(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -21,6 +22,20 @@ def capacity_coverage_daily(spark: SparkSession, root: str, settings: FlowSettin
     )
 
 
+def late_records_by_partition(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per direction, log partition and day window of publish time: distinct records and
+    records dropped as late, to spot scraper instances that publish behind the others.
+
+    Uses the per-partition clock summary, so no record is sorted or replayed.
+    """
+    records = with_day_window(distinct_records(read_flight_records(spark, root)), settings.window)
+    flagged = with_window_clock(records, settings.broadcast_max_rows)
+    return flagged.groupBy("direction", "source_partition", "window_start").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("late"),
+    )
+
+
 def board_log_reconciliation(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per direction and key date: flight keys in the logs, keys the board fetches yield,
     and keys in both, to spot scraper gaps or records published from elsewhere.

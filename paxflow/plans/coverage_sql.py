@@ -30,3 +30,10 @@ SELECT direction, right(flight_key, 6) AS key_date,
        count(*) FILTER (WHERE in_log AND in_board) AS both
 FROM joined GROUP BY direction, right(flight_key, 6)
 """
+
+LATE_RECORDS_BY_PARTITION_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT direction, source_partition, window_start, count(*) AS records,
+       count(*) FILTER (WHERE NOT (stream_time IS NULL OR window_end > stream_time)) AS late
+FROM replayed GROUP BY direction, source_partition, window_start
+"""

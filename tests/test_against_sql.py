@@ -65,6 +65,7 @@ CASES = {
     "board_ingest_streaming": (jobs.board_ingest_streaming, board_sql.BOARD_RECORDS_SQL),
     "capacity_coverage_daily": (coverage.capacity_coverage_daily, coverage_sql.CAPACITY_COVERAGE_DAILY_SQL),
     "board_log_reconciliation": (coverage.board_log_reconciliation, coverage_sql.BOARD_LOG_RECONCILIATION_SQL),
+    "late_records_by_partition": (coverage.late_records_by_partition, coverage_sql.LATE_RECORDS_BY_PARTITION_SQL),
 }
 
 DATASETS = ["sf0.01", "odd"]
