@@ -97,7 +97,7 @@ def double_counted_flights(spark: SparkSession, root: str, settings: FlowSetting
     """Real flights (direction, number, flight time) held by two or more finished
     flights, because their sightings fell under different keys or day windows."""
     return (
-        closed_flights(spark, root, settings)
+        closed_flights(spark, root, settings, payload=["seq", "number", "flight_ts"])
         .groupBy("direction", "number", "flight_ts")
         .agg(F.count(F.lit(1)).alias("flights"))
         .filter(F.col("flights") >= 2)
@@ -167,9 +167,10 @@ def backfill_gain(spark: SparkSession, root: str, settings: FlowSettings = DEFAU
     counted per (aircraft type, window end), so every join below is between small
     aggregates.
     """
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {settings.window}")
     probes = (
-        with_day_window(closed_flights(spark, root, settings), settings.window)
-        .groupBy("aircraft_type", F.col("window_end").alias("as_of"))
+        closed_flights(spark, root, settings, payload=["seq", "aircraft_type"])
+        .groupBy("aircraft_type", window_end.alias("as_of"))
         .agg(F.count(F.lit(1)).alias("flights"))
     )
     capacity_log = read_table(spark, root, "capacity_log")
