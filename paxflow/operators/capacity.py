@@ -7,7 +7,7 @@ wins. Types are exact text: " A320", "a320" and "A320" are three different types
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxflow.operators.joins import bounded_broadcast
@@ -31,21 +31,33 @@ def capacity_as_of(capacity_log: DataFrame, probes: DataFrame) -> DataFrame:
     """Capacity of each (aircraft_type, as_of) probe from records published before it.
 
     The capacity at T is that of the record with the greatest seq among those with
-    record_ts before T, or null when there is none or its capacity is null. Probes
-    are distinct (type, time) pairs, so the range join stays as small as the
-    capacity log times the number of distinct probe times per type.
+    record_ts before T, or null when there is none or its capacity is null. Probes and
+    records of a type form one timeline ordered by time (a probe before a record of the
+    same time, as only earlier records count); a running maximum of (seq, capacity)
+    over it gives each probe its answer without pairing probes with records.
     """
-    log = capacity_log.select(
-        "aircraft_type", F.col("seq").alias("_seq"), "capacity", F.col("record_ts").alias("_ts")
+    records = capacity_log.select(
+        "aircraft_type",
+        F.col("record_ts").alias("_time"),
+        F.lit(1).alias("_kind"),
+        F.struct(F.col("seq"), F.col("capacity")).alias("_record"),
+        F.lit(None).cast("timestamp").alias("as_of"),
     )
-    matched = probes.join(log, "aircraft_type", "left").filter(
-        F.col("_ts").isNull() | (F.col("_ts") < F.col("as_of"))
+    asks = probes.select(
+        "aircraft_type",
+        F.col("as_of").alias("_time"),
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("struct<seq:bigint,capacity:int>").alias("_record"),
+        "as_of",
+    )
+    timeline = Window.partitionBy("aircraft_type").orderBy("_time", "_kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     return (
-        matched.groupBy("aircraft_type", "as_of")
-        .agg(F.max_by(F.struct("capacity"), "_seq").alias("_at"))
-        .select("aircraft_type", "as_of", F.col("_at.capacity").alias("capacity"))
-        .join(probes, ["aircraft_type", "as_of"], "right")
+        records.unionByName(asks)
+        .withColumn("_latest", F.max("_record").over(timeline))
+        .filter(F.col("_kind") == 0)
+        .select("aircraft_type", "as_of", F.col("_latest.capacity").alias("capacity"))
     )
 
 

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from paxflow.operators.capacity import capacity_latest
+from paxflow.operators.capacity import capacity_as_of, capacity_latest
 from paxflow.plans.results import capacity_seed_publish
 from paxflow.sources.capacity import capacity_file_parser, capacity_publish_records, capacity_seed_load
 from tests.helpers import as_set, ts
@@ -75,3 +75,21 @@ def test_publish_job_over_stored_tables_is_idempotent(spark, data_dir, scratch):
     assert first == second
     appended = spark.read.parquet(f"{scratch}/ext/records")
     assert appended.filter(F.col("seq") <= 0).count() == 0
+
+
+def test_capacity_as_of_takes_the_greatest_seq_published_before(spark):
+    rows = [
+        (1, ts("2024-01-01 00:00"), "A", 100),
+        (2, ts("2024-01-03 00:00"), "A", 120),
+        (3, ts("2024-01-02 00:00"), "A", 110),  # appended later with an earlier time
+        (4, ts("2024-01-04 00:00"), "A", None),
+        (5, ts("2024-01-02 00:00"), "B", 50),
+    ]
+    probes = spark.createDataFrame(
+        [("A", ts("2024-01-01 00:00")), ("A", ts("2024-01-02 12:00")), ("A", ts("2024-01-03 12:00")),
+         ("A", ts("2024-01-05 00:00")), ("B", ts("2024-01-02 00:00")), ("C", ts("2024-01-09 00:00"))],
+        "aircraft_type string, as_of timestamp",
+    )
+    got = {(r["aircraft_type"], r["as_of"].isoformat()[:10], r["capacity"]) for r in capacity_as_of(log(spark, rows), probes).collect()}
+    assert got == {("A", "2024-01-01", None), ("A", "2024-01-02", 110), ("A", "2024-01-03", 110),
+                   ("A", "2024-01-05", None), ("B", "2024-01-02", None), ("C", "2024-01-09", None)}
