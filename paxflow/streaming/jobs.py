@@ -36,6 +36,12 @@ def _await(query) -> None:
         raise query.exception()
 
 
+def _trigger(writer, every: str | None):
+    """Process what has landed and stop (``every`` None), or keep running with a
+    micro-batch every ``every`` (e.g. "10 minutes")."""
+    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+
+
 # ---------------------------------------------------------------- stage 1: finished flights
 
 
@@ -46,16 +52,22 @@ def run_finalize(
     job_dir: str,
     settings: FlowSettings = DEFAULT_SETTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """Append the flights of newly closed windows to the finished-flight table."""
+    every: str | None = None,
+):
+    """Append the flights of newly closed windows to the finished-flight table.
+
+    With ``every`` the query keeps running and is returned; otherwise it processes
+    everything landed so far and stops.
+    """
     records = flight_record_stream(spark, arrivals, departures, max_files_per_trigger)
-    query = (
-        records.writeStream.option("checkpointLocation", f"{job_dir}/checkpoints/finalize")
-        .foreachBatch(lambda batch, batch_id: finalize_batch(batch, batch_id, f"{job_dir}/flights", settings))
-        .trigger(availableNow=True)
-        .start()
+    writer = records.writeStream.option("checkpointLocation", f"{job_dir}/checkpoints/finalize").foreachBatch(
+        lambda batch, batch_id: finalize_batch(batch, batch_id, f"{job_dir}/flights", settings)
     )
+    query = _trigger(writer, every).start()
+    if every:
+        return query
     _await(query)
+    return None
 
 
 def finished_flights_table(spark: SparkSession, job_dir: str) -> DataFrame:

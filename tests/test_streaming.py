@@ -126,3 +126,22 @@ def test_flights_keep_the_capacity_they_were_counted_with(spark, scratch):
 
     rerun = capacity_join(finished_flights(records(spark, day1 + day2 + day3), 1000), capacities(spark, {"B738": 170}), 1000)
     assert as_set(agg.total_passengers(agg.flow_summary(rerun), DEFAULT_SETTINGS)) == {("total-arrivals", 340)}
+
+
+def test_continuous_finalization_keeps_running_until_stopped(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    landing, job = f"{scratch}/landing", f"{scratch}/job"
+    land_in_parts(spark, root, landing, 2)
+    query = jobs.run_finalize(
+        spark,
+        LandedTable(f"{landing}/arrival_log", recursive=True),
+        LandedTable(f"{landing}/departure_log", recursive=True),
+        job,
+        every="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark_rows(jobs.finished_flights_table(spark, job)) == spark_rows(flow.emit_on_window_close(spark, root))
