@@ -1,0 +1 @@
+"""Column expressions: board time text, zone-correct dates, flight keys."""

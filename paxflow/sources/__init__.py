@@ -1,0 +1 @@
+"""Readers and writers of stored tables, each with an explicit schema."""
