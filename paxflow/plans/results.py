@@ -11,13 +11,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow import config
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_latest
 from paxflow.operators.windows import PAYLOAD
 from paxflow.plans import flow
 from paxflow.schemas import CAPACITY_LOG
+from paxflow.functions.wire import wire_encode
 from paxflow.session import new_run_dir
 from paxflow.sources.airports import airport_dimension as validated_airports
 from paxflow.sources.archive import read_archive, write_archive
@@ -25,9 +25,6 @@ from paxflow.sources.capacity import capacity_publish_records, capacity_seed_loa
 from paxflow.sources.logs import decode_flight_records
 from paxflow.sources.tables import read_table
 
-PASSENGER_OUTPUTS = (config.TOTAL_PASSENGER_COUNT, config.ARRIVALS_BY_COUNTRY, config.DEPARTURES_BY_COUNTRY)
-
-
 # ---------------------------------------------------------------- keyed result tables
 
 
@@ -114,26 +111,6 @@ def results_upsert(spark: SparkSession, root: str, settings: FlowSettings = DEFA
 # ---------------------------------------------------------------- wire encoding
 
 
-def wire_encode(results: DataFrame) -> DataFrame:
-    """Encode keyed results as output records: UTF-8 key bytes and big-endian values.
-
-    Flight counts are 8-byte signed integers; passenger values are 4-byte signed
-    integers, and a value outside that range gets no bytes and ``in_range`` false
-    instead of being truncated. A missing-type record's value is its key.
-    """
-    key_hex = F.upper(F.hex(F.encode(F.col("key"), "UTF-8")))
-    as_long = F.lpad(F.hex(F.col("value")), 16, "0")
-    passenger = F.col("output").isin(*PASSENGER_OUTPUTS)
-    fits_int = (F.col("value") >= -(2**31)) & (F.col("value") <= 2**31 - 1)
-    value_hex = (
-        F.when(F.col("output") == config.MISSING_AIRCRAFT_TYPES, key_hex)
-        .when(F.col("output") == config.AIRCRAFT_TYPE_COUNTS, as_long)
-        .when(passenger & fits_int, F.substring(as_long, 9, 8))
-    )
-    in_range = F.when(passenger, F.coalesce(fits_int, F.lit(False))).otherwise(F.lit(True))
-    return results.select("output", "key", key_hex.alias("key_hex"), value_hex.alias("value_hex"), in_range.alias("in_range"))
-
-
 def results_wire_encode(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The batch results as encoded output records."""
     return wire_encode(flow.passenger_flow_batch(spark, root, settings))

@@ -10,10 +10,11 @@ from paxflow.plans.results import (
     read_results,
     review_missing_types,
     upsert_results,
-    wire_encode,
 )
+from paxflow.functions.wire import wire_encode
 from paxflow.sources.airports import InvalidAirportDictionary, airport_dimension
 from paxflow.sources.archive import read_archive, write_archive
+from paxflow.sources.kafka import kafka_records
 from paxflow.sources.logs import decode_flight_records
 from tests.helpers import as_set, spark_rows, ts
 
@@ -87,3 +88,17 @@ def test_batch_publish_writes_results_and_missing_type_log(spark, data_dir, scra
     assert as_set(read_results(spark, f"{scratch}/results")) == as_set(flow.passenger_flow_batch(spark, root))
     log = read_missing_type_log(spark, f"{scratch}/missing_type_log")
     assert log.count() == 2 * flow.missing_type_records(spark, root).count()
+
+
+def test_kafka_records_carry_big_endian_bytes(spark):
+    rows = spark.createDataFrame(
+        [("aircraft-type-counts", "B738", 3), ("total-passenger-count", "total-arrivals", 302),
+         ("arrivals-by-country", "TR", 4_000_000_000), ("missing-aircraft-types", "ZZ", None)],
+        RESULT_DDL,
+    )
+    got = {(r["topic"], bytes(r["key"]), bytes(r["value"])) for r in kafka_records(rows).collect()}
+    assert got == {
+        ("aircraft-type-counts", b"B738", (3).to_bytes(8, "big")),
+        ("total-passenger-count", b"total-arrivals", (302).to_bytes(4, "big")),
+        ("missing-aircraft-types", b"ZZ", b"ZZ"),
+    }
