@@ -50,14 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="paxflow", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("tables", help="folder holding the stored tables (<name>.parquet)")
-    parser.add_argument("--out", help="write the result here as Parquet (overwrites)")
+    parser.add_argument("--out", help="write the result here as Parquet (the folder must not exist)")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
     args = parser.parse_args(argv)
 
     spark = build_session(f"paxflow-{args.job}")
     result = JOBS[args.job](spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
 

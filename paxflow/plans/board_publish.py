@@ -1,10 +1,10 @@
 """Publishing board fetches to the flight logs, with a quarantine and resume.
 
-A publish run writes, under ``{root}/batch=N/``: the arrival records, the departure
-records, the rejects (unreadable fetches and entries that cannot become records) and
-the ids of the fetches it covered, then a ``_DONE`` marker. A run covers only fetches
-whose id no finished run covered, so a stopped or repeated run never publishes a fetch
-twice; a run that died before its marker is redone under the same batch id.
+A publish run writes, as step ``N`` of the versioned table at ``root``: the arrival
+records, the departure records, the rejects (unreadable fetches and entries that cannot
+become records) and the ids of the fetches it covered, then publishes the step. A run
+covers only fetches whose id no published run covered, so a stopped or repeated run
+never publishes a fetch twice; a run that died before publishing is redone.
 
 The same writer serves each micro-batch of the streaming ingestion.
 """
@@ -21,7 +21,7 @@ from paxflow.operators.joins import release_lookups
 from paxflow.session import new_run_dir
 from paxflow.sources.board import board_scan
 from paxflow.sources.tables import read_table
-from paxflow.streaming import state
+from paxflow.sources import versioned
 
 RECORD_PREFIX = "poll_id bigint, position int, flight_key string, record_ts timestamp, number string, aircraftType string, "
 ARRIVAL_RECORDS = RECORD_PREFIX + "departureIata string, departureCountry string, arrivalIata string, arrivalTime int"
@@ -35,17 +35,17 @@ def write_board_batch(
 ) -> None:
     """Publish one batch of fetches: log records, quarantine rows, covered fetch ids."""
     spark = polls.sparkSession
+    if versioned.is_done(spark, root, batch_id):
+        return
     polls = polls.persist(StorageLevel.MEMORY_AND_DISK)
     candidates = ops.candidate_records(board_scan(polls), airports, settings).persist(StorageLevel.MEMORY_AND_DISK)
     records = ops.keyed_records(candidates, settings)
-    target = state.batch_dir(root, batch_id)
-    ops.arrival_wire_records(records, settings).write.mode("overwrite").parquet(f"{target}/arrival_log")
-    ops.departure_wire_records(records, settings).write.mode("overwrite").parquet(f"{target}/departure_log")
-    ops.poll_rejects(polls).unionByName(ops.entry_rejects(candidates)).write.mode("overwrite").parquet(
-        f"{target}/rejects"
-    )
-    polls.select("poll_id").write.mode("overwrite").parquet(f"{target}/polls")
-    state.mark_done(spark, root, batch_id)
+    target = versioned.new_attempt(root, batch_id)
+    ops.arrival_wire_records(records, settings).write.parquet(f"{target}/arrival_log")
+    ops.departure_wire_records(records, settings).write.parquet(f"{target}/departure_log")
+    ops.poll_rejects(polls).unionByName(ops.entry_rejects(candidates)).write.parquet(f"{target}/rejects")
+    polls.select("poll_id").write.parquet(f"{target}/polls")
+    versioned.mark_done(spark, root, batch_id, target)
     candidates.unpersist()
     polls.unpersist()
     if release:
@@ -56,22 +56,21 @@ def publish_board_fetches(
     spark: SparkSession, polls: DataFrame, airports: DataFrame, root: str, settings: FlowSettings = DEFAULT_SETTINGS
 ) -> None:
     """Publish every fetch in ``polls`` that no finished run has published yet."""
-    done = state.finished_batches(spark, root)
-    batch_id = done[-1] + 1 if done else 0
-    covered = state.read_all_parts(spark, root, "polls", COVERED)
+    batch_id = versioned.next_batch(spark, root)
+    covered = versioned.read_all_parts(spark, root, "polls", COVERED)
     write_board_batch(polls.join(covered, "poll_id", "left_anti"), batch_id, root, airports, settings)
 
 
 def published_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return state.read_all_parts(spark, root, "arrival_log", ARRIVAL_RECORDS)
+    return versioned.read_all_parts(spark, root, "arrival_log", ARRIVAL_RECORDS)
 
 
 def published_departures(spark: SparkSession, root: str) -> DataFrame:
-    return state.read_all_parts(spark, root, "departure_log", DEPARTURE_RECORDS)
+    return versioned.read_all_parts(spark, root, "departure_log", DEPARTURE_RECORDS)
 
 
 def quarantined(spark: SparkSession, root: str) -> DataFrame:
-    return state.read_all_parts(spark, root, "rejects", REJECTS)
+    return versioned.read_all_parts(spark, root, "rejects", REJECTS)
 
 
 def published_records(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,8 @@ values instead of adding to them. Every write goes under a folder the caller nam
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from paxflow.plans import flow
 from paxflow.schemas import CAPACITY_LOG
 from paxflow.functions.wire import wire_encode
 from paxflow.session import new_run_dir
+from paxflow.sources import versioned
 from paxflow.sources.airports import airport_dimension as validated_airports
 from paxflow.sources.archive import read_archive, write_archive
 from paxflow.sources.capacity import capacity_publish_records, capacity_seed_load
@@ -32,48 +35,27 @@ def upsert_results(results: DataFrame, path: str) -> None:
     """Merge (output, key, value) rows into the keyed result tables at ``path``.
 
     One table per output (a partition folder). Rows of a key replace its previous
-    row; keys of the current table not in ``results`` are kept. The merged table is
-    written to a fresh version folder and then becomes current, so a failed write
-    never leaves a half-updated table and a retry writes the same content again.
+    row; keys of the current table not in ``results`` are kept. The merged table is a
+    new version, published only once complete, so a failed write never leaves a
+    half-updated table and a retry writes the same content again.
     """
     spark = results.sparkSession
     current = read_results(spark, path)
+    rows = results.select("output", "key", "value")
     if current is not None:
-        kept = current.join(results.select("output", "key"), ["output", "key"], "left_anti")
-        merged = kept.unionByName(results.select("output", "key", "value"))
-    else:
-        merged = results.select("output", "key", "value")
-    version = _next_version(spark, path)
-    merged.write.mode("overwrite").partitionBy("output").parquet(f"{path}/v={version}")
-
-
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    done = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[2:]))
-    return sorted(done)
-
-
-def _next_version(spark: SparkSession, path: str) -> int:
-    versions = _versions(spark, path)
-    return versions[-1] + 1 if versions else 0
+        rows = current.join(rows.select("output", "key"), ["output", "key"], "left_anti").unionByName(rows)
+    version = versioned.next_batch(spark, path)
+    attempt = versioned.new_attempt(path, version)
+    rows.write.partitionBy("output").parquet(f"{attempt}/results")
+    versioned.mark_done(spark, path, version, attempt)
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame | None:
     """The current content of the keyed result tables, or None before the first write."""
-    versions = _versions(spark, path)
-    if not versions:
+    if not versioned.finished_batches(spark, path):
         return None
-    return spark.read.schema("key string, value bigint, output string").parquet(f"{path}/v={versions[-1]}").select(
-        "output", "key", "value"
-    )
+    table = versioned.read_latest(spark, path, "results", "key string, value bigint, output string")
+    return table.select("output", "key", "value")
 
 
 def publish_passenger_flow(spark: SparkSession, root: str, out_dir: str, settings: FlowSettings = DEFAULT_SETTINGS) -> None:
@@ -161,7 +143,7 @@ def flow_observe(spark: SparkSession, root: str, settings: FlowSettings = DEFAUL
     observation = Observation("flow")
     enriched = flow.enriched_flights(spark, root, settings, payload=PAYLOAD)
     flights = flow.observed_flights(enriched, observation)
-    flights.write.mode("overwrite").parquet(new_run_dir(spark, "enriched_flights"))
+    flights.write.parquet(new_run_dir(spark, "enriched_flights"))
     return flow.observation_rows(spark, observation)
 
 
@@ -194,16 +176,14 @@ def capacity_seed_publish(spark: SparkSession, root: str, log_extension: str | N
     log = stored.unionByName(_read_extension(spark, extension))
     appended, rejects = capacity_publish_records(spark, files, log)
     appended.write.mode("append").parquet(f"{extension}/records")
-    rejects.write.mode("overwrite").parquet(f"{extension}/rejects")
+    rejects.write.parquet(f"{extension}/rejects/run={uuid.uuid4().hex}")
     log = stored.unionByName(_read_extension(spark, extension))
     return capacity_latest(log)
 
 
 def _read_extension(spark: SparkSession, extension: str) -> DataFrame:
     path = f"{extension}/records"
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    if not hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path):
+    if not versioned.exists(spark, path):
         return spark.createDataFrame([], CAPACITY_LOG)
     return spark.read.schema(CAPACITY_LOG).parquet(path)
 

@@ -1,9 +1,9 @@
 """A keyed archive of flight records in the wire field order, per direction.
 
 Records are stored as Avro container files when Spark's Avro format is on the
-classpath (Parquet otherwise), partitioned by direction. A write replaces exactly
-the direction partitions it covers, so writing the same input again leaves the
-archive unchanged.
+classpath (Parquet otherwise), one versioned table per direction. A write publishes a
+new version of each direction it covers and readers see the newest, so writing the
+same input again leaves the archive's content unchanged; nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paxflow.config import ARRIVAL, DEPARTURE
 from paxflow.schemas import FLIGHT_RECORD_COLUMNS
+from paxflow.sources import versioned
 from paxflow.sources.logs import (
     ARRIVAL_WIRE_FIELDS,
     DEPARTURE_WIRE_FIELDS,
@@ -63,15 +64,26 @@ def wire_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_archive(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Write canonical records to the archive at ``path``, one folder per direction.
+    """Write canonical records to the archive at ``path`` as a new version per direction.
 
-    Each direction folder is overwritten as a whole, so a retried or repeated write of
-    the same input leaves the same archive.
+    A retried or repeated write of the same input leaves the same archive content.
     """
     fmt = archive_format(spark)
     arrivals, departures = wire_records(records)
     for direction, rows in ((ARRIVAL, arrivals), (DEPARTURE, departures)):
-        rows.write.mode("overwrite").format(fmt).save(f"{path}/direction={direction}")
+        root = f"{path}/direction={direction}"
+        version = versioned.next_batch(spark, root)
+        attempt = versioned.new_attempt(root, version)
+        rows.write.format(fmt).save(f"{attempt}/records")
+        versioned.mark_done(spark, root, version, attempt)
+
+
+def _current(spark: SparkSession, path: str, direction: str) -> str:
+    root = f"{path}/direction={direction}"
+    done = versioned.finished_batches(spark, root)
+    if not done:
+        raise FileNotFoundError(f"no archived {direction} records under {path}")
+    return f"{versioned.published_attempt(spark, root, done[-1])}/records"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -79,8 +91,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     fmt = archive_format(spark)
     arrival_cols = ["flight_key", *ARRIVAL_WIRE_FIELDS, "record_ts", "source_partition", "seq"]
     departure_cols = ["flight_key", *DEPARTURE_WIRE_FIELDS, "record_ts", "source_partition", "seq"]
-    arrivals = spark.read.format(fmt).load(f"{path}/direction={ARRIVAL}").select(*arrival_cols)
-    departures = spark.read.format(fmt).load(f"{path}/direction={DEPARTURE}").select(*departure_cols)
+    arrivals = spark.read.format(fmt).load(_current(spark, path, ARRIVAL)).select(*arrival_cols)
+    departures = spark.read.format(fmt).load(_current(spark, path, DEPARTURE)).select(*departure_cols)
     return (
         arrivals_as_records(arrivals)
         .unionByName(departures_as_records(departures))

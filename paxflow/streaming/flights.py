@@ -34,7 +34,7 @@ from paxflow.operators.windows import (
     with_day_window,
 )
 from paxflow.schemas import FINISHED_FLIGHT_COLUMNS
-from paxflow.streaming import state
+from paxflow.sources import versioned
 
 PENDING_PAYLOAD = [
     "seq",
@@ -79,9 +79,11 @@ FINISHED_SCHEMA = T.StructType([f for f in PENDING_SCHEMA.fields if f.name in FI
 def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings: FlowSettings) -> None:
     """Apply one micro-batch of canonical flight records to the finished-flight table."""
     spark = records.sparkSession
-    previous = state.previous_batch(spark, state_root, batch_id)
-    clock_before = state.read_part(spark, state_root, previous, "clock", CLOCK_SCHEMA)
-    pending_before = state.read_part(spark, state_root, previous, "pending", PENDING_SCHEMA)
+    if versioned.is_done(spark, state_root, batch_id):
+        return
+    previous = versioned.previous_batch(spark, state_root, batch_id)
+    clock_before = versioned.read_part(spark, state_root, previous, "clock", CLOCK_SCHEMA)
+    pending_before = versioned.read_part(spark, state_root, previous, "pending", PENDING_SCHEMA)
     limit = settings.broadcast_max_rows
 
     windowed = with_day_window(records, settings.window)
@@ -113,19 +115,17 @@ def finalize_batch(records: DataFrame, batch_id: int, state_root: str, settings:
         .join(clock_table, CLOCK_KEYS, "inner")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    target = state.batch_dir(state_root, batch_id)
+    target = versioned.new_attempt(state_root, batch_id)
     closed = last.filter(F.col("window_end") <= F.col("partition_time")).select(*FINISHED_FLIGHT_COLUMNS)
     for direction in DIRECTIONS:
         # One durable table per direction; the direction stays a column of the rows.
-        closed.filter(F.col("direction") == direction).write.mode("overwrite").parquet(
-            f"{target}/finished/{direction}"
-        )
-    last.filter(F.col("window_end") > F.col("partition_time")).select(*PENDING_SCHEMA.fieldNames()).write.mode(
-        "overwrite"
-    ).parquet(f"{target}/pending")
-    clock_table.write.mode("overwrite").parquet(f"{target}/clock")
-    state.publish(spark, f"{target}/finished", f"{published_root(state_root)}/batch={batch_id}")
-    state.mark_done(spark, state_root, batch_id)
+        closed.filter(F.col("direction") == direction).write.parquet(f"{target}/finished/{direction}")
+    last.filter(F.col("window_end") > F.col("partition_time")).select(*PENDING_SCHEMA.fieldNames()).write.parquet(
+        f"{target}/pending"
+    )
+    clock_table.write.parquet(f"{target}/clock")
+    versioned.publish(spark, f"{target}/finished", f"{published_root(state_root)}/batch={batch_id}")
+    versioned.mark_done(spark, state_root, batch_id, target)
     last.unpersist()
     release_lookups()
 
@@ -139,7 +139,7 @@ def published_root(state_root: str) -> str:
 def read_finished(spark, state_root: str) -> DataFrame:
     """Every flight appended so far."""
     root = published_root(state_root)
-    if not state.exists(spark, root):
+    if not versioned.exists(spark, root):
         return spark.createDataFrame([], FINISHED_SCHEMA)
     return (
         spark.read.schema(FINISHED_SCHEMA)
@@ -152,7 +152,7 @@ def read_finished(spark, state_root: str) -> DataFrame:
 def finished_stream(spark, state_root: str) -> DataFrame:
     """The finished-flight table read as a stream of appended flights."""
     root = published_root(state_root)
-    state.ensure_dir(spark, root)
+    versioned.ensure_dir(spark, root)
     return (
         spark.readStream.schema(FINISHED_SCHEMA)
         .option("recursiveFileLookup", "true")

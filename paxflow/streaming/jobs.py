@@ -23,7 +23,7 @@ from paxflow.plans.results import read_results
 from paxflow.session import new_run_dir
 from paxflow.sources.tables import read_table
 from paxflow.streaming import aggregates as running
-from paxflow.streaming import state
+from paxflow.sources import versioned
 from paxflow.streaming.flights import finalize_batch, finished_stream, read_finished
 from paxflow.streaming.sources import LandedTable, flight_record_stream, read_stream
 
@@ -166,8 +166,12 @@ def run_capacity_table(
         table = batch.select("aircraft_type", F.col("_latest.capacity").alias("capacity")).filter(
             F.col("capacity").isNotNull()
         )
-        table.write.mode("overwrite").parquet(f"{state.batch_dir(job_dir + '/capacity', batch_id)}/table")
-        state.mark_done(spark, f"{job_dir}/capacity", batch_id)
+        root = f"{job_dir}/capacity"
+        if versioned.is_done(spark, root, batch_id):
+            return
+        attempt = versioned.new_attempt(root, batch_id)
+        table.write.parquet(f"{attempt}/table")
+        versioned.mark_done(spark, root, batch_id, attempt)
 
     query = (
         latest.writeStream.outputMode("complete")
@@ -180,10 +184,7 @@ def run_capacity_table(
 
 
 def capacity_table(spark: SparkSession, job_dir: str) -> DataFrame:
-    done = state.finished_batches(spark, f"{job_dir}/capacity")
-    return state.read_part(
-        spark, f"{job_dir}/capacity", done[-1] if done else None, "table", "aircraft_type string, capacity int"
-    )
+    return versioned.read_latest(spark, f"{job_dir}/capacity", "table", "aircraft_type string, capacity int")
 
 
 # ---------------------------------------------------------------- jobs over stored tables
@@ -258,7 +259,7 @@ def land_part(spark: SparkSession, root: str, landing: str, cuts: dict[str, int]
     for name, cut in cuts.items():
         log = read_table(spark, root, name)
         rows = log.filter(F.col("seq") < cut) if part == 1 else log.filter(F.col("seq") >= cut)
-        rows.write.mode("overwrite").parquet(f"{landing}/{name}/part={part}")
+        rows.write.parquet(f"{landing}/{name}/part={part}")
         latest.append(rows.agg(F.max("record_ts")).first()[0])
     return max(t for t in latest if t is not None)
 
