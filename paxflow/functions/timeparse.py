@@ -11,10 +11,11 @@ BOARD_TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(?:\.\d+)?"
     r"(Z|([+-])(\d{2}):(\d{2}))?$"
 )
+OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, BOARD_TIME_PATTERN, group)
+def _int(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).cast("int")
 
 
 def board_time_seconds(text: Column, board_tz: str) -> Column:
@@ -22,30 +23,30 @@ def board_time_seconds(text: Column, board_tz: str) -> Column:
 
     Text without an offset is wall-clock time in ``board_tz``; with an offset the
     offset rules. A fraction of a second is dropped, which rounds down. Impossible
-    dates and times (Feb 30, 24:00, second 60) are unreadable. Session-zone free:
-    the instant is built from its parts in an explicit zone.
+    dates and times (Feb 30, 24:00, second 60) are unreadable. Once the pattern
+    matches, every part sits at a fixed position, so one regular expression validates
+    and one finds the offset. Session-zone free: the instant is built from its parts
+    in an explicit zone.
     """
-    matches = text.rlike(BOARD_TIME_PATTERN)
-    seconds = F.when(_part(text, 6) == "", F.lit("0")).otherwise(_part(text, 6)).cast("int")
-    offset_text = _part(text, 7)
-    has_numeric_offset = _part(text, 8) != ""
-    zone = F.when(offset_text == "", F.lit(board_tz)).otherwise(F.lit("UTC"))
+    has_seconds = F.substring(text, 17, 1) == ":"
+    seconds = F.when(has_seconds, _int(text, 18, 2)).otherwise(F.lit(0))
+    offset = F.regexp_extract(text, OFFSET_PATTERN, 1)
+    numeric_offset = (offset != "") & (offset != "Z")
     wall = F.try_make_timestamp(
-        _part(text, 1).cast("int"),
-        _part(text, 2).cast("int"),
-        _part(text, 3).cast("int"),
-        _part(text, 4).cast("int"),
-        _part(text, 5).cast("int"),
+        _int(text, 1, 4),
+        _int(text, 6, 2),
+        _int(text, 9, 2),
+        _int(text, 12, 2),
+        _int(text, 15, 2),
         seconds,
-        zone,
+        F.when(offset == "", F.lit(board_tz)).otherwise(F.lit("UTC")),
     )
-    offset_hours = _part(text, 9).cast("int")
-    offset_minutes = _part(text, 10).cast("int")
+    offset_hours, offset_minutes = _int(offset, 2, 2), _int(offset, 5, 2)
     offset_seconds = F.when(
-        has_numeric_offset,
-        F.when(_part(text, 8) == "-", F.lit(-1)).otherwise(F.lit(1))
+        numeric_offset,
+        F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
         * (offset_hours * 3600 + offset_minutes * 60),
     ).otherwise(F.lit(0))
-    valid_offset = ~has_numeric_offset | ((offset_hours <= 23) & (offset_minutes <= 59))
-    readable = text.isNotNull() & matches & (seconds <= 59) & valid_offset
+    valid_offset = ~numeric_offset | ((offset_hours <= 23) & (offset_minutes <= 59))
+    readable = text.isNotNull() & text.rlike(BOARD_TIME_PATTERN) & (seconds <= 59) & valid_offset
     return F.when(readable, F.unix_seconds(wall) - offset_seconds.cast("long"))

@@ -41,7 +41,8 @@ def test_time_text_forms(spark):
         ("2023-04-07T06:30:00-03:00", 1680859800),
         ("--:--", None), ("", None), (" 2023-04-07T12:30:00", None), ("2023-04-07T12:30:00 ", None),
         ("2023-02-30T12:30:00", None), ("2023-04-07T24:00:00", None), ("2023-04-07T12:30:60", None),
-        ("2023-04-07", None), (None, None),
+        ("2023-04-07", None), (None, None), ("abcdefghijklmnop:zz", None), ("2023-04-07T12:30:ab", None),
+        ("2023-04-07T12:30+25:00", None), ("2023-04-07T12:30.5Z", 1680870600),
     ]
     df = spark.createDataFrame(texts, "t string, expected long")
     got = df.select("t", "expected", board_time_seconds(F.col("t"), "Europe/Moscow").alias("s")).collect()
