@@ -35,6 +35,7 @@ JOBS = {
     "capacity_coverage_daily": coverage.capacity_coverage_daily,
     "board_log_reconciliation": coverage.board_log_reconciliation,
     "late_records_by_partition": coverage.late_records_by_partition,
+    "log_record_quality": coverage.log_record_quality,
     "board_poll_health": board.board_poll_health,
     "board_to_passenger_totals": board.board_to_passenger_totals,
     "arrival_records": board.arrival_records,

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.plans import board, flow
+from paxflow.operators.board import lookup_code
+from paxflow.operators.joins import bounded_broadcast
 from paxflow.operators.windows import with_day_window, with_window_clock
+from paxflow.sources import tables as stored
 from paxflow.sources.logs import distinct_records, read_flight_records
 
 
@@ -36,6 +39,28 @@ def late_records_by_partition(spark: SparkSession, root: str, settings: FlowSett
     )
 
 
+def log_record_quality(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per direction: distinct records, records whose far-end country differs from the
+    airport dictionary (stale lookups), records whose far airport is not in it, and
+    records whose flight time lies after their publish time (a clock read in the wrong
+    zone), to watch the scrapers' lookups and time handling.
+    """
+    records = distinct_records(read_flight_records(spark, root)).withColumn(
+        "lookup_iata", lookup_code(F.col("remote_iata"), settings)
+    )
+    dictionary = stored.read_table(spark, root, "airports").select(
+        F.col("iata").alias("lookup_iata"), F.col("country").alias("dictionary_country")
+    )
+    joined = records.join(bounded_broadcast(dictionary, settings.broadcast_max_rows), "lookup_iata", "left")
+    known = F.col("dictionary_country").isNotNull()
+    return joined.groupBy("direction").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(known & ~F.col("country").eqNullSafe(F.col("dictionary_country")), 1)).alias("stale_country"),
+        F.count(F.when(~known, 1)).alias("unknown_airport"),
+        F.count(F.when(F.col("flight_ts") > F.col("record_ts"), 1)).alias("future_flight_time"),
+    )
+
+
 def board_log_reconciliation(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per direction and key date: flight keys in the logs, keys the board fetches yield,
     and keys in both, to spot scraper gaps or records published from elsewhere.

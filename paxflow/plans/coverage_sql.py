@@ -37,3 +37,18 @@ SELECT direction, source_partition, window_start, count(*) AS records,
        count(*) FILTER (WHERE NOT (stream_time IS NULL OR window_end > stream_time)) AS late
 FROM replayed GROUP BY direction, source_partition, window_start
 """
+
+LOG_RECORD_QUALITY_SQL = f"""
+WITH {RECORDS_CTE},
+checked AS (
+  SELECT r.direction, r.country, r.flight_ts, r.record_ts, a.country AS dictionary_country,
+         a.iata IS NOT NULL AS known
+  FROM records r
+  LEFT JOIN airports a ON a.iata = CASE WHEN r.remote_iata = 'GNJ' THEN 'KVD' ELSE r.remote_iata END
+)
+SELECT direction, count(*) AS records,
+       count(*) FILTER (WHERE known AND country IS DISTINCT FROM dictionary_country) AS stale_country,
+       count(*) FILTER (WHERE NOT known) AS unknown_airport,
+       count(*) FILTER (WHERE flight_ts > record_ts) AS future_flight_time
+FROM checked GROUP BY direction
+"""

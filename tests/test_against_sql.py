@@ -66,6 +66,7 @@ CASES = {
     "capacity_coverage_daily": (coverage.capacity_coverage_daily, coverage_sql.CAPACITY_COVERAGE_DAILY_SQL),
     "board_log_reconciliation": (coverage.board_log_reconciliation, coverage_sql.BOARD_LOG_RECONCILIATION_SQL),
     "late_records_by_partition": (coverage.late_records_by_partition, coverage_sql.LATE_RECORDS_BY_PARTITION_SQL),
+    "log_record_quality": (coverage.log_record_quality, coverage_sql.LOG_RECORD_QUALITY_SQL),
 }
 
 DATASETS = ["sf0.01", "odd"]
