@@ -167,8 +167,8 @@ def capacity_seed_publish(spark: SparkSession, root: str, log_extension: str | N
 
     Appended records go to ``log_extension`` (a fresh folder of the shared folder by
     default), which extends the stored log. Pairs that are not integers are written
-    beside it as rejects. Running the job again with the same extension appends
-    nothing and gives the same table.
+    beside it as rejects. Running the job again with the same extension appends the
+    same values again and gives the same table.
     """
     extension = log_extension or new_run_dir(spark, "capacity_log_appended")
     files = read_table(spark, root, "capacity_files")

@@ -87,29 +87,20 @@ def capacity_publish_records(
 ) -> tuple[DataFrame, DataFrame]:
     """Records that publishing the current capacity file appends, and its rejected pairs.
 
-    Valid pairs (integer capacity) become records keyed by aircraft type with seq
-    after every existing record, in file order. A pair whose type already has exactly
-    that capacity is not appended again, so a rerun appends nothing. Pairs whose value
-    is not an integer are returned as rejects and delete nothing.
+    Every valid pair (integer capacity) becomes a record keyed by aircraft type, with
+    seq after every existing record, in file order, stamped with the file's save time.
+    Publishing again appends the same values again, which leaves the capacity table
+    unchanged. Pairs whose value is not an integer are returned as rejects and delete
+    nothing; types absent from the file are not touched.
     """
     pairs = capacity_seed_load(current_capacity_file(capacity_files))
     last_seq = capacity_log.agg(F.max("seq")).first()[0]
     base = -1 if last_seq is None else int(last_seq)
-    current = (
-        capacity_log.groupBy("aircraft_type")
-        .agg(F.max_by(F.struct("capacity"), "seq").alias("_c"))
-        .select("aircraft_type", F.col("_c.capacity").alias("_current"))
-    )
-    valid = pairs.filter(F.col("capacity").isNotNull())
-    appended = (
-        valid.join(current, "aircraft_type", "left")
-        .filter(~F.col("_current").eqNullSafe(F.col("capacity")))
-        .select(
-            (F.lit(base + 1) + F.col("position")).cast("long").alias("seq"),
-            F.col("saved_at").alias("record_ts"),
-            "aircraft_type",
-            "capacity",
-        )
+    appended = pairs.filter(F.col("capacity").isNotNull()).select(
+        (F.lit(base + 1) + F.col("position")).cast("long").alias("seq"),
+        F.col("saved_at").alias("record_ts"),
+        "aircraft_type",
+        "capacity",
     )
     rejects = pairs.filter(F.col("capacity").isNull()).select("file_id", "aircraft_type", "raw_value")
     return appended, rejects

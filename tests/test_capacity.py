@@ -53,7 +53,7 @@ def test_seed_load_gives_one_row_per_file_and_key(spark):
     assert rows == {(1, "A", 1), (1, "B", 2), (2, "A", 4)}
 
 
-def test_publish_appends_after_the_log_and_a_rerun_changes_nothing(spark):
+def test_publish_appends_after_the_log_and_a_rerun_leaves_the_table(spark):
     files = spark.createDataFrame(
         [(1, ts("2024-01-01 00:00"), "old.json", '{"A": 1}'), (2, ts("2024-01-02 00:00"), "new.json", '{"A": 5, "B": "7", "C": 8}')],
         "file_id bigint, saved_at timestamp, file_name string, body string",
@@ -65,7 +65,8 @@ def test_publish_appends_after_the_log_and_a_rerun_changes_nothing(spark):
     after = existing.unionByName(appended)
     assert as_set(capacity_latest(after)) == {("A", 5), ("C", 8), ("Z", 9)}
     again, _ = capacity_publish_records(spark, files, after)
-    assert again.count() == 0
+    assert min(r["seq"] for r in again.collect()) > 13
+    assert as_set(capacity_latest(after.unionByName(again))) == as_set(capacity_latest(after))
 
 
 def test_publish_job_over_stored_tables_is_idempotent(spark, data_dir, scratch):
