@@ -261,7 +261,13 @@ def open_window_preview(spark: SparkSession, root: str, settings: FlowSettings =
 
 
 def passenger_flow_batch(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The five keyed results of the estimate as (output, key, value) rows."""
+    """The five keyed results of the estimate as (output, key, value) rows.
+
+    Redelivered copies (same direction, log partition and seq) are dropped by the
+    aggregates that pick each flight's last record and summarise each clock: copies
+    tie on seq and carry the same values, so they collapse there (map-side) and no
+    separate shuffle is spent on removing them.
+    """
     return agg.keyed_results(flow_summary(spark, root, settings), settings)
 
 
