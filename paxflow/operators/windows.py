@@ -146,8 +146,8 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
        maximum of all earlier blocks;
     3. per block, the running maximum over strictly smaller seq, combined with (2).
 
-    Redelivered copies are collapsed first by a distinct with map-side partial
-    aggregation, so even a record delivered a huge number of times reaches the
+    Redelivered copies (identical rows) are collapsed first by a distinct with map-side
+    partial aggregation, so even a record delivered a huge number of times reaches the
     blocked window as one row; bounds and block maxima need no distinct (copies do
     not change a minimum or a maximum).
     """
@@ -166,7 +166,7 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
         max_rows,
     )
     single_block = (bounds.agg(F.max("_blocks")).first()[0] or 1) <= 1
-    distinct = records_w.dropDuplicates([*CLOCK_KEYS, "seq"])
+    distinct = records_w.distinct()
     blocked = (
         distinct.join(bounds, CLOCK_KEYS, "inner")
         .drop("_blocks")

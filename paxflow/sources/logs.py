@@ -84,8 +84,14 @@ def flight_records(arrival_log: DataFrame, departure_log: DataFrame) -> DataFram
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per log record: copies share direction, source partition and seq."""
-    return records.dropDuplicates(["direction", "source_partition", "seq"])
+    """One row per log record.
+
+    Copies share direction, source partition and seq and agree in every other column,
+    so a plain ``distinct`` removes them: it plans as a hash aggregate over the row
+    (faster than keeping the first row per key, which needs a sort-based aggregate),
+    and its partial aggregation collapses copies before the shuffle.
+    """
+    return records.distinct()
 
 
 def read_flight_records(spark: SparkSession, root: str) -> DataFrame:
