@@ -193,3 +193,17 @@ def test_finished_flights_match_a_record_by_record_replay(spark):
     flights = finished_flights(records(spark, rows), 1000)
     got = {(r["flight_key"], r["window_start"].astimezone(dt.timezone.utc), r["seq"], r["aircraft_type"]) for r in flights.collect()}
     assert got == expected
+
+
+def test_results_do_not_depend_on_broadcasting_the_lookups(spark):
+    """With a bound of zero rows no lookup is broadcast: every join shuffles instead."""
+    rows = random_log(5)
+    recs = records(spark, rows)
+    caps = capacities(spark, {"B738": 162, "A319": 140})
+    broadcast = capacity_join(finished_flights(recs, 1000), caps, 1000)
+    shuffled = capacity_join(finished_flights(recs, 0), caps, 0)
+    assert as_set(shuffled) == as_set(broadcast)
+    replayed = replay_clock(with_day_window(recs), 0, rows_per_block=25)
+    assert as_set(replayed, "source_partition", "seq", "accepted") == as_set(
+        replay_clock(with_day_window(recs), 1000, rows_per_block=25), "source_partition", "seq", "accepted"
+    )
