@@ -20,9 +20,9 @@ Two plans compute this at scale:
   "some record of a later window has a smaller seq than mine", so acceptance and
   closing need only that small summary, joined back by broadcast. No per-record scan.
 * ``replay_clock`` yields the stream time of every record. It is a prefix maximum,
-  computed as a two-level scan: seq ranges ("blocks") of bounded size per partition,
-  the running maximum inside each block, plus the maximum of all earlier blocks.
-  A hot partition simply gets more blocks.
+  computed as a two-level scan: seq ranges ("blocks") of similar size per partition,
+  cut at sampled quantiles, the running maximum inside each block, plus the maximum of
+  all earlier blocks. A hot partition simply gets more blocks.
 """
 
 from __future__ import annotations
@@ -133,61 +133,101 @@ def finished_flights(
     return last_in_log_order(flagged, FLIGHT_KEYS, payload)
 
 
+# Sampled seq values per block when cutting a log partition into blocks.
+SAMPLES_PER_BLOCK = 64
+
+
+def block_of(cuts: str, seq: str, steps: int) -> Column:
+    """Index of the block holding ``seq``: how many of the sorted ``cuts`` are <= it,
+    found by a binary search of ``steps`` halvings."""
+    return F.expr(
+        f"""aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({cuts})),
+            (acc, i) -> IF(acc.lo < acc.hi,
+                IF(element_at({cuts}, CAST((acc.lo + acc.hi) div 2 AS INT) + 1) <= {seq},
+                   named_struct('lo', CAST((acc.lo + acc.hi) div 2 AS INT) + 1, 'hi', acc.hi),
+                   named_struct('lo', acc.lo, 'hi', CAST((acc.lo + acc.hi) div 2 AS INT))),
+                acc),
+            acc -> acc.lo)"""
+    )
+
+
+def seq_blocks(records_w: DataFrame, max_rows: int, rows_per_block: int) -> tuple[DataFrame | None, int]:
+    """Cut points that split each log partition into seq ranges of about
+    ``rows_per_block`` records, and the largest number of blocks of any partition.
+
+    The cuts are quantiles of a sample of each partition's seq values (about
+    ``SAMPLES_PER_BLOCK`` per block), so blocks hold similar numbers of records however
+    the seq values are spread, as Spark's range partitioner does. Returns (None, 1)
+    when every partition fits in one block.
+    """
+    counts = bounded_broadcast(records_w.groupBy(*CLOCK_KEYS).agg(F.count(F.lit(1)).alias("_n")), max_rows)
+    largest = counts.agg(F.max("_n")).first()[0] or 0
+    most_blocks = max(1, -(-largest // rows_per_block))
+    if most_blocks == 1:
+        return None, 1
+    fraction = min(1.0, SAMPLES_PER_BLOCK * rows_per_block / largest)
+    sample = records_w.select(*CLOCK_KEYS, "seq").sample(fraction=fraction, seed=17)
+    blocks = F.expr(f"greatest(1, CAST(ceil(_n / {rows_per_block}) AS INT))")
+    cuts = (
+        sample.groupBy(*CLOCK_KEYS)
+        .agg(F.sort_array(F.collect_list("seq")).alias("_sorted"))
+        .join(counts, CLOCK_KEYS)
+        .withColumn("_blocks", blocks)
+        .select(
+            *CLOCK_KEYS,
+            F.expr(
+                "transform(sequence(1, _blocks - 1), k -> element_at(_sorted, "
+                "CAST(k * size(_sorted) div _blocks AS INT) + 1))"
+            ).alias("_cuts"),
+        )
+    )
+    return bounded_broadcast(cuts, max_rows), most_blocks
+
+
 def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_000_000) -> DataFrame:
     """One row per distinct record with its ``stream_time`` and ``accepted`` flag.
 
     stream_time is the largest publish time among records of the same direction and
     source partition with a smaller seq (null for the first record). It is computed as
-    a blocked prefix maximum so that no task ever holds more than ``rows_per_block``
+    a blocked prefix maximum so that no task holds much more than ``rows_per_block``
     records of a partition, however hot the partition is:
 
-    1. per partition, seq bounds and a block width that yields blocks of bounded size;
+    1. per partition, sampled cut points that split its seq range into blocks of
+       similar size (``seq_blocks``);
     2. per block, the largest publish time, and over the (small) block table the
        maximum of all earlier blocks;
     3. per block, the running maximum over strictly smaller seq, combined with (2).
 
     Redelivered copies (identical rows) are collapsed first by a distinct with map-side
     partial aggregation, so even a record delivered a huge number of times reaches the
-    blocked window as one row; bounds and block maxima need no distinct (copies do
-    not change a minimum or a maximum).
+    blocked window as one row; block maxima need no distinct (copies do not change a
+    maximum), and copies share seq and therefore block.
     """
-    bounds = records_w.groupBy(*CLOCK_KEYS).agg(
-        F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
-    # Integer arithmetic throughout: a partition of n records gets ceil(n / rows_per_block)
-    # seq ranges of equal width, numbered 0 .. blocks - 1.
-    bounds = bounded_broadcast(
-        bounds.select(
-            *CLOCK_KEYS,
-            "_lo",
-            F.expr(f"(_hi - _lo) div ((_n + {rows_per_block - 1}) div {rows_per_block}) + 1").alias("_width"),
-            F.expr(f"(_n + {rows_per_block - 1}) div {rows_per_block}").alias("_blocks"),
-        ),
-        max_rows,
-    )
-    single_block = (bounds.agg(F.max("_blocks")).first()[0] or 1) <= 1
+    cuts, most_blocks = seq_blocks(records_w, max_rows, rows_per_block)
     distinct = records_w.distinct()
-    blocked = (
-        distinct.join(bounds, CLOCK_KEYS, "inner")
-        .drop("_blocks")
-        .withColumn("_block", F.expr("(seq - _lo) div _width"))
-    )
-
-    if single_block:
+    if cuts is None:
         # Every partition fits in one block: nothing is carried between blocks.
-        blocked = blocked.withColumn("_carried", F.lit(None).cast("timestamp"))
+        blocked = distinct.withColumn("_block", F.lit(0)).withColumn("_carried", F.lit(None).cast("timestamp"))
     else:
+        steps = max(1, most_blocks.bit_length() + 1)
+
+        def with_block(df: DataFrame) -> DataFrame:
+            return (
+                df.join(cuts, CLOCK_KEYS, "left")
+                .withColumn("_block", F.coalesce(block_of("_cuts", "seq", steps), F.lit(0)))
+                .drop("_cuts")
+            )
+
         earlier_blocks = Window.partitionBy(*CLOCK_KEYS).orderBy("_block").rowsBetween(
             Window.unboundedPreceding, -1
         )
         carried = (
-            records_w.join(bounds, CLOCK_KEYS, "inner")
-            .withColumn("_block", F.expr("(seq - _lo) div _width"))
+            with_block(records_w)
             .groupBy(*CLOCK_KEYS, "_block")
             .agg(F.max("record_ts").alias("_block_time"))
             .select(*CLOCK_KEYS, "_block", F.max("_block_time").over(earlier_blocks).alias("_carried"))
         )
-        blocked = blocked.join(bounded_broadcast(carried, max_rows), [*CLOCK_KEYS, "_block"], "inner")
+        blocked = with_block(distinct).join(bounded_broadcast(carried, max_rows), [*CLOCK_KEYS, "_block"], "inner")
 
     in_block = Window.partitionBy(*CLOCK_KEYS, "_block")
     before = in_block.orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
@@ -199,4 +239,4 @@ def replay_clock(records_w: DataFrame, max_rows: int, rows_per_block: int = 4_00
             F.col("stream_time").isNull() | (F.col("window_end") > F.col("stream_time")),
         )
     )
-    return replayed.drop("_lo", "_width", "_block", "_carried", "_local")
+    return replayed.drop("_block", "_carried", "_local")

@@ -7,7 +7,7 @@ import random
 from paxflow.config import DEFAULT_SETTINGS
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_join
-from paxflow.operators.windows import finished_flights, replay_clock, with_day_window
+from paxflow.operators.windows import block_of, finished_flights, replay_clock, seq_blocks, with_day_window
 from tests.helpers import as_set, capacities, records, ts
 
 CAPS = {"B738": 162, "A319": 140}
@@ -207,3 +207,23 @@ def test_results_do_not_depend_on_broadcasting_the_lookups(spark):
     assert as_set(replayed, "source_partition", "seq", "accepted") == as_set(
         replay_clock(with_day_window(recs), 1000, rows_per_block=25), "source_partition", "seq", "accepted"
     )
+
+
+def test_blocks_stay_balanced_when_seq_values_cluster(spark):
+    """Made-up log partition: 90 % of the seq values sit in a narrow burst."""
+    rng = random.Random(3)
+    seqs = sorted({rng.randint(0, 10**12) for _ in range(200)} | {5 * 10**11 + i for i in range(1800)})
+    rows = [dict(seq=s, source_partition=0, record_ts=ts("2024-03-01 00:00")) for s in seqs]
+    windowed = with_day_window(records(spark, rows))
+    cuts, most = seq_blocks(windowed, 1000, rows_per_block=200)
+    assert most == 10
+    steps = most.bit_length() + 1
+    sizes = (
+        windowed.join(cuts, ["direction", "source_partition"])
+        .withColumn("block", block_of("_cuts", "seq", steps))
+        .groupBy("block")
+        .count()
+        .collect()
+    )
+    assert len(sizes) >= 8
+    assert max(r["count"] for r in sizes) <= 2 * 200
