@@ -16,6 +16,7 @@ from paxflow.config import ARRIVAL, DEPARTURE, FlowSettings
 from paxflow.functions.keys import flight_key, utc_date
 from paxflow.functions.timeparse import board_time_seconds
 from paxflow.operators.joins import bounded_broadcast
+from paxflow.operators.windows import block_of
 from paxflow.sources.board import array_length
 
 
@@ -164,9 +165,12 @@ def _fetch_blocks(ok: DataFrame, rows_per_block: int) -> DataFrame:
         F.percentile_approx(micros, fractions, max(10_000, 10 * blocks)).alias("_bounds")
     )
     # One row per board: a fixed, tiny table.
-    return ok.join(F.broadcast(bounds), "direction").withColumn(
-        "_block", F.size(F.filter("_bounds", lambda b: b <= micros))
-    ).drop("_bounds")
+    return (
+        ok.withColumn("_micros", micros)
+        .join(F.broadcast(bounds), "direction")
+        .withColumn("_block", block_of("_bounds", "_micros", blocks.bit_length() + 1))
+        .drop("_bounds", "_micros")
+    )
 
 
 def poll_health(polls: DataFrame, rows_per_block: int = 1_000_000) -> DataFrame:
