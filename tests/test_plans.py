@@ -23,3 +23,9 @@ def test_estimate_broadcasts_its_lookups_and_prunes_log_columns(spark, data_dir)
         # Only type and far-end country ride along to the last-wins shuffle.
         assert "arrivalTime" not in line and "departureTime" not in line
         assert "number" not in line
+
+
+def test_last_wins_combines_map_side_before_its_shuffle(spark, data_dir):
+    plan = formatted_plan(flow.emit_on_window_close(spark, f"{data_dir}/sf0.001"))
+    # Partial aggregation is what keeps a hot flight key from landing whole in one task.
+    assert "partial_max_by" in plan
