@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.llm import quality_classifier, quality_rules, simhash, supervised, toxicity
+from paxflow.llm import packing, quality_classifier, quality_rules, simhash, supervised, token_records, toxicity
 from paxflow.llm.tables import RunTables, id_bucket, read_documents, read_labels
 
+RECORD_END_ID = 2
+PACKING_END_ID = 0
+
+
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
 
 def cleaned_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether the rules keep it."""
@@ -43,3 +53,20 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being toxic, learned from ``labels.toxic``."""
     return _classified(spark, folder, "toxic", toxicity, toxicity.FtrlSettings(), 0.5)
+
+
+def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to record files and describe what is read back."""
+    run = RunTables(spark, "token-records")
+    index = token_records.write_records(
+        read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), RECORD_END_ID, run
+    )
+    records = token_records.read_records(token_records.corpus_starts(index))
+    return records.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack every document's tokens into sequences of 1,024."""
+    return packing.pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
