@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.llm import packing, quality_classifier, quality_rules, simhash, supervised, token_records, toxicity
-from paxflow.llm.tables import RunTables, id_bucket, read_documents, read_labels
+from paxflow.llm import bpe_tables, packing, quality_classifier, quality_rules, simhash, supervised, token_records, toxicity, vector_search
+from paxflow.llm.tables import RunTables, id_bucket, read_documents, read_embeddings, read_labels
 
 RECORD_END_ID = 2
 PACKING_END_ID = 0
@@ -70,3 +72,28 @@ def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document's tokens into sequences of 1,024."""
     return packing.pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
+
+
+@F.arrow_udf("string")
+def _comma_joined(ids: pa.Array) -> pa.Array:
+    """Decimal ids, joined by commas."""
+    return pa.array([",".join(map(str, np.frombuffer(i, "<u4").tolist())) for i in ids.to_pylist()], pa.string())
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode and decode every document in token tables; digests of the ids and of the text."""
+    converted = bpe_tables.encode_and_decode(
+        read_documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    )
+    return converted.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2(_comma_joined("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors of highest inner product for every 50th id, among all others."""
+    vectors = read_embeddings(spark, folder).select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("numbers"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, RunTables(spark, "nearest-vectors"))
