@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.llm import bpe_tables, packing, quality_classifier, quality_rules, simhash, supervised, token_records, toxicity, vector_search
+from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, supervised, token_records, toxicity, vector_search
 from paxflow.llm.tables import RunTables, id_bucket, read_documents, read_embeddings, read_labels
 
 RECORD_END_ID = 2
@@ -97,3 +97,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 vectors of highest inner product for every 50th id, among all others."""
     vectors = read_embeddings(spark, folder).select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("numbers"))
     return vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, RunTables(spark, "nearest-vectors"))
+
+
+def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of every document, learned from six of seven folds of ids."""
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    in_training = id_bucket(F.col("doc_id"), 7) != 2
+    scores = lattice_lm.score_documents(
+        documents, in_training, tokenizer_file("piece_bpe_32k.model"), RunTables(spark, "lattice-scores")
+    )
+    return scores.select("doc_id", (~in_training).alias("held_out"), *scores.columns[1:])
