@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, supervised, token_records, toxicity, vector_search
+from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, suffix_dedup, supervised, token_records, toxicity, vector_search
 from paxflow.llm.tables import RunTables, id_bucket, read_documents, read_embeddings, read_labels
 
 RECORD_END_ID = 2
@@ -107,3 +107,16 @@ def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
         documents, in_training, tokenizer_file("piece_bpe_32k.model"), RunTables(spark, "lattice-scores")
     )
     return scores.select("doc_id", (~in_training).alias("held_out"), *scores.columns[1:])
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every 200-byte string that occurs twice out of all documents."""
+    documents = read_documents(spark, folder).select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    cleaned = suffix_dedup.without_repeats(suffix_dedup.repeated_spans(documents, RunTables(spark, "repeated-text")))
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "cut.n_removed",
+        "cut.n_spans",
+        F.sha2("cut.kept", 256).alias("kept_sha256"),
+    )
