@@ -155,3 +155,11 @@ def judge(documents: DataFrame, rules: QualityRules = QualityRules(), text: str
         (~F.col("base_failed") & (F.col("kept_share") >= rules.min_kept_share)).alias("kept"),
         "cleaned_text",
     )
+
+
+def kept_documents(documents: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
+    """``document`` and ``cleaned_text`` of the documents that pass."""
+    judged = judge(documents, rules, text).select("document", "cleaned_text", "kept", F.monotonically_increasing_id().alias("row"))
+    # The optimizer moves a condition below the columns that it is made of and repeats their
+    # expressions there, each inside the next. It leaves conditions on a row number in place.
+    return judged.where(F.col("kept") & (F.col("row") >= 0)).drop("kept", "row")

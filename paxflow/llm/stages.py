@@ -21,7 +21,7 @@ def _with_text(documents: DataFrame, document: Column, text: Column) -> Column:
 
 def good_lines(documents: DataFrame) -> DataFrame:
     """Documents that pass the quality rules, with the lines that pass."""
-    judged = quality_rules.judge(documents).where("kept")
+    judged = quality_rules.kept_documents(documents)
     return judged.select(_with_text(documents, F.col("document"), F.col("cleaned_text")).alias("document")).select("document.*")
 
 
