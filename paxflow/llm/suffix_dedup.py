@@ -22,6 +22,8 @@ lose nothing; repeated rows are copies of each other; other columns play no part
 
 from __future__ import annotations
 
+import struct
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,9 +36,10 @@ from pyspark.sql import functions as F
 from paxflow.llm.hashing import SpanHashes, runs
 from paxflow.llm.tables import RunTables
 
-GRAM = 64
+GRAM = 32
 COVER = 40
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 2_000_000
+FLUSH_ROWS = 50_000
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -192,7 +195,7 @@ def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             parts, numbers = [], []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
-                hashes, places, *_ = anchors(np.frombuffer(text, np.uint8), length)
+                hashes, places, *_ = anchors(np.frombuffer(text or b"", np.uint8), length)
                 parts.append((hashes, places))
                 numbers.append(len(hashes))
             rows = np.repeat(batch.column("row").to_numpy(), numbers)
@@ -204,40 +207,63 @@ def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
     return texts.select("row", "text").mapInArrow(find, "anchor long, row long, place int")
 
 
-def _stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The bytes around each repeated anchor: (anchor, row, start, key, key2, bytes)."""
+def _stretches(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
+    """The stretch of text around each repeated anchor, named by a 128-bit digest.
+
+    Without bytes: (row, start, key, key2) of every stretch. With bytes: (anchor, key,
+    key2, copies, bytes), equal stretches of a task merged, so that a text with a million
+    copies is sent once by each task.
+    """
+    schema = "anchor long, key long, key2 long, copies long, bytes binary" if with_bytes else "row long, start int, key long, key2 long"
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [(name, types[kind]) for name, kind in (field.split() for field in schema.split(", "))]
+
+    def filled(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(column, kind) for column, (_, kind) in zip(zip(*rows), fields)], [name for name, _ in fields]
+        )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "row", "start", "key", "key2", "bytes"]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+        parts, copies, rows = {}, Counter(), []
         for batch in batches:
-            found = []
-            texts_ = batch.column("text").cast(pa.binary()).to_pylist()
-            for row, text, wanted in zip(batch.column("row").to_pylist(), texts_, batch.column("places").to_pylist()):
+            columns = (batch.column("row"), batch.column("text").cast(pa.binary()), batch.column("places"))
+            for row, text, wanted in zip(*(column.to_pylist() for column in columns)):
+                text = text or b""
                 hashes, places, first, last = anchors(np.frombuffer(text, np.uint8), length)
                 chosen = np.isin(places, wanted)
                 for anchor, place, start, stop in zip(*(x[chosen].tolist() for x in (hashes, places, first, last))):
                     part = text[start : stop + length]
-                    digest = xxhash.xxh3_128_digest(part, seed=(place - start) & 0xFFFF)
-                    keys = int.from_bytes(digest[:8], "little", signed=True), int.from_bytes(digest[8:], "little", signed=True)
-                    found.append((anchor, row, start, *keys, part))
-                if len(found) > 50_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
-                    found = []
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
-
-    return texts.mapInArrow(cut, "anchor long, row long, start int, key long, key2 long, bytes binary")
+                    key = struct.unpack("<qq", xxhash.xxh3_128_digest(part, seed=place - start))
+                    if with_bytes:
+                        parts[key] = (anchor, part)
+                        copies[key] += 1
+                    else:
+                        rows.append((row, start, *key))
+                if len(rows) > FLUSH_ROWS:
+                    yield filled(rows)
+                    rows = []
+                if len(copies) > FLUSH_ROWS:
+                    yield filled([(anchor, *key, copies[key], part) for key, (anchor, part) in parts.items()])
+                    parts, copies = {}, Counter()
+        if copies:
+            rows = [(anchor, *key, copies[key], part) for key, (anchor, part) in parts.items()]
+        if rows:
+            yield filled(rows)
+
+    return texts.mapInArrow(cut, schema)
 
 
 def _repeated_starts(stretches: DataFrame, length: int) -> DataFrame:
     """(key, key2, runs): the repeated starts in each distinct stretch, bucket by bucket."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def blocks() -> Iterator[list]:
+        def blocks() -> Iterator[list[list]]:
             rows, size, anchor = [], 0, None
             for batch in batches:
                 for bucket, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                    if bucket == anchor and rows[-1][:2] == row[:2]:  # the same stretch from another task
+                        rows[-1][2] += row[2]
+                        continue
                     if size > BLOCK_BYTES and bucket != anchor:  # a bucket is never split
                         yield rows
                         rows, size = [], 0
@@ -253,24 +279,23 @@ def _repeated_starts(stretches: DataFrame, length: int) -> DataFrame:
                 kinds = (pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], ["key", "key2", "runs"])
 
-    distinct = stretches.groupBy("anchor", "key", "key2", "bytes").agg(F.count("*").alias("copies"))
-    dealt = distinct.select("anchor", "key", "key2", "copies", "bytes").repartition("anchor").sortWithinPartitions("anchor")
+    dealt = stretches.repartition("anchor").sortWithinPartitions("anchor", "key", "key2")
     return dealt.mapInArrow(sort, "key long, key2 long, runs binary")
 
 
 def repeated_spans(documents: DataFrame, run: RunTables, length: int = 200) -> DataFrame:
     """``documents`` (row, text) with ``repeats``: starts and runs of repeated strings, or null.
 
-    ``row`` must identify the rows and stay the same when the table is read again.
+    ``row`` must identify the rows and stay the same when the table is read again. The
+    texts are dealt out by row once; all joins below share that exchange.
     """
-    texts = documents.select("row", F.coalesce("text", F.lit("")).alias("text"))
-    found = run.save("anchors", _anchor_rows(texts, length))
+    found = run.save("anchors", _anchor_rows(documents, length))
     repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = found.join(repeated, "anchor").groupBy("row").agg(F.collect_list("place").alias("places"))
-    stretches = run.save("stretches", _stretches(texts.join(places, "row"), length))
-    starts = _repeated_starts(stretches, length)
+    places = run.save("places", found.join(repeated, "anchor").groupBy("row").agg(F.collect_list("place").alias("places")))
+    suspects = documents.join(places, "row")
+    starts = _repeated_starts(_stretches(suspects, length, with_bytes=True), length)
     spans = (
-        stretches.select("row", "start", "key", "key2")
+        _stretches(suspects, length, with_bytes=False)
         .join(starts, ["key", "key2"])
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "runs")).alias("repeats"))
