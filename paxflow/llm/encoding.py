@@ -17,10 +17,21 @@ from tokenizers import Tokenizer
 #: Unicode white space, as the tokenizers' split patterns mean it.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECE = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 GROUP_CHARS = 4_000_000
 
 
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write each byte as a visible character: printable ones as
+    themselves, all others in order from U+0100."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = (byte for byte in range(256) if byte not in visible)
+    return {byte: chr(256 + k) for k, byte in enumerate(hidden)}
+
+
+_LETTERS = _byte_letters()
+
+
 def groups_of(texts: list[str | None]) -> Iterator[list[str]]:
     """``texts`` (null as empty) in runs of a few million characters."""
     group, size = [], 0
@@ -40,6 +51,7 @@ class PieceEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._merges = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -48,7 +60,14 @@ class PieceEncoder:
             if len(self._known) > CACHED_PIECES:
                 self._known = {}
             known = self._known
-            new = list({piece for text in pieces for piece in text if piece not in known})
+            new = []
+            for piece in {piece for text in pieces for piece in text if piece not in known}:
+                # A word of Latin letters is never split, so it can go to the merges directly.
+                if piece.removeprefix(" ").isalpha() and max(piece) < "\u0250":
+                    tokens = self._merges.tokenize(piece.encode().decode("latin-1").translate(_LETTERS))
+                    known[piece] = array("I", [token.id for token in tokens]).tobytes()
+                else:
+                    new.append(piece)
             for start in range(0, len(new), 20_000):
                 part = new[start : start + 20_000]
                 for piece, encoded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
