@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 from tokenizers import Tokenizer
@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 #: Unicode white space, as the tokenizers' split patterns mean it.
 _WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECE = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_CLOSING = ".,;:!?#$%&*|"
 CACHED_PIECES = 1_000_000
 GROUP_CHARS = 4_000_000
 
@@ -45,35 +46,45 @@ def groups_of(texts: list[str | None]) -> Iterator[list[str]]:
         yield group
 
 
+class _Pieces(dict):
+    """Ids of pieces, as little-endian 32-bit integers, encoded when first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._merges = tokenizer, tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(_CLOSING)
+        latin = word.removeprefix(" ").isalpha() and max(word) < "\u0250"
+        if latin and word != piece:  # letters and the marks after them are split from each other
+            self[piece] = encoded = self[word] + self[piece[len(word) :]]
+            return encoded
+        if latin:  # a word of Latin letters is never split, so it can go to the merges directly
+            if piece.isascii():
+                spelled = piece.replace(" ", _LETTERS[32])
+            else:
+                spelled = piece.encode().decode("latin-1").translate(_LETTERS)
+            ids = [token.id for token in self._merges.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        self[piece] = encoded = array("I", ids).tobytes()
+        return encoded
+
+
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._merges = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        for group in groups_of(texts):
-            pieces = [_PIECE.findall(text) for text in group]
-            if len(self._known) > CACHED_PIECES:
-                self._known = {}
-            known = self._known
-            new = []
-            for piece in {piece for text in pieces for piece in text if piece not in known}:
-                # A word of Latin letters is never split, so it can go to the merges directly.
-                if piece.removeprefix(" ").isalpha() and max(piece) < "\u0250":
-                    tokens = self._merges.tokenize(piece.encode().decode("latin-1").translate(_LETTERS))
-                    known[piece] = array("I", [token.id for token in tokens]).tobytes()
-                else:
-                    new.append(piece)
-            for start in range(0, len(new), 20_000):
-                part = new[start : start + 20_000]
-                for piece, encoded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    known[piece] = array("I", encoded.ids).tobytes()
-            for text in pieces:
-                yield b"".join(map(known.__getitem__, text))
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._known = _Pieces(tokenizer)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        known = self._known
+        for text in texts:
+            if len(known) > CACHED_PIECES:
+                known.clear()
+            yield b"".join(map(known.__getitem__, _PIECE.findall(text or "")))
 
 
 @lru_cache(maxsize=2)
