@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 # second, optional offset ('Z' or +HH:MM / -HH:MM). Anything else is unreadable.
 BOARD_TIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(?:\.\d+)?"
-    r"(Z|([+-])(\d{2}):(\d{2}))?$"
+    r"(Z|([+-])(\d{2}):(\d{2}))?\z"
 )
-OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _int(text: Column, start: int, length: int) -> Column:

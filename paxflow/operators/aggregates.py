@@ -110,8 +110,8 @@ def keyed_results(summary: DataFrame, settings: FlowSettings) -> DataFrame:
 
     One GROUPING SETS aggregate over the summary yields direction totals, passengers
     per direction and country, and per aircraft type its known and uncounted flights;
-    each grouping row maps to at most one result row. Capacity depends on the type
-    alone, so a type has either known or uncounted flights, never both. Missing
+    each grouping row maps to one result row, but for aircraft types: in running results a
+    type can lose its capacity, and then has a count and is missing as well. Missing
     aircraft types carry a null value: the key is the record.
     """
     grouped = summary.groupingSets(
@@ -131,18 +131,14 @@ def keyed_results(summary: DataFrame, settings: FlowSettings) -> DataFrame:
         .when(per_country & known & (F.col("direction") == ARRIVAL), F.lit(config.ARRIVALS_BY_COUNTRY))
         .when(per_country & known & (F.col("direction") == DEPARTURE), F.lit(config.DEPARTURES_BY_COUNTRY))
         .when(per_type & known, F.lit(config.AIRCRAFT_TYPE_COUNTS))
-        .when(per_type & (F.col("missing_flights") > 0), F.lit(config.MISSING_AIRCRAFT_TYPES))
     )
+    missing = F.when(per_type & (F.col("missing_flights") > 0), F.lit(config.MISSING_AIRCRAFT_TYPES))
     key = (
         F.when(per_direction, direction_label(settings))
         .when(per_country, F.col("country"))
         .otherwise(F.col("aircraft_type"))
     )
-    value = (
-        F.when(per_type & known, F.col("known_flights"))
-        .when(per_type, F.lit(None))
-        .otherwise(F.col("passengers"))
-    )
-    return grouped.select(output.alias("output"), key.alias("key"), value.cast("long").alias("value")).filter(
-        F.col("output").isNotNull()
-    )
+    value = F.when(per_type, F.col("known_flights")).otherwise(F.col("passengers")).cast("long")
+    counted = F.struct(output.alias("output"), key.alias("key"), value.alias("value"))
+    uncounted = F.struct(missing.alias("output"), key.alias("key"), F.lit(None).cast("long").alias("value"))
+    return grouped.select(F.inline(F.array(counted, uncounted))).filter(F.col("output").isNotNull())

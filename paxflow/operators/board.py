@@ -70,12 +70,15 @@ def international_flights(completed: DataFrame, airports: DataFrame, settings: F
 
 def candidate_records(entries: DataFrame, airports: DataFrame, settings: FlowSettings) -> DataFrame:
     """Completed international entries with their parsed time and a reject reason
-    (null for entries that become records)."""
+    (null for entries that become records). Log records hold times as 32-bit seconds, so a
+    time outside that range counts as a bad time."""
     flights = international_flights(completed_flights(entries, settings), airports, settings)
     seconds = board_time_seconds(F.col("time_text"), settings.board_tz)
     reason = F.when(
         F.col("number").isNull() | F.col("aircraft_type").isNull(), F.lit("missing_field")
-    ).when(F.col("epoch_seconds").isNull(), F.lit("bad_time"))
+    ).when(
+        F.col("epoch_seconds").isNull() | ~F.col("epoch_seconds").between(-(2**31), 2**31 - 1), F.lit("bad_time")
+    )
     return flights.withColumn("epoch_seconds", seconds).withColumn("reason", reason)
 
 

@@ -2,29 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_materialised: list[DataFrame] = []
+from paxflow.session import new_run_dir
 
 
 def bounded_broadcast(lookup: DataFrame, max_rows: int) -> DataFrame:
     """``lookup`` marked for broadcast when it holds at most ``max_rows`` rows.
 
-    The table is materialised once (memory, spilling to disk) and counted; a table
-    over the bound is returned unmarked, so the join falls back to a shuffle join and
-    AQE can still split skewed partitions. Lookup tables here are aggregates (one row
-    per aircraft type, airport, log partition or day), so the count is cheap, and the
-    materialised copy spares the join a second pass over the aggregate's input.
+    The table is written to a fresh folder below ``spark.checkpoint.dir`` and counted; a
+    table over the bound is returned unmarked, so the join falls back to a shuffle join
+    and AQE can still split skewed partitions. Lookup tables here are aggregates (one row
+    per aircraft type, airport, log partition or day), so they are small to store, and the
+    stored copy spares the join a second pass over the aggregate's input. Nothing is kept
+    between calls: each reads the input as it is now.
     """
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    _materialised.append(lookup)
-    rows = lookup.count()
-    return F.broadcast(lookup) if rows <= max_rows else lookup
-
-
-def release_lookups() -> None:
-    """Drop the materialised lookup tables, e.g. at the end of a micro-batch."""
-    while _materialised:
-        _materialised.pop().unpersist()
+    spark = lookup.sparkSession
+    folder = new_run_dir(spark, "lookups")
+    lookup.write.parquet(folder)
+    stored = spark.read.schema(lookup.schema).parquet(folder)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

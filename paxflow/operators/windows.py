@@ -157,7 +157,8 @@ def seq_blocks(records_w: DataFrame, max_rows: int, rows_per_block: int) -> tupl
 
     The cuts are quantiles of a sample of each partition's seq values (about
     ``SAMPLES_PER_BLOCK`` per block), so blocks hold similar numbers of records however
-    the seq values are spread, as Spark's range partitioner does. Returns (None, 1)
+    the seq values are spread, as Spark's range partitioner does. A partition of one block
+    has no cuts. Returns (None, 1)
     when every partition fits in one block.
     """
     counts = bounded_broadcast(records_w.groupBy(*CLOCK_KEYS).agg(F.count(F.lit(1)).alias("_n")), max_rows)
@@ -165,7 +166,7 @@ def seq_blocks(records_w: DataFrame, max_rows: int, rows_per_block: int) -> tupl
     most_blocks = max(1, -(-largest // rows_per_block))
     if most_blocks == 1:
         return None, 1
-    fraction = min(1.0, SAMPLES_PER_BLOCK * rows_per_block / largest)
+    fraction = min(1.0, SAMPLES_PER_BLOCK / rows_per_block)
     sample = records_w.select(*CLOCK_KEYS, "seq").sample(fraction=fraction, seed=17)
     blocks = F.expr(f"greatest(1, CAST(ceil(_n / {rows_per_block}) AS INT))")
     cuts = (
@@ -176,8 +177,8 @@ def seq_blocks(records_w: DataFrame, max_rows: int, rows_per_block: int) -> tupl
         .select(
             *CLOCK_KEYS,
             F.expr(
-                "transform(sequence(1, _blocks - 1), k -> element_at(_sorted, "
-                "CAST(k * size(_sorted) div _blocks AS INT) + 1))"
+                "IF(_blocks = 1, slice(_sorted, 1, 0), transform(sequence(1, greatest(_blocks - 1, 1)), "
+                "k -> element_at(_sorted, CAST(k * size(_sorted) div greatest(_blocks, 2) AS INT) + 1)))"
             ).alias("_cuts"),
         )
     )

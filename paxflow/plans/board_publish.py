@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.operators import board as ops
-from paxflow.operators.joins import release_lookups
 from paxflow.session import new_run_dir
 from paxflow.sources.board import board_scan
 from paxflow.sources.tables import read_table
@@ -31,7 +30,7 @@ COVERED = "poll_id bigint"
 
 
 def write_board_batch(
-    polls: DataFrame, batch_id: int, root: str, airports: DataFrame, settings: FlowSettings, release: bool = True
+    polls: DataFrame, batch_id: int, root: str, airports: DataFrame, settings: FlowSettings
 ) -> None:
     """Publish one batch of fetches: log records, quarantine rows, covered fetch ids."""
     spark = polls.sparkSession
@@ -48,8 +47,6 @@ def write_board_batch(
     versioned.mark_done(spark, root, batch_id, target)
     candidates.unpersist()
     polls.unpersist()
-    if release:
-        release_lookups()
 
 
 def publish_board_fetches(

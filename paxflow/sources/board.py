@@ -28,8 +28,13 @@ BOARD_ROW_COLUMNS = [
 
 
 def array_length(body: Column) -> Column:
-    """Element count of a body that is one valid JSON array, else null."""
-    return F.json_array_length(body)
+    """Element count of a body that is one valid JSON array, else null.
+
+    ``json_array_length`` stops at the end of the array; as a field of an object, an array
+    with other text after it no longer parses.
+    """
+    alone = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))) == F.array(F.lit("body"))
+    return F.when(alone, F.json_array_length(body))
 
 
 def readable_condition() -> Column:

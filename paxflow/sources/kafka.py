@@ -2,8 +2,8 @@
 
 Each result goes to the topic named after it; keys are UTF-8, passenger values 4-byte
 and flight counts 8-byte big-endian integers, and a missing aircraft type is its own
-value. Values that do not fit in 4 bytes are not written (they are flagged by
-``results_wire_encode``). Writing needs Spark's Kafka connector on the classpath.
+value. A value that does not fit in 4 bytes fails the write, so that no result is left out
+unnoticed. Writing needs Spark's Kafka connector on the classpath.
 """
 
 from __future__ import annotations
@@ -16,11 +16,11 @@ from paxflow.functions.wire import wire_encode
 
 def kafka_records(results: DataFrame) -> DataFrame:
     """(output, key, value) rows as (topic, key, value) binary Kafka records."""
-    encoded = wire_encode(results).filter(F.col("in_range"))
-    return encoded.select(
+    too_large = F.concat(F.lit("passenger value over 4 bytes: "), F.col("output"), F.lit(" "), F.col("key"))
+    return wire_encode(results).select(
         F.col("output").alias("topic"),
         F.unhex("key_hex").alias("key"),
-        F.unhex("value_hex").alias("value"),
+        F.when(F.col("in_range"), F.unhex("value_hex")).otherwise(F.raise_error(too_large)).alias("value"),
     )
 
 

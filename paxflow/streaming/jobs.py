@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from paxflow import schemas
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.operators.capacity import capacity_latest
-from paxflow.operators.joins import release_lookups
 from paxflow.plans.board_publish import published_records, write_board_batch
 from paxflow.plans.results import read_results
 from paxflow.session import new_run_dir
@@ -103,7 +102,6 @@ def run_results(
         )
     for query in queries:
         _await(query)
-    release_lookups()
 
 
 def published_results(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -117,7 +115,6 @@ def run_missing_types(spark: SparkSession, job_dir: str, capacities: DataFrame,
     _await(
         running.start_missing_types(enriched, f"{job_dir}/missing_types", f"{job_dir}/checkpoints/missing_types")
     )
-    release_lookups()
 
 
 # ---------------------------------------------------------------- board ingestion

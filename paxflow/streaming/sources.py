@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from paxflow import schemas
 from paxflow.sources.logs import arrivals_as_records, departures_as_records
+from paxflow.sources.versioned import is_folder
 
 
 @dataclass(frozen=True)
@@ -33,8 +34,16 @@ class LandedTable:
 def read_stream(
     spark: SparkSession, table: LandedTable, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the files of ``table`` with an explicit schema, oldest files first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table.glob)
+    """Stream the files of ``table`` with an explicit schema, oldest files first.
+
+    A stored table may be one file or a folder of files. Files are taken whatever their
+    age: by default Spark would skip those a week older than the newest.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    stored = f"{table.folder}/{table.glob}"
+    if "*" not in table.glob and is_folder(spark, stored):
+        table = LandedTable(stored)
+    reader = reader.option("pathGlobFilter", table.glob)
     if table.recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
