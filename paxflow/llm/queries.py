@@ -6,7 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, suffix_dedup, supervised, token_records, toxicity, vector_search
@@ -74,10 +74,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
 
 
-@F.arrow_udf("string")
-def _comma_joined(ids: pa.Array) -> pa.Array:
+def _comma_joined(ids: Column) -> Column:
     """Decimal ids, joined by commas."""
-    return pa.array([",".join(map(str, np.frombuffer(i, "<u4").tolist())) for i in ids.to_pylist()], pa.string())
+
+    @F.arrow_udf("string")
+    def join(column: pa.Array) -> pa.Array:
+        return pa.array([",".join(map(str, np.frombuffer(i, "<u4").tolist())) for i in column.to_pylist()], pa.string())
+
+    return join(ids)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +92,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return converted.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(_comma_joined("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(_comma_joined(F.col("ids")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -45,10 +45,14 @@ def one_of_each_group(documents: DataFrame, run: RunTables) -> DataFrame:
     return rows.join(first, "row", "left_semi").select("document.*")
 
 
-@F.arrow_udf("string")
-def _whole_characters(data: pa.Array) -> pa.Array:
+def _whole_characters(data: Column) -> Column:
     """UTF-8 text without the characters that a cut left incomplete."""
-    return pa.array([value.decode("utf-8", "ignore") for value in data.to_pylist()], pa.string())
+
+    @F.arrow_udf("string")
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([value.decode("utf-8", "ignore") for value in column.to_pylist()], pa.string())
+
+    return decode(data)
 
 
 def without_repeated_text(documents: DataFrame, run: RunTables) -> DataFrame:
@@ -58,5 +62,5 @@ def without_repeated_text(documents: DataFrame, run: RunTables) -> DataFrame:
     """
     rows = documents.select(F.struct("*").alias("document"), "text", F.monotonically_increasing_id().alias("row"))
     cleaned = suffix_dedup.without_repeats(suffix_dedup.repeated_spans(rows, run))
-    cleaned = cleaned.select("document", _whole_characters("cut.kept").alias("left"))
+    cleaned = cleaned.select("document", _whole_characters(F.col("cut.kept")).alias("left"))
     return cleaned.select(_with_text(documents, F.col("document"), F.col("left")).alias("document")).select("document.*")
