@@ -68,6 +68,31 @@ def international_flights(completed: DataFrame, airports: DataFrame, settings: F
     return country_lookup(completed, airports, settings).filter(international_condition(settings))
 
 
+def flight_outcomes(international: DataFrame, settings: FlowSettings) -> DataFrame:
+    """One row per flight on the board: when it was seen, when it was done, how it was last shown.
+
+    A flight is a direction, number, far airport and scheduled time. Entries without a
+    number or a readable schedule belong to none. ``completed_at`` stays null for a flight
+    that left the board before any fetch saw it completed.
+    """
+    scheduled = F.timestamp_seconds(board_time_seconds(F.col("schedule_text"), settings.board_tz))
+    done = F.when(completed_condition(settings), F.col("polled_at"))
+    newest = F.max_by(F.struct("status"), F.struct("polled_at", "poll_id", "position"))
+    return (
+        international.withColumn("scheduled_at", scheduled)
+        .filter(F.col("number").isNotNull() & F.col("scheduled_at").isNotNull())
+        .groupBy("direction", "number", "remote_iata", "scheduled_at")
+        .agg(
+            F.min("polled_at").alias("first_seen"),
+            F.max("polled_at").alias("last_seen"),
+            F.min(done).alias("completed_at"),
+            newest.alias("_last"),
+        )
+        .withColumn("last_status", F.col("_last.status"))
+        .drop("_last")
+    )
+
+
 def candidate_records(entries: DataFrame, airports: DataFrame, settings: FlowSettings) -> DataFrame:
     """Completed international entries with their parsed time and a reject reason
     (null for entries that become records). Log records hold times as 32-bit seconds, so a

@@ -28,36 +28,35 @@ def capacity_latest(capacity_log: DataFrame) -> DataFrame:
 
 
 def capacity_as_of(capacity_log: DataFrame, probes: DataFrame) -> DataFrame:
-    """Capacity of each (aircraft_type, as_of) probe from records published before it.
+    """``probes`` with the capacity that their aircraft type had at ``as_of``.
 
     The capacity at T is that of the record with the greatest seq among those with
     record_ts before T, or null when there is none or its capacity is null. Probes and
     records of a type form one timeline ordered by time (a probe before a record of the
     same time, as only earlier records count); a running maximum of (seq, capacity)
-    over it gives each probe its answer without pairing probes with records.
+    over it gives each probe its answer without pairing probes with records. All columns of
+    the probes stay, so no join back to them is needed; a null type has no capacity.
     """
-    records = capacity_log.select(
+    records = capacity_log.filter(F.col("aircraft_type").isNotNull()).select(
         "aircraft_type",
         F.col("record_ts").alias("_time"),
         F.lit(1).alias("_kind"),
         F.struct(F.col("seq"), F.col("capacity")).alias("_record"),
-        F.lit(None).cast("timestamp").alias("as_of"),
     )
     asks = probes.select(
         "aircraft_type",
         F.col("as_of").alias("_time"),
         F.lit(0).alias("_kind"),
-        F.lit(None).cast("struct<seq:bigint,capacity:int>").alias("_record"),
-        "as_of",
+        F.struct(*probes.columns).alias("_probe"),
     )
     timeline = Window.partitionBy("aircraft_type").orderBy("_time", "_kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     return (
-        records.unionByName(asks)
+        records.unionByName(asks, allowMissingColumns=True)
         .withColumn("_latest", F.max("_record").over(timeline))
         .filter(F.col("_kind") == 0)
-        .select("aircraft_type", "as_of", F.col("_latest.capacity").alias("capacity"))
+        .select("_probe.*", F.col("_latest.capacity").alias("capacity"))
     )
 
 

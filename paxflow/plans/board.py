@@ -42,6 +42,13 @@ def international_flights(spark: SparkSession, root: str, settings: FlowSettings
     )
 
 
+def board_flight_outcomes(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every international flight over the fetches that show it, to find those that left
+    the board before any fetch saw them completed and so are missing from the estimate."""
+    entries = board_scan(read_table(spark, root, "board_polls"))
+    return ops.flight_outcomes(ops.international_flights(entries, read_table(spark, root, "airports"), settings), settings)
+
+
 def flight_time_parse(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Board time text of every entry that has one, as whole epoch seconds or null."""
     return (

@@ -91,6 +91,26 @@ WITH {ENTRIES_CTE}
 SELECT poll_id, position, direction, number, remote_iata, country FROM international
 """
 
+# The same entries with the scheduled time in place of the actual one.
+SCHEDULED_ENTRIES_CTE = ENTRIES_CTE.replace("$.OA_ATA", "$.OA_STA").replace("$.OD_BOARDING_END_ACTUAL", "$.OD_STD")
+
+FLIGHT_OUTCOMES_SQL = f"""
+WITH {SCHEDULED_ENTRIES_CTE},
+seen AS (
+  SELECT direction, number, remote_iata, to_timestamp(epoch_seconds) AS scheduled_at, polled_at, status,
+         row_number() OVER (PARTITION BY direction, number, remote_iata, epoch_seconds
+                            ORDER BY polled_at DESC, poll_id DESC, position DESC) AS newest
+  FROM looked_up
+  WHERE country IS NOT NULL AND country <> '' AND country <> 'RU'
+    AND number IS NOT NULL AND epoch_seconds IS NOT NULL
+)
+SELECT direction, number, remote_iata, scheduled_at,
+       min(polled_at) AS first_seen, max(polled_at) AS last_seen,
+       min(polled_at) FILTER (WHERE status = CASE direction WHEN 'arrival' THEN 'Arrived' ELSE 'Departed' END) AS completed_at,
+       max(status) FILTER (WHERE newest = 1) AS last_status
+FROM seen GROUP BY direction, number, remote_iata, scheduled_at
+"""
+
 ARRIVAL_RECORDS_SQL = f"""
 WITH {ENTRIES_CTE}
 SELECT poll_id, position,

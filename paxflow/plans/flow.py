@@ -9,7 +9,7 @@ DataFrame; nothing is collected. The shared plan is:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.config import ARRIVAL, DEFAULT_SETTINGS, DEPARTURE, FlowSettings
@@ -71,10 +71,17 @@ def drop_late_records(spark: SparkSession, root: str, settings: FlowSettings = D
 
 
 def closed_flights(
-    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, payload=PAYLOAD
+    spark: SparkSession,
+    root: str,
+    settings: FlowSettings = DEFAULT_SETTINGS,
+    payload=PAYLOAD,
+    direction: str | None = None,
 ) -> DataFrame:
-    """The finished flights: last accepted record per key and closed day window."""
-    records = read_flight_records(spark, root)
+    """The finished flights: last accepted record per key and closed day window.
+
+    With a ``direction``, only that direction's log is read.
+    """
+    records = read_flight_records(spark, root, direction)
     return finished_flights(records, settings.broadcast_max_rows, settings.window, payload=payload)
 
 
@@ -113,7 +120,11 @@ def current_capacities(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_flights(
-    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, payload=ESTIMATE_PAYLOAD
+    spark: SparkSession,
+    root: str,
+    settings: FlowSettings = DEFAULT_SETTINGS,
+    payload=ESTIMATE_PAYLOAD,
+    direction: str | None = None,
 ) -> DataFrame:
     """Finished flights with the current capacity of their aircraft type (or null).
 
@@ -121,7 +132,9 @@ def enriched_flights(
     country); pass ``payload=PAYLOAD`` for whole flight rows.
     """
     return capacity_join(
-        closed_flights(spark, root, settings, payload), current_capacities(spark, root), settings.broadcast_max_rows
+        closed_flights(spark, root, settings, payload, direction),
+        current_capacities(spark, root),
+        settings.broadcast_max_rows,
     )
 
 
@@ -164,47 +177,82 @@ def backfill_gain(spark: SparkSession, root: str, settings: FlowSettings = DEFAU
     A stream joins a flight to the capacity table as it stands when the flight's
     window closes; a rerun uses today's table. Flights whose type had no capacity at
     window end but has one now are counted only by the rerun. Flights are first
-    counted per (aircraft type, window end), so every join below is between small
-    aggregates.
+    counted per (aircraft type, window end), in one pass over the logs; everything below
+    works on those small counts.
     """
-    window_end = F.col("window_start") + F.expr(f"INTERVAL {settings.window}")
-    probes = (
-        closed_flights(spark, root, settings, payload=["seq", "aircraft_type"])
-        .groupBy("aircraft_type", window_end.alias("as_of"))
-        .agg(F.count(F.lit(1)).alias("flights"))
-    )
     capacity_log = read_table(spark, root, "capacity_log")
-    then = capacity_as_of(capacity_log, probes.select("aircraft_type", "as_of")).withColumnRenamed(
-        "capacity", "capacity_then"
+    counted = flights_by_close(spark, root, ["aircraft_type"], settings)
+    missed = capacity_as_of(capacity_log, counted).filter(F.col("capacity").isNull()).drop("capacity")
+    return (
+        missed.join(capacity_latest(capacity_log), "aircraft_type")
+        .groupBy("aircraft_type")
+        .agg(
+            F.sum("flights").alias("flights"),
+            F.sum(F.col("flights") * F.col("capacity").cast("long")).alias("passengers"),
+        )
     )
+
+
+def flights_by_close(
+    spark: SparkSession, root: str, keys: list[str], settings: FlowSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Finished flights counted per ``keys`` and ``as_of``, the end of their day window."""
+    as_of = (F.col("window_start") + F.expr(f"INTERVAL {settings.window}")).alias("as_of")
+    flights = closed_flights(spark, root, settings, ESTIMATE_PAYLOAD)
+    return flights.groupBy(*keys, as_of).agg(F.count(F.lit(1)).alias("flights"))
+
+
+def passenger_restatement(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Passengers per direction and country as a live service published them, and as a rerun gives them.
+
+    The live service counts a flight at the capacity in force when its window closes; a
+    rerun counts it at today's. Rows without either capacity are left out.
+    """
+    capacity_log = read_table(spark, root, "capacity_log")
+    counted = flights_by_close(spark, root, ["direction", "country", "aircraft_type"], settings)
+    then = capacity_as_of(capacity_log, counted).withColumnRenamed("capacity", "capacity_then")
     now = capacity_latest(capacity_log).withColumnRenamed("capacity", "capacity_now")
-    gained = (
-        probes.join(then, ["aircraft_type", "as_of"], "left")
-        .filter(F.col("capacity_then").isNull())
-        .join(now, "aircraft_type", "inner")
+
+    def passengers(capacity: str) -> Column:
+        return F.coalesce(F.sum(F.col("flights") * F.col(capacity).cast("long")), F.lit(0)).cast("long")
+
+    return (
+        then.join(now, "aircraft_type", "left")
+        .filter(F.coalesce("capacity_then", "capacity_now").isNotNull())
+        .groupBy("direction", "country")
+        .agg(passengers("capacity_then").alias("published"), passengers("capacity_now").alias("rerun"))
+        .withColumn("difference", F.col("rerun") - F.col("published"))
     )
-    return gained.groupBy("aircraft_type").agg(
-        F.sum("flights").alias("flights"),
-        F.sum(F.col("flights") * F.col("capacity_now").cast("long")).alias("passengers"),
+
+
+def passengers_by_far_airport(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Estimated passengers per direction and far-end airport code, as published in the logs."""
+    flights = enriched_flights(spark, root, settings, payload=["seq", "aircraft_type", "remote_iata"])
+    return (
+        flights.filter(F.col("capacity").isNotNull())
+        .groupBy("direction", "remote_iata")
+        .agg(F.sum(F.col("capacity").cast("long")).alias("passengers"))
     )
 
 
 # ---------------------------------------------------------------- results
 
 
-def flow_summary(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+def flow_summary(
+    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, direction: str | None = None
+) -> DataFrame:
     """Passengers, known and all flights per direction, country and aircraft type."""
-    return agg.flow_summary(enriched_flights(spark, root, settings))
+    return agg.flow_summary(enriched_flights(spark, root, settings, direction=direction))
 
 
 def arrivals_by_country(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Estimated arriving passengers per origin country."""
-    return agg.passengers_by_country(flow_summary(spark, root, settings), ARRIVAL)
+    return agg.passengers_by_country(flow_summary(spark, root, settings, ARRIVAL), ARRIVAL)
 
 
 def departures_by_country(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Estimated departing passengers per destination country."""
-    return agg.passengers_by_country(flow_summary(spark, root, settings), DEPARTURE)
+    return agg.passengers_by_country(flow_summary(spark, root, settings, DEPARTURE), DEPARTURE)
 
 
 def total_passengers(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:

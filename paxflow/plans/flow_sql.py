@@ -166,6 +166,36 @@ WHERE t.capacity_then IS NULL
 GROUP BY t.aircraft_type
 """
 
+PASSENGER_RESTATEMENT_SQL = f"""
+WITH {RECORDS_CTE},
+both_capacities AS (
+  SELECT f.direction, f.country, f.capacity AS capacity_now,
+         (SELECT l.capacity FROM capacity_log l
+          WHERE l.aircraft_type = f.aircraft_type AND l.record_ts < f.window_end
+          ORDER BY l.seq DESC LIMIT 1) AS capacity_then
+  FROM enriched f
+)
+SELECT direction, country, CAST(coalesce(sum(capacity_then), 0) AS BIGINT) AS published,
+       CAST(coalesce(sum(capacity_now), 0) AS BIGINT) AS rerun,
+       CAST(coalesce(sum(capacity_now), 0) - coalesce(sum(capacity_then), 0) AS BIGINT) AS difference
+FROM both_capacities WHERE capacity_then IS NOT NULL OR capacity_now IS NOT NULL
+GROUP BY direction, country
+"""
+
+PASSENGERS_BY_FAR_AIRPORT_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT direction, remote_iata, CAST(sum(capacity) AS BIGINT) AS passengers
+FROM enriched WHERE capacity IS NOT NULL GROUP BY direction, remote_iata
+"""
+
+LATEST_RECORD_PER_KEY_SQL = f"""
+WITH {RECORDS_CTE}
+SELECT direction, flight_key, source_partition, seq, number, aircraft_type, country,
+       remote_iata, home_iata, flight_ts, record_ts
+FROM (SELECT *, row_number() OVER (PARTITION BY direction, flight_key ORDER BY seq DESC) AS rn FROM records)
+WHERE rn = 1
+"""
+
 ARRIVALS_BY_COUNTRY_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT country, CAST(sum(capacity) AS BIGINT) AS passengers

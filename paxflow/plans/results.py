@@ -8,9 +8,10 @@ values instead of adding to them. Every write goes under a folder the caller nam
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
@@ -18,12 +19,12 @@ from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_latest
 from paxflow.operators.windows import PAYLOAD
 from paxflow.plans import flow
-from paxflow.schemas import CAPACITY_LOG
+from paxflow.schemas import CAPACITY_LOG, FLIGHT_RECORD_COLUMNS
 from paxflow.functions.wire import wire_encode
 from paxflow.session import new_run_dir
 from paxflow.sources import versioned
 from paxflow.sources.airports import airport_dimension as validated_airports
-from paxflow.sources.archive import read_archive, write_archive
+from paxflow.sources.archive import compact_archive, read_archive, write_archive
 from paxflow.sources.capacity import capacity_publish_records, capacity_seed_load
 from paxflow.sources.logs import decode_flight_records
 from paxflow.sources.tables import read_table
@@ -102,10 +103,20 @@ def results_wire_encode(spark: SparkSession, root: str, settings: FlowSettings =
 
 
 def append_missing_types(records: DataFrame, path: str) -> None:
-    """Append per-flight missing-type records, keyed by aircraft type, to the log."""
-    records.select(
+    """Append per-flight missing-type records, keyed by aircraft type, to the log.
+
+    Flights that the log already holds are not written again, so a retried or repeated
+    publish leaves one record per flight.
+    """
+    rows = records.select(
         F.col("aircraft_type").alias("key"), "aircraft_type", "direction", "flight_key", "window_start"
-    ).write.mode("append").parquet(path)
+    )
+    if versioned.exists(records.sparkSession, path):
+        flight = ["direction", "flight_key", "window_start"]
+        logged = read_missing_type_log(records.sparkSession, path).select(*flight)
+        same = reduce(Column.__and__, [rows[c].eqNullSafe(logged[c]) for c in flight])
+        rows = rows.join(logged, same, "left_anti")
+    rows.write.mode("append").parquet(path)
 
 
 def read_missing_type_log(spark: SparkSession, path: str) -> DataFrame:
@@ -202,3 +213,22 @@ def flight_records_archive(spark: SparkSession, root: str) -> DataFrame:
     records = decode_flight_records(spark, root)
     write_archive(spark, records, path)
     return read_archive(spark, path)
+
+
+def flight_archive_append(spark: SparkSession, root: str) -> DataFrame:
+    """Build the archive from the logs one direction and UTC day at a time, then compact it.
+
+    The records are laid out by direction and day first, so that each addition reads only
+    its own files. Returns the latest record per direction and flight key.
+    """
+    by_day, path = new_run_dir(spark, "records_by_day"), new_run_dir(spark, "flight_archive")
+    day = F.floor(F.unix_seconds("record_ts") / 86400).cast("int")
+    records = decode_flight_records(spark, root).withColumn("log", F.col("direction")).withColumn("day", day)
+    records.write.partitionBy("log", "day").parquet(by_day)
+    delivered = spark.read.schema(records.schema).parquet(by_day)
+    for log, number in sorted(delivered.select("log", "day").distinct().collect(), key=str):
+        rows = delivered.filter((F.col("log") == log) & F.col("day").eqNullSafe(F.lit(number)))
+        write_archive(spark, rows, path, [log])
+    compact_archive(spark, path)
+    keys = ["direction", "flight_key"]
+    return read_archive(spark, path).select(*keys, *[c for c in FLIGHT_RECORD_COLUMNS if c not in keys])

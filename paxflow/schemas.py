@@ -81,6 +81,7 @@ ARRIVAL_ENTRY_FIELDS = {
     "number": "OA_FLIGHT_NUMBER",
     "aircraft_type": "OA_RACT_ICAO_CODE",
     "time_text": "OA_ATA",
+    "schedule_text": "OA_STA",
     "remote_iata": "OA_RAP_CODE_ORIGIN",
     "status": "OA_STATUS_EN",
 }
@@ -88,6 +89,7 @@ DEPARTURE_ENTRY_FIELDS = {
     "number": "OD_FLIGHT_NUMBER",
     "aircraft_type": "OD_RACT_ICAO_CODE",
     "time_text": "OD_BOARDING_END_ACTUAL",
+    "schedule_text": "OD_STD",
     "remote_iata": "OD_RAP_CODE_DESTINATION",
     "status": "OD_STATUS_EN",
 }

@@ -1,17 +1,21 @@
 """A keyed archive of flight records in the wire field order, per direction.
 
 Records are stored as Avro container files when Spark's Avro format is on the
-classpath (Parquet otherwise), one versioned table per direction. A write publishes a
-new version of each direction it covers and readers see the newest, so writing the
-same input again leaves the archive's content unchanged; nothing is overwritten.
+classpath (Parquet otherwise), per direction. Every write adds a step to what is stored,
+and readers take each record once, so adding the same input again leaves the archive's
+content unchanged. Compaction keeps the latest record of each key; nothing is overwritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.config import ARRIVAL, DEPARTURE
+from paxflow.config import ARRIVAL, DEPARTURE, DIRECTIONS
+from paxflow.operators.windows import last_in_log_order
 from paxflow.schemas import FLIGHT_RECORD_COLUMNS
 from paxflow.sources import versioned
 from paxflow.sources.logs import (
@@ -19,10 +23,10 @@ from paxflow.sources.logs import (
     DEPARTURE_WIRE_FIELDS,
     arrivals_as_records,
     departures_as_records,
+    distinct_records,
 )
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-ENVELOPE = ["flight_key", "record_ts", "source_partition", "seq"]
 
 
 def archive_format(spark: SparkSession) -> str:
@@ -63,38 +67,70 @@ def wire_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return arrivals, departures
 
 
-def write_archive(spark: SparkSession, records: DataFrame, path: str) -> None:
-    """Write canonical records to the archive at ``path`` as a new version per direction.
+def _steps(path: str, direction: str) -> str:
+    return f"{path}/direction={direction}/added"
+
+
+def _compacted(path: str, direction: str) -> str:
+    """Compacted tables; the number of each is that of the last step it covers."""
+    return f"{path}/direction={direction}/compacted"
+
+
+def _write(spark: SparkSession, rows: DataFrame, root: str, step: int) -> None:
+    attempt = versioned.new_attempt(root, step)
+    rows.write.format(archive_format(spark)).save(f"{attempt}/records")
+    versioned.mark_done(spark, root, step, attempt)
 
-    A retried or repeated write of the same input leaves the same archive content.
+
+def write_archive(spark: SparkSession, records: DataFrame, path: str, directions: Iterable[str] = DIRECTIONS) -> None:
+    """Add canonical records to the archive at ``path``.
+
+    Readers see everything added so far. Records that the archive already holds may be
+    added again, by a retry or a repeated delivery: its content stays the same. Name the
+    ``directions`` that the records cover to leave out the other's write.
     """
-    fmt = archive_format(spark)
-    arrivals, departures = wire_records(records)
-    for direction, rows in ((ARRIVAL, arrivals), (DEPARTURE, departures)):
-        root = f"{path}/direction={direction}"
-        version = versioned.next_batch(spark, root)
-        attempt = versioned.new_attempt(root, version)
-        rows.write.format(fmt).save(f"{attempt}/records")
-        versioned.mark_done(spark, root, version, attempt)
+    wire = dict(zip((ARRIVAL, DEPARTURE), wire_records(records)))
+    for direction in directions:
+        root = _steps(path, direction)
+        _write(spark, wire[direction], root, versioned.next_batch(spark, root))
 
 
-def _current(spark: SparkSession, path: str, direction: str) -> str:
-    root = f"{path}/direction={direction}"
-    done = versioned.finished_batches(spark, root)
-    if not done:
-        raise FileNotFoundError(f"no archived {direction} records under {path}")
-    return f"{versioned.published_attempt(spark, root, done[-1])}/records"
+def compact_archive(spark: SparkSession, path: str) -> None:
+    """Reduce the archive to the latest record (greatest ``seq``) of each flight key.
+
+    Readers change over when the compacted table is complete; records added meanwhile or
+    later are read beside it.
+    """
+    for direction in DIRECTIONS:
+        last_step = versioned.latest_batch(spark, _steps(path, direction))
+        if last_step is None or versioned.is_done(spark, _compacted(path, direction), last_step):
+            continue
+        payload = [c for c in FLIGHT_RECORD_COLUMNS if c not in ("direction", "flight_key")]
+        latest = last_in_log_order(_stored(spark, path, direction, last_step), ["direction", "flight_key"], payload)
+        rows = dict(zip((ARRIVAL, DEPARTURE), wire_records(latest)))[direction]
+        _write(spark, rows, _compacted(path, direction), last_step)
+
+
+def _stored(spark: SparkSession, path: str, direction: str, up_to: int | None = None) -> DataFrame | None:
+    """All stored records of a direction, repeated ones included, or None before the first write."""
+    steps, compacted = _steps(path, direction), _compacted(path, direction)
+    base = versioned.latest_batch(spark, compacted)
+    added = versioned.finished_batches(spark, steps, -1 if base is None else base)
+    folders = [] if base is None else [versioned.published_attempt(spark, compacted, base)]
+    folders += [versioned.published_attempt(spark, steps, step) for step in added if up_to is None or step <= up_to]
+    if not folders:
+        return None
+    rows = spark.read.format(archive_format(spark)).load([f"{folder}/records" for folder in folders])
+    fields, as_records = {
+        ARRIVAL: (ARRIVAL_WIRE_FIELDS, arrivals_as_records),
+        DEPARTURE: (DEPARTURE_WIRE_FIELDS, departures_as_records),
+    }[direction]
+    return as_records(rows.select("flight_key", *fields, "record_ts", "source_partition", "seq"))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive back as canonical flight records."""
-    fmt = archive_format(spark)
-    arrival_cols = ["flight_key", *ARRIVAL_WIRE_FIELDS, "record_ts", "source_partition", "seq"]
-    departure_cols = ["flight_key", *DEPARTURE_WIRE_FIELDS, "record_ts", "source_partition", "seq"]
-    arrivals = spark.read.format(fmt).load(_current(spark, path, ARRIVAL)).select(*arrival_cols)
-    departures = spark.read.format(fmt).load(_current(spark, path, DEPARTURE)).select(*departure_cols)
-    return (
-        arrivals_as_records(arrivals)
-        .unionByName(departures_as_records(departures))
-        .select(*FLIGHT_RECORD_COLUMNS)
-    )
+    """Read the archive back as canonical flight records, each once."""
+    stored = [rows for rows in (_stored(spark, path, direction) for direction in DIRECTIONS) if rows is not None]
+    if not stored:
+        raise FileNotFoundError(f"no archived flight records under {path}")
+    return distinct_records(reduce(DataFrame.unionByName, stored)).select(*FLIGHT_RECORD_COLUMNS)

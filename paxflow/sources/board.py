@@ -67,7 +67,7 @@ def board_scan(polls: DataFrame) -> DataFrame:
     """One row per board entry of every readable fetch, with its 0-based position.
 
     Repeated entries and repeated bodies are all kept; each board's own field names
-    map to number, aircraft_type, time_text, remote_iata and status, as stored.
+    map to number, aircraft_type, time_text, schedule_text, remote_iata and status, as stored.
     """
     readable = polls.filter(readable_condition()).select(
         "poll_id", "direction", "polled_at", F.posexplode(parse_entries(F.col("body"))).alias("position", "_entry")
@@ -77,5 +77,5 @@ def board_scan(polls: DataFrame) -> DataFrame:
         "direction",
         "polled_at",
         F.col("position").cast("int").alias("position"),
-        *[_entry_field(name).alias(name) for name in ("number", "aircraft_type", "time_text", "remote_iata", "status")],
+        *[_entry_field(name).alias(name) for name in ARRIVAL_ENTRY_FIELDS],
     )

@@ -94,8 +94,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def read_flight_records(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical records of both logs under ``root``, copies included."""
+def read_flight_records(spark: SparkSession, root: str, direction: str | None = None) -> DataFrame:
+    """Canonical records of both logs under ``root``, or of one direction's log; copies included."""
+    if direction == ARRIVAL:
+        return arrivals_as_records(read_table(spark, root, "arrival_log"))
+    if direction == DEPARTURE:
+        return departures_as_records(read_table(spark, root, "departure_log"))
     return flight_records(read_table(spark, root, "arrival_log"), read_table(spark, root, "departure_log"))
 
 

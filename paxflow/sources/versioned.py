@@ -50,18 +50,23 @@ def new_attempt(root: str, batch_id: int) -> str:
     return f"{batch_dir(root, batch_id)}/attempt={uuid.uuid4().hex}"
 
 
-def finished_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the published steps, ascending."""
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of all steps begun, ascending, from one listing."""
     fs, hadoop_path = _fs(spark, root)
     if not fs.exists(hadoop_path):
         return []
-    jvm = spark._jvm
-    done = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
+
+
+def finished_batches(spark: SparkSession, root: str, after: int = -1) -> list[int]:
+    """Ids of the published steps later than ``after``, ascending."""
+    return [b for b in _batches(spark, root) if b > after and is_done(spark, root, b)]
+
+
+def latest_batch(spark: SparkSession, root: str) -> int | None:
+    """The newest published step, if any; older steps are not looked at."""
+    return next((b for b in reversed(_batches(spark, root)) if is_done(spark, root, b)), None)
 
 
 def is_done(spark: SparkSession, root: str, batch_id: int) -> bool:
@@ -69,14 +74,20 @@ def is_done(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 
 def next_batch(spark: SparkSession, root: str) -> int:
-    done = finished_batches(spark, root)
-    return done[-1] + 1 if done else 0
+    latest = latest_batch(spark, root)
+    return 0 if latest is None else latest + 1
 
 
 def previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The newest published step before ``batch_id``, if any."""
-    earlier = [b for b in finished_batches(spark, root) if b < batch_id]
-    return earlier[-1] if earlier else None
+    """The newest published step before ``batch_id``, if any.
+
+    Steps follow each other, so this is nearly always the step before: one look, however
+    long the job has been running.
+    """
+    if batch_id > 0 and is_done(spark, root, batch_id - 1):
+        return batch_id - 1
+    earlier = (b for b in reversed(_batches(spark, root)) if b < batch_id)
+    return next((b for b in earlier if is_done(spark, root, b)), None)
 
 
 def mark_done(spark: SparkSession, root: str, batch_id: int, attempt: str) -> None:
@@ -110,8 +121,7 @@ def read_part(
 
 def read_latest(spark: SparkSession, root: str, part: str, schema: T.StructType | str) -> DataFrame:
     """Table ``part`` of the newest published step, or an empty table."""
-    done = finished_batches(spark, root)
-    return read_part(spark, root, done[-1] if done else None, part, schema)
+    return read_part(spark, root, latest_batch(spark, root), part, schema)
 
 
 def read_all_parts(spark: SparkSession, root: str, part: str, schema: T.StructType | str) -> DataFrame:

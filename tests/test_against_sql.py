@@ -47,6 +47,10 @@ CASES = {
     "results_upsert": (results.results_upsert, flow_sql.KEYED_RESULTS_SQL),
     "results_wire_encode": (results.results_wire_encode, flow_sql.WIRE_RECORDS_SQL),
     "flight_records_archive": (results.flight_records_archive, flow_sql.FLIGHT_RECORDS_SQL),
+    "flight_archive_append": (results.flight_archive_append, flow_sql.LATEST_RECORD_PER_KEY_SQL),
+    "passenger_restatement": (flow.passenger_restatement, flow_sql.PASSENGER_RESTATEMENT_SQL),
+    "passengers_by_far_airport": (flow.passengers_by_far_airport, flow_sql.PASSENGERS_BY_FAR_AIRPORT_SQL),
+    "board_flight_outcomes": (board.board_flight_outcomes, board_sql.FLIGHT_OUTCOMES_SQL),
     "board_scan": (board.scanned_entries, board_sql.BOARD_ENTRIES_SQL),
     "completed_flights": (board.completed_flights, board_sql.COMPLETED_ENTRIES_SQL),
     "country_lookup": (board.country_lookup, board_sql.COUNTRY_LOOKUP_SQL),

@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import os
 
 from paxflow.plans import flow
+from tests.helpers import as_set
 
 
 def formatted_plan(df):
@@ -29,3 +31,16 @@ def test_last_wins_combines_map_side_before_its_shuffle(spark, data_dir):
     plan = formatted_plan(flow.emit_on_window_close(spark, f"{data_dir}/sf0.001"))
     # Partial aggregation is what keeps a hot flight key from landing whole in one task.
     assert "partial_max_by" in plan
+
+
+def test_backfill_gain_reads_the_flights_once(spark, data_dir):
+    plan = formatted_plan(flow.backfill_gain(spark, f"{data_dir}/sf0.001"))
+    log_scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "aircraftType" in line]
+    assert len(log_scans) == 2  # one scan of each log
+
+
+def test_one_direction_reads_one_log(spark, data_dir, scratch):
+    for table in ("arrival_log", "capacity_log"):
+        os.symlink(f"{data_dir}/sf0.001/{table}.parquet", f"{scratch}/{table}.parquet")
+    alone = flow.arrivals_by_country(spark, scratch)
+    assert as_set(alone) == as_set(flow.arrivals_by_country(spark, f"{data_dir}/sf0.001"))

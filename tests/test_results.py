@@ -13,10 +13,10 @@ from paxflow.plans.results import (
 )
 from paxflow.functions.wire import wire_encode
 from paxflow.sources.airports import InvalidAirportDictionary, airport_dimension
-from paxflow.sources.archive import read_archive, write_archive
+from paxflow.sources.archive import compact_archive, read_archive, write_archive
 from paxflow.sources.kafka import kafka_records
 from paxflow.sources.logs import decode_flight_records
-from tests.helpers import as_set, spark_rows, ts
+from tests.helpers import as_set, records, spark_rows, ts
 
 RESULT_DDL = "output string, key string, value bigint"
 
@@ -69,6 +69,23 @@ def test_archive_round_trip_is_exact_and_rewrites_are_idempotent(spark, data_dir
     assert spark_rows(read_archive(spark, f"{scratch}/archive")) == spark_rows(records)
 
 
+def test_archive_keeps_what_was_added_before(spark, scratch):
+    path, t = f"{scratch}/archive", ts("2024-10-01 00:00")
+    first = records(spark, [{"seq": 1, "flight_key": "A", "record_ts": t}, {"seq": 2, "flight_key": "B", "record_ts": t},
+                            {"seq": 1, "flight_key": "D", "record_ts": t, "direction": "departure"}])
+    second = records(spark, [{"seq": 3, "flight_key": "A", "record_ts": t}])
+    for increment in (first, second, second):
+        write_archive(spark, increment, path)
+    held = {("arrival", "A", 1), ("arrival", "B", 2), ("departure", "D", 1), ("arrival", "A", 3)}
+    assert as_set(read_archive(spark, path), "direction", "flight_key", "seq") == held
+    assert read_archive(spark, path).count() == 4
+    compact_archive(spark, path)
+    compact_archive(spark, path)
+    assert as_set(read_archive(spark, path), "direction", "flight_key", "seq") == held - {("arrival", "A", 1)}
+    write_archive(spark, records(spark, [{"seq": 4, "flight_key": "C", "record_ts": t}]), path, ["arrival"])
+    assert as_set(read_archive(spark, path), "flight_key", "seq") == {("A", 3), ("B", 2), ("D", 1), ("C", 4)}
+
+
 def test_airport_dictionary_with_repeated_or_missing_codes_fails(spark):
     ddl = "iata string, icao string, name string, city string, country string, tz string"
     good = spark.createDataFrame([("IST", "LTFM", "Istanbul", None, "TR", None), ("XXX", "XXXX", "Nowhere", None, "", None)], ddl)
@@ -87,7 +104,7 @@ def test_batch_publish_writes_results_and_missing_type_log(spark, data_dir, scra
     publish_passenger_flow(spark, root, scratch)
     assert as_set(read_results(spark, f"{scratch}/results")) == as_set(flow.passenger_flow_batch(spark, root))
     log = read_missing_type_log(spark, f"{scratch}/missing_type_log")
-    assert log.count() == 2 * flow.missing_type_records(spark, root).count()
+    assert log.count() == flow.missing_type_records(spark, root).count() > 0
 
 
 def test_kafka_records_carry_big_endian_bytes(spark):
