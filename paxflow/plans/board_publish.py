@@ -11,7 +11,6 @@ The same writer serves each micro-batch of the streaming ingestion.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +35,17 @@ def write_board_batch(
     spark = polls.sparkSession
     if versioned.is_done(spark, root, batch_id):
         return
-    polls = polls.persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = ops.candidate_records(board_scan(polls), airports, settings).persist(StorageLevel.MEMORY_AND_DISK)
-    records = ops.keyed_records(candidates, settings)
     target = versioned.new_attempt(root, batch_id)
+    # The parsed entries are stored once and feed both logs and the quarantine.
+    parsed = ops.candidate_records(board_scan(polls), airports, settings)
+    parsed.write.parquet(f"{target}/candidates")
+    candidates = spark.read.schema(parsed.schema).parquet(f"{target}/candidates")
+    records = ops.keyed_records(candidates, settings)
     ops.arrival_wire_records(records, settings).write.parquet(f"{target}/arrival_log")
     ops.departure_wire_records(records, settings).write.parquet(f"{target}/departure_log")
     ops.poll_rejects(polls).unionByName(ops.entry_rejects(candidates)).write.parquet(f"{target}/rejects")
     polls.select("poll_id").write.parquet(f"{target}/polls")
     versioned.mark_done(spark, root, batch_id, target)
-    candidates.unpersist()
-    polls.unpersist()
 
 
 def publish_board_fetches(
