@@ -33,7 +33,7 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
-def groups_of(texts: list[str | None]) -> Iterator[list[str]]:
+def groups_of(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """``texts`` (null as empty) in runs of a few million characters."""
     group, size = [], 0
     for text in texts:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -74,14 +75,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
 
 
-def _comma_joined(ids: Column) -> Column:
-    """Decimal ids, joined by commas."""
+def _comma_joined_sha256(ids: Column) -> Column:
+    """SHA-256 of the decimal ids, joined by commas."""
 
     @F.arrow_udf("string")
-    def join(column: pa.Array) -> pa.Array:
-        return pa.array([",".join(map(str, np.frombuffer(i, "<u4").tolist())) for i in column.to_pylist()], pa.string())
+    def digest(column: pa.Array) -> pa.Array:
+        joined = (",".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())) for i in column)
+        return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in joined], pa.string())
 
-    return join(ids)
+    return digest(ids)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +94,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return converted.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(_comma_joined(F.col("ids")).cast("binary"), 256).alias("ids_sha256"),
+        _comma_joined_sha256(F.col("ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

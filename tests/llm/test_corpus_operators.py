@@ -167,6 +167,19 @@ def test_table_bpe_matches_the_library(rows):
     assert bpe.decode(encoded) == [(t or "").encode() for t in texts]
 
 
+def test_table_bpe_of_very_long_pieces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    bpe = bpe_tables.TableBpe(path)
+    library = tiktoken.Encoding("own", pat_str=bpe_tables.SPLIT_PATTERN, mergeable_ranks=bpe._whole, special_tokens={})
+    draw = random.Random(7)
+    texts = ["a" * 100_001, "-" * 150_000, " " * 100_000, "ab" * 60_000]
+    texts += ["".join(draw.choices(letters, k=100_000)) for letters in ("ab", "-=_*#", "etaoinshrdlu")]
+    texts += ["".join(draw.choices("etaoin", k=500)) for _ in range(300)]
+    encoded = list(bpe.encode(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded] == [library.encode_ordinary(t) for t in texts]
+    assert bpe.decode(encoded) == [t.encode() for t in texts]
+
+
 def test_lattice_sums_all_segmentations():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     size = lattice_lm._vocabulary(path).vocab_size()
