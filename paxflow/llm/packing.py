@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paxflow.llm.encoding import piece_encoder
 
@@ -74,7 +75,7 @@ class Packer:
         self._limits = limits
         self._room = np.array([limits.max_tokens, limits.max_segments, limits.max_loss_tokens], np.float64)
         self._pool: list[Piece] = []
-        self._needs = np.zeros((2 * limits.pool, 3))
+        self._needs = np.zeros((3, 2 * limits.pool))  # one row per limit
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         size = self._limits.max_tokens
@@ -91,30 +92,33 @@ class Packer:
             yield from self._fill()
 
     def _keep(self, piece: Piece) -> None:
-        if len(self._pool) == len(self._needs):
-            self._needs = np.concatenate((self._needs, np.zeros_like(self._needs)))
-        self._needs[len(self._pool)] = piece.needs()
+        if len(self._pool) == self._needs.shape[1]:
+            self._needs = np.concatenate((self._needs, np.zeros_like(self._needs)), axis=1)
+        self._needs[:, len(self._pool)] = piece.needs()
         self._pool.append(piece)
 
     def _take(self, k: int) -> Piece:
         piece, last = self._pool[k], self._pool.pop()
         if k < len(self._pool):
             self._pool[k] = last
-            self._needs[k] = self._needs[len(self._pool)]
+            self._needs[:, k] = self._needs[:, len(self._pool)]
         return piece
 
     def _fill(self) -> Iterator[list[Piece]]:
         """One sequence from the pool, or several shorter ones where a limit closes it early."""
         room, sequence = self._room.copy(), []
         while self._pool and room.min() > 0:
-            needs = self._needs[: len(self._pool)]
-            fits = (needs <= room).all(axis=1)
+            needs = self._needs[:, : len(self._pool)]
+            best = None
             # On the last free segment only an exact fill is good: cut the longest piece.
-            if fits.any() and room[1] > 1:
-                pull = (needs / self._room) @ (room / self._room)
-                piece = self._take(int(np.argmax(np.where(fits, pull, -1))))
+            if room[1] > 1:
+                pull = (room / self._room**2) @ needs
+                pull[(needs[0] > room[0]) | (needs[2] > room[2])] = -1
+                best = int(pull.argmax())
+            if best is not None and pull[best] >= 0:
+                piece = self._take(best)
             else:
-                piece = self._take(int(np.argmax(needs[:, 0])))
+                piece = self._take(int(needs[0].argmax()))
                 tokens = int(min(room[0], piece.stop - piece.start, self._loss_bound(piece, int(room[2]))))
                 if tokens < piece.stop - piece.start:
                     piece, rest = piece.cut(tokens)
@@ -144,11 +148,16 @@ class Packer:
             yield part
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, limits: PackingLimits = PackingLimits()) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, end_id: int, limits: PackingLimits = PackingLimits(), loss_tokens: str | None = None
+) -> DataFrame:
     """One row per piece of a document: where it lies in the document and in its sequence.
 
     ``documents`` has doc_id and text. Each is encoded whole and closed with ``end_id``.
     ``ids_crc32`` covers the piece's ids as little-endian 32-bit integers.
+
+    ``loss_tokens`` names a column with the number of loss-bearing tokens at the end of each
+    example, its end token included. Without it, or where it is null, all tokens bear loss.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,13 +183,15 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, limit
 
         for batch in batches:
             encoded = piece_encoder(tokenizer_path).encode(batch.column("text").to_pylist())
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+            for doc_id, ids, bearing in zip(batch.column("doc_id").to_pylist(), encoded, batch.column("loss").to_pylist()):
                 total = len(ids) // 4 + 1
-                place(packer.add(Piece(doc_id, ids + end, 0, total, total, total)))
+                loss = total if bearing is None else min(max(bearing, 0), total)
+                place(packer.add(Piece(doc_id, ids + end, 0, total, total, loss)))
             if rows:
                 yield placed()
         place(packer.finish())
         if rows:
             yield placed()
 
-    return documents.select("doc_id", "text").mapInArrow(pack, PIECE_SCHEMA)
+    loss = F.lit(None) if loss_tokens is None else F.col(loss_tokens)
+    return documents.select("doc_id", "text", loss.cast("long").alias("loss")).mapInArrow(pack, PIECE_SCHEMA)

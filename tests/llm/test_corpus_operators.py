@@ -157,6 +157,22 @@ def test_token_records_and_packing(spark, documents, rows):
     assert (np.log2(sequences.tokens) % 1 == 0).all()
 
 
+def test_packing_prompts_with_answers(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up examples: a prompt of many words, and an answer of the last few tokens.
+    examples = [(k, made_up(k, 20 + k % 30), None if k % 10 == 0 else k % 7) for k in range(200)]
+    table = spark.createDataFrame(examples, "doc_id long, text string, answer int").coalesce(1)
+    limits = packing.PackingLimits(max_tokens=128, max_segments=16, max_loss_tokens=40, pool=32)
+    pieces = packing.pack_documents(table, path, 0, limits, loss_tokens="answer").toPandas()
+    answers = {k: answer for k, _, answer in examples}
+    bearing = [p.doc_tokens if answers[p.doc_id] is None else answers[p.doc_id] for p in pieces.itertuples()]
+    first = np.maximum(pieces.start, pieces.doc_tokens - bearing)
+    pieces["loss"] = np.maximum(0, pieces.start + pieces.length - first)
+    sequences = pieces.groupby("sequence_id").agg(tokens=("length", "sum"), loss=("loss", "sum"))
+    assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.first()).all()
+    assert sequences.loss.max() <= 40 < sequences.tokens.max() == 128
+
+
 def test_table_bpe_matches_the_library(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     bpe = bpe_tables.TableBpe(path)
