@@ -42,7 +42,7 @@ class PackingLimits:
     max_tokens: int = 1024
     max_segments: int = 128
     max_loss_tokens: int = 1024
-    pool: int = 128
+    pool: int = 1024
 
 
 @dataclass

@@ -173,6 +173,15 @@ def test_packing_prompts_with_answers(spark):
     assert sequences.loss.max() <= 40 < sequences.tokens.max() == 128
 
 
+def test_packing_chooses_from_a_large_pool():
+    packer = packing.Packer(packing.PackingLimits())
+    lengths = [600] * 500 + [424] * 500  # pairs that fill a sequence, far apart in the input
+    sequences = [s for k, n in enumerate(lengths) for s in packer.add(packing.Piece(k, b"", 0, n, n, n))]
+    sequences += packer.finish()
+    assert [sum(p.stop - p.start for p in s) for s in sequences] == [1024] * 500
+    assert all(p.stop - p.start == p.total for s in sequences for p in s)
+
+
 def test_table_bpe_matches_the_library(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     bpe = bpe_tables.TableBpe(path)
