@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
@@ -58,6 +59,18 @@ def test_quality_counts(documents):
         assert row["base_failed"] == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
 
 
+def test_lines_of_dialogue_and_of_any_script_survive(spark):
+    # Made-up lines.
+    lines = {
+        "Come here!": True, "“Oh, look at that!” said Ann.": True, "Buy now!!! Cheap!!!": False, "Win $!$ today.": False,
+        "यह एक वाक्य है।": True, "这是一句话。": True, "یہ ایک جملہ ہے۔": True, "ይህ ዓረፍተ ነገር ነው።": True, "no end of a sentence": False,
+    }
+    lines |= {f"word{chr(c)}": True for c in range(128, 0x20000) if regex.match(r"\p{Sentence_Terminal}", chr(c))}
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    survives = quality_rules.line_survives(F.col("line"), quality_rules.QualityRules())
+    assert {row["line"]: row["survives"] for row in table.select("line", survives.alias("survives")).collect()} == lines
+
+
 def test_repeated_strings_are_cut(spark, documents, rows):
     length = 200
     texts = [(row[1] or "").encode() for row in rows]
