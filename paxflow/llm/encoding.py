@@ -33,6 +33,11 @@ def _byte_letters() -> dict[int, str]:
 _LETTERS = _byte_letters()
 
 
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    return {_LETTERS.get(byte, chr(byte)): byte for byte in range(256)}
+
+
 def groups_of(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """``texts`` (null as empty) in runs of a few million characters."""
     group, size = [], 0
@@ -74,15 +79,16 @@ class _Pieces(dict):
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._known = _Pieces(tokenizer)
+        self._cached_pieces = cached_pieces
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         known = self._known
         for text in texts:
-            if len(known) > CACHED_PIECES:
+            if len(known) > self._cached_pieces:
                 known.clear()
             yield b"".join(map(known.__getitem__, _PIECE.findall(text or "")))
 

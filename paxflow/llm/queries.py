@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, suffix_dedup, supervised, token_records, toxicity, vector_search
+from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, source_mix, spelling_variants, suffix_dedup, supervised, token_alignment, token_records, toxicity, vector_search
 from paxflow.llm.tables import RunTables, id_bucket, read_documents, read_embeddings, read_labels
 
 RECORD_END_ID = 2
@@ -126,3 +126,25 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
         "cut.n_spans",
         F.sha2("cut.kept", 256).alias("kept_sha256"),
     )
+
+
+def spelling_forms(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's words with the more frequent word that each is a variant of."""
+    words = spelling_variants.corpus_words(read_documents(spark, folder))
+    return spelling_variants.variant_groups(words, RunTables(spark, "spelling-forms"))
+
+
+def weighted_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of sources by weight takes from every document."""
+    mixed = source_mix.mix_sources(read_documents(spark, folder), RunTables(spark, "source-mix"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the tokens that two tokenizers make of every document."""
+    return token_alignment.align_tokens(
+        read_documents(spark, folder),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        RunTables(spark, "tokenizer-alignment"),
+    )
