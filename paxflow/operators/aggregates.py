@@ -10,11 +10,13 @@ aircraft type), so a job that publishes several results shuffles the flights onc
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxflow import config
-from paxflow.config import ARRIVAL, DEPARTURE, FlowSettings
+from paxflow.config import ARRIVAL, DEPARTURE, DIRECTIONS, FlowSettings
 
 
 def flow_summary(enriched: DataFrame) -> DataFrame:
@@ -142,3 +144,50 @@ def keyed_results(summary: DataFrame, settings: FlowSettings) -> DataFrame:
     counted = F.struct(output.alias("output"), key.alias("key"), value.alias("value"))
     uncounted = F.struct(missing.alias("output"), key.alias("key"), F.lit(None).cast("long").alias("value"))
     return grouped.select(F.inline(F.array(counted, uncounted))).filter(F.col("output").isNotNull())
+
+
+def result_contributions(enriched: DataFrame, settings: FlowSettings) -> DataFrame:
+    """What each enriched flight adds to the keyed results: (output, key, value) rows.
+
+    A flight of known capacity adds its passengers to its direction and its country, and one
+    flight to its type; any other flight makes its type a missing one, which has no value.
+    Summed up by output and key, these rows are the keyed results.
+    """
+    passengers = F.col("capacity").cast("long")
+    by_country = F.when(F.col("direction") == ARRIVAL, F.lit(config.ARRIVALS_BY_COUNTRY)).otherwise(
+        F.lit(config.DEPARTURES_BY_COUNTRY)
+    )
+
+    def row(output: F.Column, key: F.Column, value: F.Column) -> F.Column:
+        return F.struct(output.alias("output"), key.alias("key"), value.alias("value"))
+
+    aircraft_type, none = F.col("aircraft_type"), F.lit(None).cast("long")
+    counted = F.array(
+        row(F.lit(config.TOTAL_PASSENGER_COUNT), direction_label(settings), passengers),
+        row(by_country, F.col("country"), passengers),
+        row(F.lit(config.AIRCRAFT_TYPE_COUNTS), aircraft_type, F.lit(1).cast("long")),
+    )
+    missing = F.array(row(F.lit(config.MISSING_AIRCRAFT_TYPES), aircraft_type, none))
+    return enriched.select(F.explode(F.when(passengers.isNotNull(), counted).otherwise(missing)).alias("_row")).select("_row.*")
+
+
+def flow_metrics() -> list[F.Column]:
+    """Metrics to observe on enriched flights: per direction all flights, those of missing
+    capacity, and passengers."""
+    metrics = []
+    for direction in DIRECTIONS:
+        mine = F.col("direction") == direction
+        metrics += [
+            F.count(F.when(mine, 1)).alias(f"{direction}_flights"),
+            F.count(F.when(mine & F.col("capacity").isNull(), 1)).alias(f"{direction}_missing_flights"),
+            F.coalesce(F.sum(F.when(mine, F.col("capacity").cast("long"))), F.lit(0)).alias(f"{direction}_passengers"),
+        ]
+    return metrics
+
+
+def metrics_by_direction(*observed: Mapping[str, int]) -> list[tuple[str, int, int, int]]:
+    """Observed metrics, added up, as (direction, flights, missing flights, passengers) for
+    directions with flights."""
+    names = ("flights", "missing_flights", "passengers")
+    totals = [(d, *(sum(seen[f"{d}_{name}"] for seen in observed) for name in names)) for d in DIRECTIONS]
+    return [row for row in totals if row[1] > 0]

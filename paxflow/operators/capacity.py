@@ -60,6 +60,43 @@ def capacity_as_of(capacity_log: DataFrame, probes: DataFrame) -> DataFrame:
     )
 
 
+def capacity_periods(capacity_log: DataFrame) -> DataFrame:
+    """(aircraft_type, capacity, valid_from, valid_to): when each type had which capacity.
+
+    The capacity at T is that of the record with the greatest seq among those with record_ts
+    before T. A row is the longest period of one capacity: it holds every T later than
+    ``valid_from`` up to and including ``valid_to``, which is null while the period lasts.
+    Deleted types have no row for the time of their deletion.
+    """
+    by_time = Window.partitionBy("aircraft_type").orderBy("record_ts")
+    times = capacity_log.groupBy("aircraft_type", "record_ts").agg(F.max(F.struct("seq", "capacity")).alias("_record"))
+    # After each time of publishing, the record with the greatest seq so far is in force.
+    in_force = times.withColumn("capacity", F.max("_record").over(by_time)["capacity"])
+    before = F.lag("capacity").over(by_time)
+    changes = in_force.filter(F.col("aircraft_type").isNotNull()).withColumn(
+        "_same", (F.row_number().over(by_time) > 1) & F.col("capacity").eqNullSafe(before)
+    )
+    periods = changes.filter(~F.col("_same")).withColumn("valid_to", F.lead("record_ts").over(by_time))
+    return periods.filter(F.col("capacity").isNotNull()).select(
+        "aircraft_type", "capacity", F.col("record_ts").alias("valid_from"), "valid_to"
+    )
+
+
+def capacity_in_force(flights: DataFrame, periods: DataFrame, at: str, max_rows: int) -> DataFrame:
+    """Left-join each flight to the capacity that its exact aircraft type had at time ``at``.
+
+    Periods of a type never overlap, so each flight stays one row. There are a few periods for
+    each aircraft type; they are broadcast after their size is checked.
+    """
+    table = bounded_broadcast(periods.withColumnRenamed("aircraft_type", "_type"), max_rows)
+    held = (
+        (F.col("aircraft_type") == F.col("_type"))
+        & (F.col(at) > F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (F.col(at) <= F.col("valid_to")))
+    )
+    return flights.join(table, held, "left").drop("_type", "valid_from", "valid_to")
+
+
 def capacity_join(flights: DataFrame, capacities: DataFrame, max_rows: int) -> DataFrame:
     """Left-join each flight to the capacity of its exact aircraft type.
 

@@ -71,8 +71,21 @@ def quarantined(spark: SparkSession, root: str) -> DataFrame:
 
 def published_records(spark: SparkSession, root: str) -> DataFrame:
     """Published records of both logs as one table in canonical names."""
+    return canonical_records(published_arrivals(spark, root), published_departures(spark, root))
+
+
+def batch_records(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The records that one published batch added to both logs, in canonical names."""
+    return canonical_records(
+        versioned.read_part(spark, root, batch_id, "arrival_log", ARRIVAL_RECORDS),
+        versioned.read_part(spark, root, batch_id, "departure_log", DEPARTURE_RECORDS),
+    )
+
+
+def canonical_records(arrival_log: DataFrame, departure_log: DataFrame) -> DataFrame:
+    """Board records of both logs as one table with the same names for both directions."""
     common = ["poll_id", "position", "flight_key", "record_ts", "number"]
-    arrivals = published_arrivals(spark, root).select(
+    arrivals = arrival_log.select(
         F.lit("arrival").alias("direction"),
         *common,
         F.col("aircraftType").alias("aircraft_type"),
@@ -80,7 +93,7 @@ def published_records(spark: SparkSession, root: str) -> DataFrame:
         F.col("departureCountry").alias("country"),
         F.col("arrivalTime").alias("flight_time"),
     )
-    departures = published_departures(spark, root).select(
+    departures = departure_log.select(
         F.lit("departure").alias("direction"),
         *common,
         F.col("aircraftType").alias("aircraft_type"),

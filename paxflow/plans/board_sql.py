@@ -4,6 +4,8 @@ Bodies are validated with ``json_valid``/``json_type`` and entries are read by a
 index, so these statements share no parsing code with the Spark plans.
 """
 
+from paxflow.plans.flow_sql import RESULT_ROWS_CTE
+
 ENTRIES_CTE = """
 readable AS (
   SELECT poll_id, direction, polled_at, body FROM board_polls
@@ -220,3 +222,29 @@ SELECT CASE l.direction WHEN 'arrival' THEN 'total-arrivals' ELSE 'total-departu
 FROM last_records l JOIN capacities c ON l.aircraft_type = c.aircraft_type
 GROUP BY l.direction
 """
+
+LIVE_RESULTS_SQL = f"""
+WITH {ENTRIES_CTE},
+records AS (
+  SELECT direction, poll_id, position, polled_at AS record_ts, aircraft_type, country,
+         number || strftime(DATE '1970-01-01' + CAST(floor((epoch(polled_at) + 10800) / 86400) AS INTEGER), '%y%m%d') AS flight_key,
+         to_timestamp(floor(epoch(polled_at) / 86400) * 86400 + 86400) AS window_end
+  FROM international
+  WHERE number IS NOT NULL AND aircraft_type IS NOT NULL AND epoch_seconds IS NOT NULL
+),
+last_records AS (
+  SELECT *, max(record_ts) OVER (PARTITION BY direction) AS direction_time,
+         row_number() OVER (PARTITION BY direction, flight_key, window_end
+                            ORDER BY record_ts DESC, poll_id DESC, position DESC) AS rn
+  FROM records
+),
+enriched AS (
+  SELECT f.direction, f.country, f.aircraft_type,
+         (SELECT l.capacity FROM capacity_log l
+          WHERE l.aircraft_type = f.aircraft_type AND l.record_ts < f.window_end
+          ORDER BY l.seq DESC LIMIT 1) AS capacity
+  FROM last_records f WHERE rn = 1 AND window_end <= direction_time
+),
+{RESULT_ROWS_CTE}
+SELECT output, key, value FROM result_rows
+"""

@@ -44,3 +44,24 @@ UNION ALL
 SELECT aircraft_type, capacity FROM logged
 WHERE aircraft_type NOT IN (SELECT aircraft_type FROM published)
 """
+
+CAPACITY_PERIODS_SQL = """
+WITH times AS (SELECT DISTINCT aircraft_type, record_ts FROM capacity_log),
+in_force AS (
+  SELECT t.aircraft_type, t.record_ts,
+         (SELECT l.capacity FROM capacity_log l
+          WHERE l.aircraft_type = t.aircraft_type AND l.record_ts <= t.record_ts
+          ORDER BY l.seq DESC LIMIT 1) AS capacity
+  FROM times t
+),
+compared AS (
+  SELECT *, lag(capacity) OVER by_time AS before, row_number() OVER by_time AS number
+  FROM in_force WINDOW by_time AS (PARTITION BY aircraft_type ORDER BY record_ts)
+),
+periods AS (
+  SELECT aircraft_type, capacity, record_ts AS valid_from,
+         lead(record_ts) OVER (PARTITION BY aircraft_type ORDER BY record_ts) AS valid_to
+  FROM compared WHERE number = 1 OR capacity IS DISTINCT FROM before
+)
+SELECT aircraft_type, capacity, valid_from, valid_to FROM periods WHERE capacity IS NOT NULL
+"""

@@ -31,7 +31,7 @@ def late_records_by_partition(spark: SparkSession, root: str, settings: FlowSett
 
     Uses the per-partition clock summary, so no record is sorted or replayed.
     """
-    records = with_day_window(distinct_records(read_flight_records(spark, root)), settings.window)
+    records = with_day_window(distinct_records(read_flight_records(spark, root), ["record_ts"]), settings.window)
     flagged = with_window_clock(records, settings.broadcast_max_rows)
     return flagged.groupBy("direction", "source_partition", "window_start").agg(
         F.count(F.lit(1)).alias("records"),
@@ -45,7 +45,8 @@ def log_record_quality(spark: SparkSession, root: str, settings: FlowSettings =
     records whose flight time lies after their publish time (a clock read in the wrong
     zone), to watch the scrapers' lookups and time handling.
     """
-    records = distinct_records(read_flight_records(spark, root)).withColumn(
+    used = ["remote_iata", "country", "flight_ts", "record_ts"]
+    records = distinct_records(read_flight_records(spark, root), used).withColumn(
         "lookup_iata", lookup_code(F.col("remote_iata"), settings)
     )
     dictionary = stored.read_table(spark, root, "airports").select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from paxflow.config import ARRIVAL, DEFAULT_SETTINGS, DEPARTURE, FlowSettings
 from paxflow.functions.keys import local_date_text
 from paxflow.operators import aggregates as agg
-from paxflow.operators.capacity import capacity_as_of, capacity_join, capacity_latest
+from paxflow.operators.capacity import capacity_as_of, capacity_in_force, capacity_join, capacity_latest, capacity_periods
 from paxflow.operators.capacity import split_by_capacity as split_by_capacity_branches
 from paxflow.operators.windows import (
     PAYLOAD,
@@ -25,7 +25,7 @@ from paxflow.operators.windows import (
     with_day_window,
 )
 from paxflow.schemas import FINISHED_FLIGHT_COLUMNS
-from paxflow.sources.logs import decode_flight_records, read_flight_records
+from paxflow.sources.logs import RECORD_ID, decode_flight_records, distinct_records, read_flight_records
 from paxflow.sources.tables import read_table
 
 # What the passenger estimate needs from each finished flight.
@@ -52,7 +52,8 @@ def flight_records_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def tumbling_day_window(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each distinct record with the UTC-midnight-aligned day window of its publish time."""
-    return with_day_window(decode_flight_records(spark, root), settings.window).select(*WINDOWED_COLUMNS)
+    records = distinct_records(read_flight_records(spark, root), ["flight_key", "record_ts"])
+    return with_day_window(records, settings.window).select(*WINDOWED_COLUMNS)
 
 
 def dedup_last_wins(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -64,7 +65,8 @@ def dedup_last_wins(spark: SparkSession, root: str, settings: FlowSettings = DEF
 
 def drop_late_records(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every distinct record with its partition's stream time and whether it is accepted."""
-    windowed = with_day_window(read_flight_records(spark, root), settings.window)
+    records = read_flight_records(spark, root).select(*RECORD_ID, "record_ts")
+    windowed = with_day_window(records, settings.window)
     return replay_clock(windowed, settings.broadcast_max_rows).select(
         "direction", "source_partition", "seq", "record_ts", "window_end", "stream_time", "accepted"
     )
@@ -92,7 +94,7 @@ def emit_on_window_close(spark: SparkSession, root: str, settings: FlowSettings
 
 def flight_key_check(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per direction: records, and records whose key is not number + publish date."""
-    records = decode_flight_records(spark, root)
+    records = distinct_records(read_flight_records(spark, root), ["flight_key", "number", "record_ts"])
     expected = F.concat(F.col("number"), local_date_text(F.col("record_ts"), settings.key_tz))
     mismatch = ~F.col("flight_key").eqNullSafe(expected)
     return records.groupBy("direction").agg(
@@ -161,6 +163,23 @@ def missing_type_records(spark: SparkSession, root: str, settings: FlowSettings
     return missing.select("direction", "flight_key", "window_start", "aircraft_type")
 
 
+def published_flights(
+    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, payload=ESTIMATE_PAYLOAD
+) -> DataFrame:
+    """Finished flights as a live service counts them: with the capacity that their type had
+    when their window closed, which later changes never touch."""
+    closed = F.col("window_start") + F.expr(f"INTERVAL {settings.window}")
+    flights = closed_flights(spark, root, settings, payload).withColumn("window_end", closed)
+    periods = capacity_periods(read_table(spark, root, "capacity_log"))
+    return capacity_in_force(flights, periods, "window_end", settings.broadcast_max_rows)
+
+
+def missing_at_close(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """One record per finished flight whose type had no capacity when its window closed."""
+    _, missing = split_by_capacity_branches(published_flights(spark, root, settings))
+    return missing.select("direction", "flight_key", "window_start", "aircraft_type")
+
+
 def missing_types_distinct(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each aircraft type lacking a capacity, once, over both directions."""
     return agg.missing_types(agg.flow_summary(enriched_flights(spark, root, settings)))
@@ -325,27 +344,12 @@ def observed_flights(enriched: DataFrame, observation: Observation) -> DataFrame
     The metrics (flights, flights of missing capacity, passengers) become available
     in ``observation`` once an action has consumed the returned rows.
     """
-    metrics = []
-    for direction in (ARRIVAL, DEPARTURE):
-        mine = F.col("direction") == direction
-        metrics += [
-            F.count(F.when(mine, 1)).alias(f"{direction}_flights"),
-            F.count(F.when(mine & F.col("capacity").isNull(), 1)).alias(f"{direction}_missing_flights"),
-            F.coalesce(F.sum(F.when(mine, F.col("capacity").cast("long"))), F.lit(0)).alias(
-                f"{direction}_passengers"
-            ),
-        ]
-    return enriched.observe(observation, *metrics)
+    return enriched.observe(observation, *agg.flow_metrics())
 
 
 def observation_rows(spark: SparkSession, observation: Observation) -> DataFrame:
     """Per-direction metrics of an observation as rows, for directions with flights."""
-    seen = observation.get
-    rows = [
-        (d, seen[f"{d}_flights"], seen[f"{d}_missing_flights"], seen[f"{d}_passengers"])
-        for d in (ARRIVAL, DEPARTURE)
-        if seen[f"{d}_flights"] > 0
-    ]
+    rows = agg.metrics_by_direction(observation.get)
     return spark.createDataFrame(
         rows, "direction string, flights bigint, missing_flights bigint, passengers bigint"
     )

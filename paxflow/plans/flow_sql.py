@@ -317,3 +317,17 @@ SELECT output, key, upper(hex(encode(key))) AS key_hex,
             ELSE true END AS in_range
 FROM result_rows
 """
+
+MISSING_TYPES_CLEARED_SQL = f"""
+WITH {RECORDS_CTE},
+then_capacity AS (
+  SELECT f.aircraft_type,
+         (SELECT l.capacity FROM capacity_log l
+          WHERE l.aircraft_type = f.aircraft_type AND l.record_ts < f.window_end
+          ORDER BY l.seq DESC LIMIT 1) AS capacity_then
+  FROM finished f
+)
+SELECT aircraft_type, count(*) AS records,
+       aircraft_type IN (SELECT aircraft_type FROM capacities) AS cleared
+FROM then_capacity WHERE capacity_then IS NULL GROUP BY aircraft_type
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
 from paxflow.operators import aggregates as agg
-from paxflow.operators.capacity import capacity_latest
+from paxflow.operators.capacity import capacity_latest, capacity_periods
 from paxflow.operators.windows import PAYLOAD
 from paxflow.plans import flow
 from paxflow.schemas import CAPACITY_LOG, FLIGHT_RECORD_COLUMNS
@@ -120,12 +120,67 @@ def append_missing_types(records: DataFrame, path: str) -> None:
 
 
 def read_missing_type_log(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the missing-type log, from the first."""
+    """Every flight record of the missing-type log, from the first, deleted ones included."""
     return spark.read.schema(
         "key string, aircraft_type string, direction string, flight_key string, window_start timestamp"
     ).parquet(path)
 
 
+def _deletions(path: str) -> str:
+    """Deletions lie beside the log: a stream that writes the log alone decides on its files."""
+    return f"{path.rstrip('/')}-deletions"
+
+
+def read_missing_type_deletions(spark: SparkSession, path: str) -> DataFrame:
+    """Every deletion of the missing-type log: its key, and how many flight records it deletes."""
+    if not versioned.exists(spark, _deletions(path)):
+        return spark.createDataFrame([], "key string, deletes bigint")
+    return spark.read.schema("key string, deletes bigint").parquet(_deletions(path))
+
+
+def missing_type_status(spark: SparkSession, path: str) -> DataFrame:
+    """(aircraft_type, records, cleared) of every type in the missing-type log.
+
+    ``cleared`` types have been deleted since their last flight record. The files of the log
+    have no order among them, so a deletion says how many flight records of its key it deletes:
+    a type is missing again as soon as it has more.
+    """
+    records = read_missing_type_log(spark, path).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    deleted = read_missing_type_deletions(spark, path).groupBy("key").agg(F.max("deletes").alias("deleted"))
+    return records.join(deleted, "key", "left").select(
+        F.col("key").alias("aircraft_type"), "records", (F.coalesce("deleted", F.lit(0)) >= F.col("records")).alias("cleared")
+    )
+
+
+def clear_missing_types(capacities: DataFrame, path: str) -> None:
+    """Append a deletion for each type of the missing-type log that now has a capacity.
+
+    A deletion has the type as its key and no value. Types deleted before are left alone, so
+    a second run appends nothing.
+    """
+    spark = capacities.sparkSession
+    open_types = missing_type_status(spark, path).filter(~F.col("cleared"))
+    # A row for each aircraft type at most.
+    found = open_types.join(capacities.select("aircraft_type"), "aircraft_type", "left_semi").collect()
+    if found:
+        deletions = spark.createDataFrame([(row["aircraft_type"], row["records"]) for row in found], "key string, deletes bigint")
+        deletions.coalesce(1).write.mode("append").parquet(_deletions(path))
+
+
+def missing_types_cleanup(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write the missing-type log as a live service does, then clear it of the types that have
+    been given a capacity since; one row per type of the log."""
+    path = new_run_dir(spark, "missing_type_log")
+    append_missing_types(flow.missing_at_close(spark, root, settings), path)
+    clear_missing_types(flow.current_capacities(spark, root), path)
+    return missing_type_status(spark, path)
+
+
+def capacity_history(spark: SparkSession, root: str) -> DataFrame:
+    """When each aircraft type had which capacity, from the capacity log."""
+    return capacity_periods(read_table(spark, root, "capacity_log"))
+
+
 def missing_type_records_job(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Append the batch's per-flight missing-type records to a fresh log; return the log."""
     path = new_run_dir(spark, "missing_type_log")
@@ -134,8 +189,8 @@ def missing_type_records_job(spark: SparkSession, root: str, settings: FlowSetti
 
 
 def review_missing_types(spark: SparkSession, path: str) -> DataFrame:
-    """Read the missing-type log from its first record and list each type once."""
-    return read_missing_type_log(spark, path).select("aircraft_type").distinct()
+    """Read the missing-type log from its first record and list each type that is still missing once."""
+    return missing_type_status(spark, path).filter(~F.col("cleared")).select("aircraft_type")
 
 
 def missing_types_review(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -95,18 +95,22 @@ def write_archive(spark: SparkSession, records: DataFrame, path: str, directions
         _write(spark, wire[direction], root, versioned.next_batch(spark, root))
 
 
+def _latest_per_key(records: DataFrame) -> DataFrame:
+    payload = [c for c in FLIGHT_RECORD_COLUMNS if c not in ("direction", "flight_key")]
+    return last_in_log_order(records, ["direction", "flight_key"], payload)
+
+
 def compact_archive(spark: SparkSession, path: str) -> None:
     """Reduce the archive to the latest record (greatest ``seq``) of each flight key.
 
-    Readers change over when the compacted table is complete; records added meanwhile or
-    later are read beside it.
+    From then on the archive holds one record per key: what is added later replaces an older
+    record and is passed over where it is no newer, as when an old increment comes again.
     """
     for direction in DIRECTIONS:
         last_step = versioned.latest_batch(spark, _steps(path, direction))
         if last_step is None or versioned.is_done(spark, _compacted(path, direction), last_step):
             continue
-        payload = [c for c in FLIGHT_RECORD_COLUMNS if c not in ("direction", "flight_key")]
-        latest = last_in_log_order(_stored(spark, path, direction, last_step), ["direction", "flight_key"], payload)
+        latest = _latest_per_key(_stored(spark, path, direction, last_step))
         rows = dict(zip((ARRIVAL, DEPARTURE), wire_records(latest)))[direction]
         _write(spark, rows, _compacted(path, direction), last_step)
 
@@ -129,8 +133,14 @@ def _stored(spark: SparkSession, path: str, direction: str, up_to: int | None =
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read the archive back as canonical flight records, each once."""
-    stored = [rows for rows in (_stored(spark, path, direction) for direction in DIRECTIONS) if rows is not None]
+    """Read the archive back as canonical flight records: each once, or after a compaction the
+    latest of each key."""
+    stored = []
+    for direction in DIRECTIONS:
+        rows = _stored(spark, path, direction)
+        if rows is not None:
+            compacted = versioned.latest_batch(spark, _compacted(path, direction)) is not None
+            stored.append((_latest_per_key if compacted else distinct_records)(rows).select(*FLIGHT_RECORD_COLUMNS))
     if not stored:
         raise FileNotFoundError(f"no archived flight records under {path}")
-    return distinct_records(reduce(DataFrame.unionByName, stored)).select(*FLIGHT_RECORD_COLUMNS)
+    return reduce(DataFrame.unionByName, stored)

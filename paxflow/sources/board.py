@@ -30,11 +30,13 @@ BOARD_ROW_COLUMNS = [
 def array_length(body: Column) -> Column:
     """Element count of a body that is one valid JSON array, else null.
 
-    ``json_array_length`` stops at the end of the array; as a field of an object, an array
-    with other text after it no longer parses.
+    Spark's JSON functions stop at the end of the value they read, whatever follows it. So the
+    body must also be all there is in an object and in an array around it: text after the body
+    could end one of them early, but not both.
     """
-    alone = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))) == F.array(F.lit("body"))
-    return F.when(alone, F.json_array_length(body))
+    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))) == F.array(F.lit("body"))
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.when(in_object & in_array, F.json_array_length(body))
 
 
 def readable_condition() -> Column:

@@ -8,6 +8,8 @@ copies agree in every column.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,14 +85,20 @@ def flight_records(arrival_log: DataFrame, departure_log: DataFrame) -> DataFram
     return arrivals_as_records(arrival_log).unionByName(departures_as_records(departure_log))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per log record.
+RECORD_ID = ["direction", "source_partition", "seq"]
+
+
+def distinct_records(records: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """One row per log record, with its id and ``columns`` (all columns by default).
 
     Copies share direction, source partition and seq and agree in every other column,
     so a plain ``distinct`` removes them: it plans as a hash aggregate over the row
     (faster than keeping the first row per key, which needs a sort-based aggregate),
-    and its partial aggregation collapses copies before the shuffle.
+    and its partial aggregation collapses copies before the shuffle. Name the columns that
+    are used, so that no others are read and shuffled.
     """
+    if columns is not None:
+        records = records.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
     return records.distinct()
 
 

@@ -18,6 +18,11 @@ from paxflow.config import FlowSettings
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_join
 from paxflow.plans.results import upsert_results
+from paxflow.streaming.sources import started
+
+
+#: Name of the metrics that the running results observe.
+OBSERVED = "flow"
 
 
 def enriched_stream(finished: DataFrame, capacities: DataFrame, settings: FlowSettings) -> DataFrame:
@@ -31,14 +36,16 @@ def start_running_results(
     checkpoint: str,
     settings: FlowSettings,
     include_missing: bool = True,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the summary as running state and upsert the keyed results per micro-batch.
 
     The summary has one row per direction, country and aircraft type, so complete mode
     re-emits it whole each micro-batch at small cost, and the results written are
-    absolute values: a retried micro-batch writes the same values again.
+    absolute values: a retried micro-batch writes the same values again. ``observed_flow``
+    reads what each micro-batch took in from the returned query.
     """
-    summary = agg.flow_summary(enriched)
+    summary = agg.flow_summary(enriched.observe(OBSERVED, *agg.flow_metrics()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         results = agg.keyed_results(batch, settings)
@@ -46,16 +53,19 @@ def start_running_results(
             results = results.filter(F.col("output") != config.MISSING_AIRCRAFT_TYPES)
         upsert_results(results, results_path)
 
-    return (
-        summary.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return started(summary.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, every)
+
+
+def observed_flow(query: StreamingQuery) -> list[tuple[str, int, int, int]]:
+    """(direction, flights, flights of missing capacity, passengers) that a running or ended
+    query took in, over the micro-batches whose progress Spark still holds (the last 100)."""
+    progress = [p.observedMetrics[OBSERVED].asDict() for p in query.recentProgress if OBSERVED in p.observedMetrics]
+    return agg.metrics_by_direction(*progress)
 
 
-def start_missing_type_log(enriched: DataFrame, log_path: str, checkpoint: str) -> StreamingQuery:
+def start_missing_type_log(
+    enriched: DataFrame, log_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append one record per finished flight of unknown capacity, keyed by its type.
 
     The file sink and the checkpoint together write each record exactly once.
@@ -63,28 +73,16 @@ def start_missing_type_log(enriched: DataFrame, log_path: str, checkpoint: str)
     records = enriched.filter(F.col("capacity").isNull()).select(
         F.col("aircraft_type").alias("key"), "aircraft_type", "direction", "flight_key", "window_start"
     )
-    return (
-        records.writeStream.format("parquet")
-        .option("path", log_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return started(records.writeStream.format("parquet").option("path", log_path), checkpoint, every)
 
 
-def start_missing_types(enriched: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
+def start_missing_types(
+    enriched: DataFrame, output_path: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Emit each aircraft type the first time a flight of it has no capacity.
 
     Streaming deduplication keeps the types already emitted in the state store, so
     a type is emitted once, also across restarts. The state is one row per type.
     """
     types = enriched.filter(F.col("capacity").isNull()).select("aircraft_type").dropDuplicates(["aircraft_type"])
-    return (
-        types.writeStream.format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    return started(types.writeStream.format("parquet").option("path", output_path), checkpoint, every)

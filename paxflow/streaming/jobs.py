@@ -1,9 +1,10 @@
 """Streaming jobs: the passenger estimate run continuously with checkpointed state.
 
 Each ``run_*`` function takes explicit sources and a durable job folder (checkpoints,
-state and outputs, on the cluster's shared storage) and processes everything that has
-landed (``availableNow``), so it can be scheduled, stopped and started again: a
-restart resumes from the checkpoints without counting anything twice.
+state and outputs, on the cluster's shared storage). It processes everything that has
+landed and stops, or with ``every`` (e.g. "10 minutes") starts queries that run until they
+are stopped, and returns them. Either way a restart resumes from the checkpoints without
+counting anything twice.
 
 The functions of (spark, root) run a job over the stored tables in ``root`` in a
 fresh job folder under ``spark.checkpoint.dir`` and return its published result.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from paxflow import schemas
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
@@ -24,21 +26,16 @@ from paxflow.sources.tables import read_table
 from paxflow.streaming import aggregates as running
 from paxflow.sources import versioned
 from paxflow.streaming.flights import finalize_batch, finished_stream, read_finished
-from paxflow.streaming.sources import LandedTable, flight_record_stream, read_stream
+from paxflow.streaming.sources import LandedTable, flight_record_stream, read_stream, started
 
 RESULT_SCHEMA = "output string, key string, value bigint"
 
 
-def _await(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _trigger(writer, every: str | None):
-    """Process what has landed and stop (``every`` None), or keep running with a
-    micro-batch every ``every`` (e.g. "10 minutes")."""
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def _ended(query: StreamingQuery, every: str | None) -> StreamingQuery:
+    """``query``, once it has ended, or at once where it keeps running (``every``)."""
+    if not every:
+        query.awaitTermination()
+    return query
 
 
 # ---------------------------------------------------------------- stage 1: finished flights
@@ -52,21 +49,13 @@ def run_finalize(
     settings: FlowSettings = DEFAULT_SETTINGS,
     max_files_per_trigger: int | None = None,
     every: str | None = None,
-):
-    """Append the flights of newly closed windows to the finished-flight table.
-
-    With ``every`` the query keeps running and is returned; otherwise it processes
-    everything landed so far and stops.
-    """
+) -> StreamingQuery:
+    """Append the flights of newly closed windows to the finished-flight table."""
     records = flight_record_stream(spark, arrivals, departures, max_files_per_trigger)
-    writer = records.writeStream.option("checkpointLocation", f"{job_dir}/checkpoints/finalize").foreachBatch(
+    writer = records.writeStream.foreachBatch(
         lambda batch, batch_id: finalize_batch(batch, batch_id, f"{job_dir}/flights", settings)
     )
-    query = _trigger(writer, every).start()
-    if every:
-        return query
-    _await(query)
-    return None
+    return _ended(started(writer, f"{job_dir}/checkpoints/finalize", every), every)
 
 
 def finished_flights_table(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -83,7 +72,8 @@ def run_results(
     settings: FlowSettings = DEFAULT_SETTINGS,
     include_missing: bool = True,
     missing_log: bool = True,
-) -> None:
+    every: str | None = None,
+) -> list[StreamingQuery]:
     """Fold newly finished flights into the running results (and the missing-type log).
 
     ``capacities`` is the capacity table for this run; it stays fixed while it runs.
@@ -91,17 +81,16 @@ def run_results(
     enriched = running.enriched_stream(finished_stream(spark, f"{job_dir}/flights"), capacities, settings)
     queries = [
         running.start_running_results(
-            enriched, f"{job_dir}/results", f"{job_dir}/checkpoints/results", settings, include_missing
+            enriched, f"{job_dir}/results", f"{job_dir}/checkpoints/results", settings, include_missing, every
         )
     ]
     if missing_log:
         queries.append(
             running.start_missing_type_log(
-                enriched, f"{job_dir}/missing_type_log", f"{job_dir}/checkpoints/missing_type_log"
+                enriched, f"{job_dir}/missing_type_log", f"{job_dir}/checkpoints/missing_type_log", every
             )
         )
-    for query in queries:
-        _await(query)
+    return [_ended(query, every) for query in queries]
 
 
 def published_results(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -109,12 +98,15 @@ def published_results(spark: SparkSession, job_dir: str) -> DataFrame:
     return results if results is not None else spark.createDataFrame([], RESULT_SCHEMA)
 
 
-def run_missing_types(spark: SparkSession, job_dir: str, capacities: DataFrame, settings: FlowSettings) -> None:
+def run_missing_types(
+    spark: SparkSession, job_dir: str, capacities: DataFrame, settings: FlowSettings, every: str | None = None
+) -> StreamingQuery:
     """Emit each aircraft type lacking a capacity once, from the finished flights."""
     enriched = running.enriched_stream(finished_stream(spark, f"{job_dir}/flights"), capacities, settings)
-    _await(
-        running.start_missing_types(enriched, f"{job_dir}/missing_types", f"{job_dir}/checkpoints/missing_types")
+    query = running.start_missing_types(
+        enriched, f"{job_dir}/missing_types", f"{job_dir}/checkpoints/missing_types", every
     )
+    return _ended(query, every)
 
 
 # ---------------------------------------------------------------- board ingestion
@@ -127,16 +119,14 @@ def run_board_ingest(
     job_dir: str,
     settings: FlowSettings = DEFAULT_SETTINGS,
     max_files_per_trigger: int | None = None,
-) -> None:
+    every: str | None = None,
+) -> StreamingQuery:
     """Publish keyed flight records for every newly landed board fetch, once."""
     stream = read_stream(spark, polls, schemas.BOARD_POLLS, max_files_per_trigger)
-    query = (
-        stream.writeStream.option("checkpointLocation", f"{job_dir}/checkpoints/ingest")
-        .foreachBatch(lambda batch, batch_id: write_board_batch(batch, batch_id, f"{job_dir}/ingest", airports, settings))
-        .trigger(availableNow=True)
-        .start()
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: write_board_batch(batch, batch_id, f"{job_dir}/ingest", airports, settings)
     )
-    _await(query)
+    return _ended(started(writer, f"{job_dir}/checkpoints/ingest", every), every)
 
 
 def ingested_records(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -148,8 +138,12 @@ def ingested_records(spark: SparkSession, job_dir: str) -> DataFrame:
 
 
 def run_capacity_table(
-    spark: SparkSession, capacity_log: LandedTable, job_dir: str, max_files_per_trigger: int | None = None
-) -> None:
+    spark: SparkSession,
+    capacity_log: LandedTable,
+    job_dir: str,
+    max_files_per_trigger: int | None = None,
+    every: str | None = None,
+) -> StreamingQuery:
     """Maintain the capacity table from the capacity log stream (upserts, deletes).
 
     The latest record per type is running state (``max_by`` over seq), so copies and
@@ -170,14 +164,8 @@ def run_capacity_table(
         table.write.parquet(f"{attempt}/table")
         versioned.mark_done(spark, root, batch_id, attempt)
 
-    query = (
-        latest.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{job_dir}/checkpoints/capacity")
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _await(query)
+    writer = latest.writeStream.outputMode("complete").foreachBatch(publish)
+    return _ended(started(writer, f"{job_dir}/checkpoints/capacity", every), every)
 
 
 def capacity_table(spark: SparkSession, job_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paxflow import schemas
 from paxflow.sources.logs import arrivals_as_records, departures_as_records
@@ -51,6 +52,23 @@ def read_stream(
     return reader.parquet(table.folder)
 
 
+def read_landed(spark: SparkSession, table: LandedTable, schema: T.StructType) -> DataFrame:
+    """All files of ``table`` that have landed by now, as a batch."""
+    stored = f"{table.folder}/{table.glob}"
+    if "*" not in table.glob:
+        return spark.read.schema(schema).parquet(stored)
+    recursive = "true" if table.recursive else "false"
+    reader = spark.read.schema(schema).option("pathGlobFilter", table.glob).option("recursiveFileLookup", recursive)
+    return reader.parquet(table.folder)
+
+
+def started(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Start a streaming query: with a micro-batch ``every`` so often (e.g. "10 minutes") until
+    it is stopped, or (None) over what has landed."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
 def flight_record_stream(
     spark: SparkSession,
     arrivals: LandedTable,

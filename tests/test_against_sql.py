@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from paxflow.plans import board, board_publish, board_sql, capacity_sql, coverage, coverage_sql, flow, flow_sql, results
-from paxflow.streaming import jobs
+from paxflow.streaming import jobs, live
 from tests.helpers import normalised, spark_rows
 
 TABLES = ["arrival_log", "departure_log", "capacity_log", "capacity_files", "airports", "board_polls"]
@@ -67,6 +67,9 @@ CASES = {
     "missing_types_streaming": (jobs.missing_types_streaming, flow_sql.MISSING_TYPES_SQL),
     "capacity_table_streaming": (jobs.capacity_table_streaming, flow_sql.CAPACITY_LATEST_SQL),
     "board_ingest_streaming": (jobs.board_ingest_streaming, board_sql.BOARD_RECORDS_SQL),
+    "live_board_estimate": (live.live_board_estimate, board_sql.LIVE_RESULTS_SQL),
+    "capacity_history": (results.capacity_history, capacity_sql.CAPACITY_PERIODS_SQL),
+    "missing_types_cleanup": (results.missing_types_cleanup, flow_sql.MISSING_TYPES_CLEARED_SQL),
     "capacity_coverage_daily": (coverage.capacity_coverage_daily, coverage_sql.CAPACITY_COVERAGE_DAILY_SQL),
     "board_log_reconciliation": (coverage.board_log_reconciliation, coverage_sql.BOARD_LOG_RECONCILIATION_SQL),
     "late_records_by_partition": (coverage.late_records_by_partition, coverage_sql.LATE_RECORDS_BY_PARTITION_SQL),

@@ -4,7 +4,7 @@ import contextlib
 import io
 import os
 
-from paxflow.plans import flow
+from paxflow.plans import coverage, flow
 from tests.helpers import as_set
 
 
@@ -44,3 +44,11 @@ def test_one_direction_reads_one_log(spark, data_dir, scratch):
         os.symlink(f"{data_dir}/sf0.001/{table}.parquet", f"{scratch}/{table}.parquet")
     alone = flow.arrivals_by_country(spark, scratch)
     assert as_set(alone) == as_set(flow.arrivals_by_country(spark, f"{data_dir}/sf0.001"))
+
+
+def test_copies_are_removed_over_the_columns_in_use(spark, data_dir):
+    for job in (flow.drop_late_records, flow.tumbling_day_window, coverage.late_records_by_partition):
+        plan = formatted_plan(job(spark, f"{data_dir}/sf0.001"))
+        log_scans = [line for line in plan.splitlines() if line.startswith("ReadSchema") and "record_ts" in line]
+        assert log_scans
+        assert not any("aircraftType" in line or "arrivalTime" in line for line in log_scans)

@@ -10,9 +10,11 @@ from paxflow.functions.timeparse import board_time_seconds
 from paxflow.operators import windows
 from paxflow.operators.aggregates import keyed_results
 from paxflow.plans import flow
+from paxflow.sources import archive
 from paxflow.sources.board import array_length
 from paxflow.sources.kafka import kafka_records
 from paxflow.streaming import jobs
+from tests.helpers import as_set, records, ts
 
 
 def test_replay_with_one_block_and_many_block_partitions(spark):
@@ -30,6 +32,32 @@ def test_replay_with_one_block_and_many_block_partitions(spark):
     )
 
 
+@pytest.mark.parametrize("after", ["}", "} <html>", "]", "] <html>", ", 1", ', "b": 2', "]}", "}]", " x"])
+def test_text_after_an_array_is_rejected_whatever_it_closes(spark, after):
+    row = spark.range(1).select(array_length(F.lit('[{"a": 1}]' + after)), array_length(F.lit(' [{"a": 1}, 2]\n')))
+    assert tuple(row.first()) == (None, 2)
+
+
+def test_old_increment_added_after_compaction_changes_nothing(spark, scratch):
+    path = f"{scratch}/archive"
+    days = [
+        records(spark, [{"flight_key": key, "seq": 10 * day + k, "record_ts": ts(f"2024-10-0{day}")} for k, key in enumerate("aab")])
+        for day in (1, 2)
+    ]
+    for day in days:
+        archive.write_archive(spark, day, path)
+    archive.compact_archive(spark, path)
+    before = as_set(archive.read_archive(spark, path), "flight_key", "seq")
+    assert before == {("a", 21), ("b", 22)}
+    archive.write_archive(spark, days[0], path)
+    assert archive.read_archive(spark, path).count() == 2
+    assert as_set(archive.read_archive(spark, path), "flight_key", "seq") == before
+    newer = records(spark, [{"flight_key": "b", "seq": 40, "record_ts": ts("2024-10-04")}])
+    archive.write_archive(spark, newer, path)
+    archive.compact_archive(spark, path)
+    assert as_set(archive.read_archive(spark, path), "flight_key", "seq") == {("a", 21), ("b", 40)}
+
+
 def test_text_after_an_array_or_a_time_is_rejected(spark):
     row = spark.range(1).select(
         array_length(F.lit('[{"a": 1}] <html>')),
