@@ -21,6 +21,7 @@ Defined results for odd input: a null text is an empty one and has no ids.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import tempfile
 import uuid
@@ -33,11 +34,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from paxflow.llm.encoding import CACHED_PIECES, groups_of
+from paxflow.llm.encoding import groups_of
 
 #: How texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Bounds of a worker's memory: remembered pieces, characters looked at together, bytes merged together.
+CACHED_PIECES = 500_000
+GROUP_CHARS = 1_000_000
+MERGE_BYTES = 500_000
+DATABASE_MEMORY = "200MB"
+
 #: Stands for the rank of two tokens that don't merge.
 NO_PAIR = 2**31 - 1
 
@@ -102,7 +109,7 @@ class TableBpe:
         self._stretch = 2 * max(map(len, tokens))
         # DuckDB makes this folder when a query outgrows the memory, and removes it again.
         spill = os.path.join(tempfile.gettempdir(), f"bpe-tables-{uuid.uuid4().hex}")
-        self._db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": spill})
+        self._db = duckdb.connect(config={"threads": 1, "memory_limit": DATABASE_MEMORY, "temp_directory": spill})
         loaded = pa.table({"id": pa.array(ids, pa.int32()), "token": pa.array(tokens, pa.binary())})
         self._db.register("loaded", loaded)
         self._db.execute("CREATE TABLE vocabulary AS SELECT * FROM loaded")
@@ -111,16 +118,16 @@ class TableBpe:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text, as little-endian 32-bit integers."""
-        for group in groups_of(texts):
+        for group in groups_of(texts, GROUP_CHARS):
             pieces = [self._pattern.findall(text) for text in group]
-            if len(self._known) > CACHED_PIECES:
-                self._known = {}
             known = self._known
+            if len(known) > CACHED_PIECES:  # keep what is in use
+                self._known = known = {piece: known[piece] for text in pieces for piece in text if piece in known}
             self._learn(list({piece for text in pieces for piece in text if piece not in known}))
             for text in pieces:
                 yield b"".join(map(known.__getitem__, text))
 
-    def _learn(self, pieces: list[str], bytes_at_once: int = 500_000) -> None:
+    def _learn(self, pieces: list[str], bytes_at_once: int = MERGE_BYTES) -> None:
         merging: list[tuple[str, bytes]] = []
         waiting = 0
         for piece in pieces:
@@ -199,16 +206,28 @@ def table_bpe(ranks_path: str, pattern: str) -> TableBpe:
 
 
 def encode_and_decode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """(doc_id, ids, decoded) of every document; ids are little-endian 32-bit integers."""
+    """(doc_id, ids, ids_sha256, decoded) of every document.
+
+    ``ids`` are little-endian 32-bit integers, ``ids_sha256`` is the digest of their decimal
+    forms, joined by commas.
+    """
+
+    def digest(ids: bytes) -> str:
+        return hashlib.sha256(",".join(map(str, np.frombuffer(ids, "<u4").tolist())).encode()).hexdigest()
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = table_bpe(ranks_path, pattern)
         for batch in batches:
             start, names = 0, batch.column("doc_id")
-            for group in groups_of(text.as_py() for text in batch.column("text")):
+            for group in groups_of((text.as_py() for text in batch.column("text")), GROUP_CHARS):
                 ids = list(bpe.encode(group))
-                columns = [names.slice(start, len(group)), pa.array(ids, pa.binary()), pa.array(bpe.decode(ids), pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+                columns = [
+                    names.slice(start, len(group)),
+                    pa.array(ids, pa.binary()),
+                    pa.array(map(digest, ids), pa.string()),
+                    pa.array(bpe.decode(ids), pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "ids_sha256", "decoded"])
                 start += len(group)
 
-    return documents.select("doc_id", "text").mapInArrow(convert, "doc_id long, ids binary, decoded binary")
+    return documents.select("doc_id", "text").mapInArrow(convert, "doc_id long, ids binary, ids_sha256 string, decoded binary")

@@ -38,13 +38,13 @@ def byte_values() -> dict[str, int]:
     return {_LETTERS.get(byte, chr(byte)): byte for byte in range(256)}
 
 
-def groups_of(texts: Iterable[str | None]) -> Iterator[list[str]]:
-    """``texts`` (null as empty) in runs of a few million characters."""
+def groups_of(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator[list[str]]:
+    """``texts`` (null as empty) in runs of about ``chars`` characters."""
     group, size = [], 0
     for text in texts:
         group.append(text or "")
         size += len(group[-1])
-        if size > GROUP_CHARS:
+        if size > chars:
             yield group
             group, size = [], 0
     if group:

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.llm import bpe_tables, lattice_lm, packing, quality_classifier, quality_rules, simhash, source_mix, spelling_variants, suffix_dedup, supervised, token_alignment, token_records, toxicity, vector_search
@@ -75,17 +72,6 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), PACKING_END_ID)
 
 
-def _comma_joined_sha256(ids: Column) -> Column:
-    """SHA-256 of the decimal ids, joined by commas."""
-
-    @F.arrow_udf("string")
-    def digest(column: pa.Array) -> pa.Array:
-        joined = (",".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())) for i in column)
-        return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in joined], pa.string())
-
-    return digest(ids)
-
-
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document in token tables; digests of the ids and of the text."""
     converted = bpe_tables.encode_and_decode(
@@ -94,7 +80,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return converted.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        _comma_joined_sha256(F.col("ids")).alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
