@@ -13,6 +13,11 @@ byte covered by a repeated string is removed. Strings never cross documents.
    bytes, and longer ties are resolved by ranks computed before for the suffixes at a
    difference cover's residues. Any two suffixes reach such ranked places after the same
    number of bytes, fewer than ``COVER``.
+   An anchor that is very frequent, like one in a common phrase, would make one huge bucket.
+   Its stretches are cut into ``HOT_PARTS`` by the distance between string and anchor, and each
+   part goes to a bucket named by all the bytes that its strings share, far more than the
+   anchor. What still exceeds a block is first dealt out by the strings' hashes, so that only
+   strings with an equal hash are sorted together.
 3. Neighbours in sorted order that agree on ``length`` bytes are repeated strings. Their
    places go back to the documents, where the bytes are cut out.
 
@@ -40,6 +45,9 @@ GRAM = 32
 COVER = 40
 BLOCK_BYTES = 2_000_000
 FLUSH_ROWS = 50_000
+#: Anchors that occur more often have their stretches cut into so many parts.
+HOT_ANCHOR = 1_000
+HOT_PARTS = 4
 
 
 def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,7 +95,11 @@ class SuffixBlock:
 
     def __init__(self, text: np.ndarray, stops: np.ndarray, length: int):
         """``stops[i]`` is the end of the stretch that place i belongs to."""
+        if length < 2 * COVER:
+            raise ValueError(f"strings of {length} bytes are too short, {2 * COVER} is the least")
         self._length = length
+        # Ranks stand for strings of whole covers, as only those lead from residue to residue.
+        self._ranked = (length - COVER) // COVER * COVER
         padded = np.concatenate((text, np.zeros(length + 8, np.uint8))).astype(np.uint64)
         words = padded[: len(text) + length].copy()
         for k in range(1, 8):
@@ -117,7 +129,7 @@ class SuffixBlock:
         return places, groups
 
     def _rank_cover(self) -> np.ndarray:
-        """Ranks of the strings of ``length - COVER`` bytes at the cover's residues, by place."""
+        """Ranks of the strings of ``_ranked`` bytes at the cover's residues, by place."""
         cover, _ = difference_cover(COVER)
         everywhere = np.arange(len(self._stops))
         sampled = everywhere[np.isin(everywhere % COVER, cover)]
@@ -128,8 +140,8 @@ class SuffixBlock:
             _, keys = np.unique(keys * (len(sampled) + 1) + word, return_inverse=True)
         ranks[sampled] = keys + 1
         known = COVER
-        while known < self._length - COVER:  # ranks of longer strings from two overlapping shorter ones
-            step = min(known, self._length - COVER - known)
+        while known < self._ranked:  # ranks of longer strings from two shorter ones
+            step = min(known, self._ranked - known)
             _, keys = np.unique(ranks[sampled] * (len(sampled) + 2) + ranks[sampled + step], return_inverse=True)
             ranks[sampled] = keys + 1
             known += step
@@ -141,7 +153,7 @@ class SuffixBlock:
             self._ranks = self._rank_cover()
         step = difference_cover(COVER)[1][a % COVER, b % COVER]
         result = np.sign(self._ranks[a + step] - self._ranks[b + step])
-        for offset in range(self._length - COVER, self._length, 8):
+        for offset in (*range(self._ranked, self._length - 8, 8), self._length - 8):
             tied = np.flatnonzero(result == 0)
             x, y = self._words[a[tied] + offset], self._words[b[tied] + offset]
             result[tied] = (x > y).astype(np.int64) - (x < y)
@@ -188,6 +200,56 @@ def _sorted_block(rows: list[tuple[int, int, int, bytes]], length: int) -> Itera
             yield row[0], row[1], np.stack(runs(mine), axis=1).astype("<i4").tobytes()
 
 
+def _dealt_block(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, bytes]]:
+    """What ``_sorted_block`` finds, for more text than fits a block.
+
+    Equal strings have equal hashes. So strings whose hash is unique are not repeated, and the
+    others are sorted a block at a time, in the order of their hashes.
+    """
+    counts = np.array([len(row[3]) - length + 1 for row in rows])
+    edges = np.cumsum(counts) - counts
+    hashes = np.concatenate([SpanHashes(np.frombuffer(row[3], np.uint8)).windows(length) for row in rows])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    order, hashes = order[shared], hashes[shared]
+    firsts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])) if len(order) else order
+    repeated = np.repeat(np.array([row[2] for row in rows]) > 1, counts)
+    at_once, begin = max(2, BLOCK_BYTES // length), 0
+    while begin < len(order):
+        end = min(begin + at_once, len(order))
+        group = firsts[np.searchsorted(firsts, begin, "right") - 1]
+        last = firsts[np.searchsorted(firsts, end, "right") - 1]
+        if end < len(order) and last > begin:  # a group is only cut where it is longer than a block
+            end = last
+        chosen = order[begin:end] if group == begin else np.append(order[group], order[begin:end])
+        row_of = np.searchsorted(edges, chosen, "right") - 1
+        texts = [rows[row][3][start : start + length] for row, start in zip(row_of.tolist(), (chosen - edges[row_of]).tolist())]
+        starts = np.arange(len(texts)) * length
+        block = SuffixBlock(np.frombuffer(b"".join(texts), np.uint8), np.repeat(starts + length, length), length)
+        repeated[chosen] |= block.repeated(starts, np.ones(len(texts), np.int64))
+        begin = end
+    for row, edge, count in zip(rows, edges.tolist(), counts.tolist()):
+        mine = repeated[edge : edge + count]
+        if mine.any():
+            yield row[0], row[1], np.stack(runs(mine), axis=1).astype("<i4").tobytes()
+
+
+def _parts(place: int, first: int, last: int, length: int, hot: bool) -> Iterator[tuple[int, int, int, int]]:
+    """Cut the starts ``first`` to ``last`` that an anchor serves: (first, last, and the bytes that
+    all strings of the part share, from and to). Equal strings fall into the same part."""
+    if not hot:
+        yield first, last, place, place + GRAM
+        return
+    farthest = length - GRAM
+    cuts = [k * (farthest + 1) // HOT_PARTS for k in range(HOT_PARTS + 1)]
+    for nearest, beyond in zip(cuts, cuts[1:]):
+        begin, end = max(first, place - beyond + 1), min(last, place - nearest)
+        if begin <= end:
+            yield begin, end, place - nearest, place - beyond + 1 + length
+
+
 def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
     """(anchor, row, place) of every anchor of every text."""
 
@@ -208,13 +270,13 @@ def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
-    """The stretch of text around each repeated anchor, named by a 128-bit digest.
+    """The stretches of text around each repeated anchor, named by a 128-bit digest.
 
-    Without bytes: (row, start, key, key2) of every stretch. With bytes: (anchor, key,
+    Without bytes: (row, start, key, key2) of every stretch. With bytes: (bucket, key,
     key2, copies, bytes), equal stretches of a task merged, so that a text with a million
     copies is sent once by each task.
     """
-    schema = "anchor long, key long, key2 long, copies long, bytes binary" if with_bytes else "row long, start int, key long, key2 long"
+    schema = "bucket long, key long, key2 long, copies long, bytes binary" if with_bytes else "row long, start int, key long, key2 long"
     types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
     fields = [(name, types[kind]) for name, kind in (field.split() for field in schema.split(", "))]
 
@@ -229,24 +291,27 @@ def _stretches(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
             columns = (batch.column("row"), batch.column("text").cast(pa.binary()), batch.column("places"))
             for row, text, wanted in zip(*(column.to_pylist() for column in columns)):
                 text = text or b""
-                hashes, places, first, last = anchors(np.frombuffer(text, np.uint8), length)
-                chosen = np.isin(places, wanted)
-                for anchor, place, start, stop in zip(*(x[chosen].tolist() for x in (hashes, places, first, last))):
-                    part = text[start : stop + length]
-                    key = struct.unpack("<qq", xxhash.xxh3_128_digest(part, seed=place - start))
-                    if with_bytes:
-                        parts[key] = (anchor, part)
-                        copies[key] += 1
-                    else:
-                        rows.append((row, start, *key))
+                _, places, first, last = anchors(np.frombuffer(text, np.uint8), length)
+                hot = {found["place"]: found["hot"] for found in wanted}
+                chosen = np.isin(places, list(hot))
+                for place, begin, end in zip(*(x[chosen].tolist() for x in (places, first, last))):
+                    for start, stop, common, common_end in _parts(place, begin, end, length, hot[place]):
+                        part = text[start : stop + length]
+                        key = struct.unpack("<qq", xxhash.xxh3_128_digest(part, seed=place - start))
+                        if with_bytes:
+                            bucket = xxhash.xxh3_64_intdigest(text[common:common_end], seed=place - common) - (1 << 63)
+                            parts[key] = (bucket, part)
+                            copies[key] += 1
+                        else:
+                            rows.append((row, start, *key))
                 if len(rows) > FLUSH_ROWS:
                     yield filled(rows)
                     rows = []
                 if len(copies) > FLUSH_ROWS:
-                    yield filled([(anchor, *key, copies[key], part) for key, (anchor, part) in parts.items()])
+                    yield filled([(bucket, *key, copies[key], part) for key, (bucket, part) in parts.items()])
                     parts, copies = {}, Counter()
         if copies:
-            rows = [(anchor, *key, copies[key], part) for key, (anchor, part) in parts.items()]
+            rows = [(bucket, *key, copies[key], part) for key, (bucket, part) in parts.items()]
         if rows:
             yield filled(rows)
 
@@ -258,28 +323,29 @@ def _repeated_starts(stretches: DataFrame, length: int) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def blocks() -> Iterator[list[list]]:
-            rows, size, anchor = [], 0, None
+            rows, size, latest = [], 0, None
             for batch in batches:
                 for bucket, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                    if bucket == anchor and rows[-1][:2] == row[:2]:  # the same stretch from another task
+                    if bucket == latest and rows[-1][:2] == row[:2]:  # the same stretch from another task
                         rows[-1][2] += row[2]
                         continue
-                    if size > BLOCK_BYTES and bucket != anchor:  # a bucket is never split
+                    if size > BLOCK_BYTES and bucket != latest:  # a block holds whole buckets
                         yield rows
                         rows, size = [], 0
                     rows.append(row)
                     size += len(row[3])
-                    anchor = bucket
+                    latest = bucket
             if rows:
                 yield rows
 
         for rows in blocks():
-            found = list(_sorted_block(rows, length))
+            large = sum(len(row[3]) for row in rows) > 4 * BLOCK_BYTES
+            found = list((_dealt_block if large else _sorted_block)(rows, length))
             if found:
                 kinds = (pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], ["key", "key2", "runs"])
 
-    dealt = stretches.repartition("anchor").sortWithinPartitions("anchor", "key", "key2")
+    dealt = stretches.repartition("bucket").sortWithinPartitions("bucket", "key", "key2")
     return dealt.mapInArrow(sort, "key long, key2 long, runs binary")
 
 
@@ -290,8 +356,9 @@ def repeated_spans(documents: DataFrame, run: RunTables, length: int = 200) -> D
     texts are dealt out by row once; all joins below share that exchange.
     """
     found = run.save("anchors", _anchor_rows(documents, length))
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = run.save("places", found.join(repeated, "anchor").groupBy("row").agg(F.collect_list("place").alias("places")))
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    wanted = F.struct("place", (F.col("n") > HOT_ANCHOR).alias("hot"))
+    places = run.save("places", found.join(repeated, "anchor").groupBy("row").agg(F.collect_list(wanted).alias("places")))
     suspects = documents.join(places, "row")
     starts = _repeated_starts(_stretches(suspects, length, with_bytes=True), length)
     spans = (
