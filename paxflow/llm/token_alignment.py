@@ -40,7 +40,7 @@ from tokenizers import Tokenizer
 from paxflow.llm.encoding import PieceEncoder, byte_values
 from paxflow.llm.tables import RunTables
 
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 500_000
 CACHED_PIECES = 200_000
 SPACE_MARK = "▁"
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
