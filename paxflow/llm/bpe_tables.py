@@ -40,8 +40,8 @@ from paxflow.llm.encoding import groups_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bounds of a worker's memory: remembered pieces, characters looked at together, bytes merged together.
-CACHED_PIECES = 500_000
-GROUP_CHARS = 1_000_000
+CACHED_PIECES = 1_000_000
+GROUP_CHARS = 2_000_000
 MERGE_BYTES = 500_000
 DATABASE_MEMORY = "200MB"
 
