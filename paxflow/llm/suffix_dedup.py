@@ -356,7 +356,8 @@ def repeated_spans(documents: DataFrame, run: RunTables, length: int = 200) -> D
     texts are dealt out by row once; all joins below share that exchange.
     """
     found = run.save("anchors", _anchor_rows(documents, length))
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join deals out both sides itself and can split a frequent anchor.
+    repeated = run.save("repeated-anchors", found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     wanted = F.struct("place", (F.col("n") > HOT_ANCHOR).alias("hot"))
     places = run.save("places", found.join(repeated, "anchor").groupBy("row").agg(F.collect_list(wanted).alias("places")))
     suspects = documents.join(places, "row")
