@@ -22,7 +22,7 @@ def minutes(n):
 
 
 def example_rows():
-    """Flights of the published example; numbers, types and countries are made up."""
+    """Flights of the worked example whose totals the estimate must give; the last arrival only moves the clock on."""
     rows = []
     for i in range(5):
         rows.append(dict(direction="arrival", seq=i, number="TK 403", aircraft_type="B738", country="TK", record_ts=minutes(i)))
