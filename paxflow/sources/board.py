@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paxflow.config import ARRIVAL, DEPARTURE
+from paxflow.functions.jsontext import is_one_value
 from paxflow.schemas import ARRIVAL_ENTRY_FIELDS, BOARD_ENTRY, DEPARTURE_ENTRY_FIELDS
 
 BOARD_ROW_COLUMNS = [
@@ -28,15 +29,8 @@ BOARD_ROW_COLUMNS = [
 
 
 def array_length(body: Column) -> Column:
-    """Element count of a body that is one valid JSON array, else null.
-
-    Spark's JSON functions stop at the end of the value they read, whatever follows it. So the
-    body must also be all there is in an object and in an array around it: text after the body
-    could end one of them early, but not both.
-    """
-    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}"))) == F.array(F.lit("body"))
-    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.when(in_object & in_array, F.json_array_length(body))
+    """Element count of a body that is one valid JSON array, else null."""
+    return F.when(is_one_value(body), F.json_array_length(body))
 
 
 def readable_condition() -> Column:

@@ -3,75 +3,43 @@ of them to the keyed capacity log."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PAIRS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("position", T.IntegerType()),
-            T.StructField("aircraft_type", T.StringType()),
-            T.StructField("capacity", T.IntegerType()),
-            T.StructField("raw_value", T.StringType()),
-        ]
-    )
-)
+from paxflow.functions.jsontext import is_one_value
 
 
-def capacity_file_parser():
-    """A function from one capacity file body to its pairs, or None if not an object.
+def _pairs(body: Column) -> Column:
+    """The pairs of a body that is one JSON object: (key, value, text), else null.
 
-    A repeated key keeps its later value; a value is a capacity only when it is a JSON
-    integer within 32 bits (not a string such as "180", not 120.0, not true). The
-    function is built here, with its imports inside, so that Spark ships it to Python
-    workers by value and they need nothing but the standard library.
+    ``value`` keeps its JSON type, which tells 180 from "180" and 120 from 120.0; ``text`` is the
+    value as written. A repeated key gives a pair for each of its values.
     """
-
-    def pairs_of(body):
-        import json
-
-        if body is None:
-            return None
-        try:
-            table = json.loads(body)
-        except ValueError:
-            return None
-        if not isinstance(table, dict):
-            return None
-        pairs = []
-        for position, (key, value) in enumerate(table.items()):
-            is_int = isinstance(value, int) and not isinstance(value, bool)
-            capacity = value if is_int and -(2**31) <= value <= 2**31 - 1 else None
-            pairs.append(
-                {"position": position, "aircraft_type": key, "capacity": capacity, "raw_value": json.dumps(value)}
-            )
-        return pairs
-
-    return pairs_of
-
-
-def _capacity_pairs_udf():
-    parse = capacity_file_parser()
-
-    def capacity_pairs(bodies: pd.Series) -> pd.Series:
-        return bodies.map(parse)
-
-    return F.pandas_udf(capacity_pairs, PAIRS)
-
-
-# Arrow-batched parse of capacity file bodies into (position, type, capacity) pairs.
-# Spark's JSON reader cannot tell the string "180" from the integer 180 once both are
-# read as text, and it rejects repeated keys in a map; bodies are small files.
-capacity_pairs = _capacity_pairs_udf()
+    typed = F.from_json(body, "map<string,variant>")
+    written = F.from_json(body, "map<string,string>")
+    pairs = F.arrays_zip(
+        F.map_keys(typed).alias("key"), F.map_values(typed).alias("value"), F.map_values(written).alias("text")
+    )
+    return F.when(is_one_value(body), pairs)
 
 
 def capacity_seed_load(capacity_files: DataFrame) -> DataFrame:
-    """One row per saved file and distinct key: (file_id, aircraft_type, capacity, ...)."""
-    return capacity_files.select(
-        "file_id", "saved_at", F.explode(capacity_pairs(F.col("body"))).alias("_pair")
-    ).select("file_id", "saved_at", "_pair.*")
+    """One row per saved file and distinct key: (file_id, saved_at, position, aircraft_type, capacity, raw_value).
+
+    A repeated key keeps its last value, and a file that is stored twice counts once. A value is
+    a capacity only when it is a JSON integer within 32 bits: not "180", 120.0 or true. Bodies
+    that are not one JSON object give no rows, nor do those that repeat a name in a nested object.
+    """
+    pairs = capacity_files.select("file_id", "saved_at", F.posexplode(_pairs(F.col("body"))).alias("position", "_pair"))
+    value = F.col("_pair.value")
+    kind = F.schema_of_variant(value)
+    pair = F.struct(
+        "position",
+        F.when(kind == "BIGINT", F.try_variant_get(value, "$", "int")).alias("capacity"),
+        F.when(kind.isin("STRING", "VOID"), F.to_json(value)).otherwise(F.col("_pair.text")).alias("raw_value"),
+    )
+    last = pairs.groupBy("file_id", "saved_at", F.col("_pair.key").alias("aircraft_type")).agg(F.max(pair).alias("_last"))
+    return last.select("file_id", "saved_at", "_last.position", "aircraft_type", "_last.capacity", "_last.raw_value")
 
 
 def current_capacity_file(capacity_files: DataFrame) -> DataFrame:

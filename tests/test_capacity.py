@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paxflow.operators.capacity import capacity_as_of, capacity_latest
 from paxflow.plans.results import capacity_seed_publish
-from paxflow.sources.capacity import capacity_file_parser, capacity_publish_records, capacity_seed_load
+from paxflow.sources.capacity import capacity_publish_records, capacity_seed_load
 from tests.helpers import as_set, ts
 
 LOG_DDL = "seq bigint, record_ts timestamp, aircraft_type string, capacity int"
@@ -35,13 +35,26 @@ def test_seq_decides_not_publish_time_and_keys_are_exact(spark):
     assert as_set(capacity_latest(log(spark, rows))) == {("A320", 170), (" A320", 1), ("a320", 2), ("K11M", 0)}
 
 
-def test_saved_file_pairs_follow_json_rules():
-    body = '{"A": 98, "B": "180", "C": 120.0, "D": null, "A": 99, "E ": 3000000000, "F": true, "G": -5}'
-    parse = capacity_file_parser()
-    pairs = {p["aircraft_type"]: p["capacity"] for p in parse(body)}
-    assert pairs == {"A": 99, "B": None, "C": None, "D": None, "E ": None, "F": None, "G": -5}
-    assert parse("{not json") is None
-    assert parse("[1, 2]") is None
+def test_saved_file_pairs_follow_json_rules(spark):
+    bodies = [
+        '{"A": 98, "B": "180", "C": 120.0, "D": null, "A": 99, "E ": 3000000000, "F": true, "G": -5, "H": 1e2}',
+        "{not json",
+        "[1, 2]",
+        '{"A": 1} {"B": 2}',
+        "{}",
+        "",
+        None,
+    ]
+    files = spark.createDataFrame(
+        [(k, ts("2024-01-01 00:00"), body) for k, body in enumerate(bodies)], "file_id bigint, saved_at timestamp, body string"
+    )
+    rows = capacity_seed_load(files.union(files)).collect()
+    assert len(rows) == 8 and {r["file_id"] for r in rows} == {0}
+    assert {r["aircraft_type"]: r["capacity"] for r in rows} == {
+        "A": 99, "B": None, "C": None, "D": None, "E ": None, "F": None, "G": -5, "H": None
+    }
+    written = {r["aircraft_type"]: r["raw_value"] for r in rows}
+    assert (written["B"], written["C"], written["D"], written["F"]) == ('"180"', "120.0", "null", "true")
 
 
 def test_seed_load_gives_one_row_per_file_and_key(spark):
