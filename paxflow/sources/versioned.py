@@ -50,13 +50,17 @@ def new_attempt(root: str, batch_id: int) -> str:
     return f"{batch_dir(root, batch_id)}/attempt={uuid.uuid4().hex}"
 
 
-def _batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of all steps begun, ascending, from one listing."""
-    fs, hadoop_path = _fs(spark, root)
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it doesn't exist."""
+    fs, hadoop_path = _fs(spark, path)
     if not fs.exists(hadoop_path):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    return sorted(int(name.split("=", 1)[1]) for name in names if name.startswith("batch="))
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def _batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of all steps begun, ascending, from one listing."""
+    return sorted(int(name.split("=", 1)[1]) for name in child_names(spark, root) if name.startswith("batch="))
 
 
 def finished_batches(spark: SparkSession, root: str, after: int = -1) -> list[int]:

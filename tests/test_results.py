@@ -13,7 +13,7 @@ from paxflow.plans.results import (
 )
 from paxflow.functions.wire import wire_encode
 from paxflow.sources.airports import InvalidAirportDictionary, airport_dimension
-from paxflow.sources.archive import compact_archive, read_archive, write_archive
+from paxflow.sources.archive import compact_archive, latest_by_key, read_archive, write_archive
 from paxflow.sources.kafka import kafka_records
 from paxflow.sources.logs import decode_flight_records
 from tests.helpers import as_set, records, spark_rows, ts
@@ -86,6 +86,27 @@ def test_archive_keeps_what_was_added_before(spark, scratch):
     assert as_set(read_archive(spark, path), "flight_key", "seq") == {("A", 3), ("B", 2), ("D", 1), ("C", 4)}
 
 
+def test_compaction_shuffles_only_what_was_added(spark, scratch):
+    path, t = f"{scratch}/archive", ts("2024-10-01 00:00")
+    day = [records(spark, [{"seq": 100 * n + k, "flight_key": f"F{k * (n + 1)}", "record_ts": t} for k in range(40)]) for n in range(3)]
+    latest = {f"F{k * (n + 1)}": 100 * n + k for n in range(3) for k in range(40)}
+    write_archive(spark, day[0], path)
+    compact_archive(spark, path, buckets=4)
+    write_archive(spark, day[1], path)
+    write_archive(spark, day[2], path)
+    merged = latest_by_key(spark, path, "arrival", 4)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    stored, added = plan.split("Union", 1)[1].split("Bucketed: true", 1)
+    assert "Exchange" not in plan.split("Union", 1)[0] + stored and "Exchange" in added
+    compact_archive(spark, path)
+    assert {r["flight_key"]: r["seq"] for r in read_archive(spark, path).collect()} == latest
+    write_archive(spark, day[0], path)
+    compact_archive(spark, path, buckets=3)
+    held = read_archive(spark, path)
+    assert held.count() == len(latest) and {r["flight_key"]: r["seq"] for r in held.collect()} == latest
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("paxflow_")]
+
+
 def test_airport_dictionary_with_repeated_or_missing_codes_fails(spark):
     ddl = "iata string, icao string, name string, city string, country string, tz string"
     good = spark.createDataFrame([("IST", "LTFM", "Istanbul", None, "TR", None), ("XXX", "XXXX", "Nowhere", None, "", None)], ddl)
