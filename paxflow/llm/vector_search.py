@@ -3,17 +3,18 @@
 A vector is cut into blocks of dimensions. Each block gives every candidate a partial
 score, and the partial scores add up to the total. For every query:
 
-1. Each task gathers the candidates with the highest partial scores of each block, with
-   their totals. The k-th highest total found this way is a safe cutoff: the true k-th
-   result can't score less.
+1. Each task scores its candidates by the first block alone, lists the best of them, and
+   works out the totals of just these. The k-th highest total found this way is a safe
+   cutoff: the true k-th result can't score less.
 2. The cutoff, divided evenly by the number of blocks, goes back to the tasks. A total at or
    above the cutoff needs at least one partial score at or above that share, so all other
    candidates are passed over.
 3. The totals of what is left are resolved exactly, those under the cutoff are dropped, and
    the k best are kept, equal scores by smaller id.
 
-Queries are a stated set of rows. They are dealt into blocks of bounded size, and every
-block meets every chunk of candidates in a task of its own, so no table is ever held whole.
+Only phase 2 multiplies whole vectors, so the search costs little more than one pass over
+all scores. Queries are a stated set of rows. They are dealt into blocks of bounded size, and
+every block meets every chunk of candidates, so no table is ever held whole.
 
 Defined results for odd input: vectors that are null or empty, or that hold a null or
 non-finite component, take no part; vectors only meet others of their length; a query is
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from paxflow.llm.tables import RunTables
 
 SCORES = "query_id long, vec_id long, score long"
+QUERIES_AT_ONCE = 256  # scores of this many queries with one chunk are held at a time
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -57,13 +59,33 @@ def _packed(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.mapInArrow(pack, ", ".join(["size int", "numbers binary", *(f"{name} binary" for name in names)]))
 
 
-def _partial_scores(queries: np.ndarray, vectors: np.ndarray, blocks: int) -> list[np.ndarray]:
-    """Scores of every query and vector for each block of dimensions, exact."""
-    largest = int(np.abs(queries).max()) * int(np.abs(vectors).max()) * queries.shape[1]
-    kind = np.float64 if largest < 1 << 53 else np.int64  # doubles are exact up to 2**53, and much faster
+def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of every query with every vector, over the dimensions given."""
+    return queries @ vectors.T
+
+
+def _listed(queries: np.ndarray, vectors: np.ndarray, blocks: int, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phase 1: for each query, places and totals of the best vectors by the first block.
+
+    One more than k are listed, as the query itself may be among them.
+    """
+    width = -(-queries.shape[1] // blocks)
+    for query, partial in zip(queries, _scores(queries[:, :width], vectors[:, :width])):
+        places = np.argpartition(-partial, min(k, len(partial) - 1))[: k + 1]
+        yield places, vectors[places] @ query
+
+
+def _reaching(
+    queries: np.ndarray, vectors: np.ndarray, blocks: int, cutoffs: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Phases 2 and 3: for each query, places and totals of the vectors that reach its cutoff."""
     cuts = np.linspace(0, queries.shape[1], blocks + 1).astype(int)
-    queries, vectors = queries.astype(kind), vectors.astype(kind)
-    return [queries[:, a:b] @ vectors[:, a:b].T for a, b in zip(cuts, cuts[1:])]
+    partial = [_scores(queries[:, a:b], vectors[:, a:b]) for a, b in zip(cuts, cuts[1:])]
+    for row, cutoff in enumerate(cutoffs):
+        share_reached = np.logical_or.reduce([scores[row] * blocks >= cutoff for scores in partial])
+        places = np.flatnonzero(share_reached)
+        totals = sum(scores[row, places] for scores in partial)
+        yield places[totals >= cutoff], totals[totals >= cutoff]
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -75,38 +97,40 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-def _searched(chunks: DataFrame, queries: DataFrame, k: int, blocks: int, cut: bool) -> DataFrame:
-    """The k best of what each task finds for each query: phase 1, or with cutoffs phase 2."""
+def _search_pair(pair: dict, k: int, blocks: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The k best (query ids, vector ids, scores) of one chunk for each query of one block.
+
+    With cutoffs this is phase 2, without them phase 1.
+    """
+    array = {name: np.frombuffer(data, np.int64) for name, data in pair.items() if isinstance(data, bytes)}
+    ids, query_ids = array["vec_id"], array["query_id"]
+    vectors, queries = array["numbers"].reshape(-1, pair["size"]), array["query_numbers"].reshape(-1, pair["size"])
+    largest = int(np.abs(queries).max()) * int(np.abs(vectors).max()) * pair["size"]
+    kind = np.float64 if largest < 1 << 53 else np.int64  # doubles are exact up to 2**53, and much faster
+    vectors, queries = vectors.astype(kind), queries.astype(kind)
+    for first in range(0, len(query_ids), QUERIES_AT_ONCE):
+        some = slice(first, first + QUERIES_AT_ONCE)
+        if "cutoff" in array:
+            found = _reaching(queries[some], vectors, blocks, array["cutoff"][some])
+        else:
+            found = _listed(queries[some], vectors, blocks, k)
+        for query, (places, totals) in zip(query_ids[some], found):
+            other = ids[places] != query
+            places, totals = places[other], totals[other]
+            best = _best(ids[places], totals, k)
+            yield np.full(len(best), query), ids[places[best]], totals[best].astype(np.int64)
+
+
+def _searched(chunks: DataFrame, queries: DataFrame, k: int, blocks: int) -> DataFrame:
+    """The k best of what each task finds for each query."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in batch.to_pylist():
-                if pair["size"] != pair["query_size"]:
-                    continue
-                array = {name: np.frombuffer(data, np.int64) for name, data in pair.items() if isinstance(data, bytes)}
-                ids, query_ids = array["vec_id"], array["query_id"]
-                partial = _partial_scores(
-                    array["query_numbers"].reshape(-1, pair["size"]), array["numbers"].reshape(-1, pair["size"]), blocks
-                )
-                total = sum(partial)
-                found = []
-                for row, query in enumerate(query_ids.tolist()):
-                    other = ids != query
-                    if cut:
-                        cutoff = array["cutoff"][row]
-                        reached = np.zeros(len(ids), bool)
-                        for scores in partial:
-                            reached |= scores[row] * blocks >= cutoff
-                        places = np.flatnonzero(reached & other)
-                        places = places[total[row, places] >= cutoff]
-                    else:
-                        listed = [np.argpartition(-s[row], min(k, len(ids) - 1))[: k + 1] for s in partial]
-                        places = np.unique(np.concatenate(listed))
-                        places = places[other[places]]
-                    places = places[_best(ids[places], total[row, places], k)]
-                    found.append((np.full(len(places), query), ids[places], total[row, places].astype(np.int64)))
-                columns = [pa.array(np.concatenate(column), pa.int64()) for column in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+                if pair["size"] == pair["query_size"]:
+                    columns = zip(*_search_pair(pair, k, blocks))
+                    arrays = [pa.array(np.concatenate(column), pa.int64()) for column in columns]
+                    yield pa.RecordBatch.from_arrays(arrays, ["query_id", "vec_id", "score"])
 
     return chunks.crossJoin(queries).mapInArrow(search, SCORES)
 
@@ -126,12 +150,12 @@ def top_k(vectors: DataFrame, is_query: Column, run: RunTables, k: int = 5, bloc
         return packed.withColumnsRenamed({"size": "query_size", "numbers": "query_numbers"})
 
     chunks = run.save("chunks", _packed(usable, ["vec_id"]))
-    first = _searched(chunks, run.save("queries", dealt(queries, ["query_id"])), k, blocks, cut=False)
+    first = _searched(chunks, run.save("queries", dealt(queries, ["query_id"])), k, blocks)
     kth = first.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") == k)
     cutoffs = run.save("cutoffs", kth.groupBy("query_id").agg(F.max("score").alias("cutoff")))
     bounded = queries.join(cutoffs, "query_id", "left").select(
         "query_id", "numbers", F.coalesce("cutoff", F.lit(-(1 << 62))).alias("cutoff")
     )
-    second = _searched(chunks, run.save("bounded", dealt(bounded, ["query_id", "cutoff"])), k, blocks, cut=True)
+    second = _searched(chunks, run.save("bounded", dealt(bounded, ["query_id", "cutoff"])), k, blocks)
     best = second.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
     return best.select("query_id", "rank", "vec_id", "score")

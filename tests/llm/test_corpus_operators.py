@@ -142,6 +142,32 @@ def test_top_k(spark):
         ]
 
 
+def test_top_k_costs_little_more_than_one_pass(monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-256, 256, size=(3000, 64))
+    queries, products = vectors[:600], []
+    whole = vector_search._scores
+
+    def counted(some_queries, some_vectors):
+        products.append(some_queries.size * len(some_vectors))
+        return whole(some_queries, some_vectors)
+
+    monkeypatch.setattr(vector_search, "_scores", counted)
+    pair = {
+        "size": 64, "numbers": vectors.tobytes(), "vec_id": np.arange(3000).tobytes(),
+        "query_numbers": queries.tobytes(), "query_id": np.arange(600).tobytes(),
+    }
+    first = list(vector_search._search_pair(pair, 5, 4))
+    cutoffs = np.array([scores.min() for _, _, scores in first])
+    second = list(vector_search._search_pair(pair | {"cutoff": cutoffs.tobytes()}, 5, 4))
+    assert sum(products) == 1.25 * queries.size * len(vectors)
+    totals = queries @ vectors.T
+    np.fill_diagonal(totals, -(1 << 40))
+    for row, (_, ids, scores) in enumerate(second):
+        assert ids.tolist() == np.lexsort((np.arange(3000), -totals[row]))[:5].tolist()
+        assert scores.tolist() == totals[row, ids].tolist()
+
+
 def test_token_records_and_packing(spark, documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = PieceEncoder(path)
