@@ -18,7 +18,7 @@ def _int(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).cast("int")
 
 
-def board_time_seconds(text: Column, board_tz: str) -> Column:
+def board_time_seconds(text: Column, board_tz: str | Column) -> Column:
     """Epoch seconds of board time ``text``; null when it is not readable.
 
     Text without an offset is wall-clock time in ``board_tz``; with an offset the

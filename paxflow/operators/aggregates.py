@@ -10,7 +10,7 @@ aircraft type), so a job that publishes several results shuffles the flights onc
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +19,10 @@ from paxflow import config
 from paxflow.config import ARRIVAL, DEPARTURE, DIRECTIONS, FlowSettings
 
 
-def flow_summary(enriched: DataFrame) -> DataFrame:
+def flow_summary(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per direction, country and aircraft type: passengers (sum of known capacities),
-    known_flights (flights with a capacity) and flights (all)."""
-    return enriched.groupBy("direction", "country", "aircraft_type").agg(
+    known_flights (flights with a capacity) and flights (all). ``by`` names further keys."""
+    return enriched.groupBy(*by, "direction", "country", "aircraft_type").agg(
         F.sum(F.col("capacity").cast("long")).alias("passengers"),
         F.count("capacity").alias("known_flights"),
         F.count(F.lit(1)).alias("flights"),
@@ -107,24 +107,26 @@ def net_flow_by_country(summary: DataFrame) -> DataFrame:
     )
 
 
-def keyed_results(summary: DataFrame, settings: FlowSettings) -> DataFrame:
+def keyed_results(summary: DataFrame, settings: FlowSettings, by: Sequence[str] = ()) -> DataFrame:
     """The five keyed results as (output, key, value) rows, in one aggregation pass.
 
     One GROUPING SETS aggregate over the summary yields direction totals, passengers
     per direction and country, and per aircraft type its known and uncounted flights;
     each grouping row maps to one result row, but for aircraft types: in running results a
     type can lose its capacity, and then has a count and is missing as well. Missing
-    aircraft types carry a null value: the key is the record.
+    aircraft types carry a null value: the key is the record. With ``by``, further keys of
+    the summary, there are results for each of their values.
     """
     grouped = summary.groupingSets(
-        [["direction"], ["direction", "country"], ["aircraft_type"]], "direction", "country", "aircraft_type"
+        [[*by, "direction"], [*by, "direction", "country"], [*by, "aircraft_type"]],
+        *by, "direction", "country", "aircraft_type",
     ).agg(
         F.sum(F.when(F.col("known_flights") > 0, F.col("passengers"))).alias("passengers"),
         F.sum("known_flights").alias("known_flights"),
         F.sum(F.col("flights") - F.col("known_flights")).alias("missing_flights"),
         F.grouping_id().alias("_set"),
     )
-    # grouping_id bits follow (direction, country, aircraft_type); a set bit is rolled up.
+    # grouping_id bits end with (direction, country, aircraft_type); a set bit is rolled up.
     level = F.col("_set")
     per_direction, per_country, per_type = level == 0b011, level == 0b001, level == 0b110
     known = F.col("known_flights") > 0
@@ -143,7 +145,7 @@ def keyed_results(summary: DataFrame, settings: FlowSettings) -> DataFrame:
     value = F.when(per_type, F.col("known_flights")).otherwise(F.col("passengers")).cast("long")
     counted = F.struct(output.alias("output"), key.alias("key"), value.alias("value"))
     uncounted = F.struct(missing.alias("output"), key.alias("key"), F.lit(None).cast("long").alias("value"))
-    return grouped.select(F.inline(F.array(counted, uncounted))).filter(F.col("output").isNotNull())
+    return grouped.select(*by, F.inline(F.array(counted, uncounted))).filter(F.col("output").isNotNull())
 
 
 def result_contributions(enriched: DataFrame, settings: FlowSettings) -> DataFrame:

@@ -7,6 +7,7 @@ aircraft type or a readable time is quarantined instead of stopping the run.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,9 +108,10 @@ def candidate_records(entries: DataFrame, airports: DataFrame, settings: FlowSet
     return flights.withColumn("epoch_seconds", seconds).withColumn("reason", reason)
 
 
-def keyed_records(candidates: DataFrame, settings: FlowSettings) -> DataFrame:
-    """Accepted candidates as log records in canonical column names."""
+def keyed_records(candidates: DataFrame, settings: FlowSettings, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted candidates as log records in canonical column names, after the columns ``keep``."""
     return candidates.filter(F.col("reason").isNull()).select(
+        *keep,
         "direction",
         "poll_id",
         "position",

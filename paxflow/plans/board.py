@@ -122,7 +122,7 @@ def board_to_passenger_totals(spark: SparkSession, root: str, settings: FlowSett
     published = new_run_dir(spark, "board_records")
     board_records(spark, root, settings).write.parquet(published)
     records = board_flight_log(spark.read.parquet(published))
-    flights = finished_flights(records, settings.broadcast_max_rows, settings.window)
+    flights = finished_flights(records, settings.broadcast_max_rows, settings.window, payload=["seq", "aircraft_type", "country"])
     capacities = capacity_latest(read_table(spark, root, "capacity_log"))
     enriched = capacity_join(flights, capacities, settings.broadcast_max_rows)
     return agg.total_passengers(agg.flow_summary(enriched), settings)

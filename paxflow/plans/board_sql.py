@@ -4,7 +4,7 @@ Bodies are validated with ``json_valid``/``json_type`` and entries are read by a
 index, so these statements share no parsing code with the Spark plans.
 """
 
-from paxflow.plans.flow_sql import RESULT_ROWS_CTE
+from paxflow.plans.flow_sql import RECORDS_CTE, RESULT_ROWS_CTE
 
 ENTRIES_CTE = """
 readable AS (
@@ -248,3 +248,28 @@ enriched AS (
 {RESULT_ROWS_CTE}
 SELECT output, key, value FROM result_rows
 """
+
+PASSENGERS_WITH_RECOVERED_SQL = f"""
+WITH {RECORDS_CTE}, {ENTRIES_CTE},
+candidates AS (
+  SELECT direction, country, aircraft_type, polled_at, poll_id, position,
+         number || strftime(DATE '1970-01-01' + CAST(floor((epoch(polled_at) + 10800) / 86400) AS INTEGER), '%y%m%d') AS flight_key
+  FROM international
+  WHERE number IS NOT NULL AND aircraft_type IS NOT NULL AND epoch_seconds IS NOT NULL
+),
+lost AS (
+  SELECT *, row_number() OVER (PARTITION BY direction, flight_key
+                               ORDER BY polled_at DESC, poll_id DESC, position DESC) AS newest
+  FROM candidates c
+  WHERE NOT EXISTS (SELECT 1 FROM records r WHERE r.direction = c.direction AND r.flight_key = c.flight_key)
+),
+parts AS (
+  SELECT direction, country, capacity AS logged, 0 AS recovered FROM enriched WHERE capacity IS NOT NULL
+  UNION ALL
+  SELECT l.direction, l.country, 0, c.capacity
+  FROM lost l JOIN capacities c ON l.aircraft_type = c.aircraft_type WHERE newest = 1
+)
+SELECT direction, country, CAST(sum(logged) AS BIGINT) AS logged, CAST(sum(recovered) AS BIGINT) AS recovered,
+       CAST(sum(logged) + sum(recovered) AS BIGINT) AS total
+FROM parts GROUP BY direction, country
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.config import ARRIVAL, DEFAULT_SETTINGS, DEPARTURE, FlowSettings
-from paxflow.functions.keys import local_date_text
+from paxflow.functions.keys import local_date, local_date_text
 from paxflow.operators import aggregates as agg
 from paxflow.operators.capacity import capacity_as_of, capacity_in_force, capacity_join, capacity_latest, capacity_periods
 from paxflow.operators.capacity import split_by_capacity as split_by_capacity_branches
@@ -314,6 +314,30 @@ def daily_passengers(spark: SparkSession, root: str, settings: FlowSettings = DE
     )
 
 
+def flown_passengers(
+    spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS, home_offset: str = "+03:00"
+) -> DataFrame:
+    """Passengers per direction, country and day of flight, each real flight counted once.
+
+    A real flight is a direction, number and flight time, under however many keys and days it
+    was published; late records and open days count. The latest publish time says which type
+    and country it has. ``home_offset`` is the wall clock that flight days follow.
+    """
+    latest = F.max_by(F.struct("aircraft_type", "country"), F.struct("record_ts", "source_partition", "seq"))
+    flights = (
+        read_flight_records(spark, root)
+        .groupBy("direction", "number", "flight_ts")
+        .agg(latest.alias("_latest"))
+        .select("direction", "flight_ts", "_latest.*")
+    )
+    known, _ = split_by_capacity_branches(
+        capacity_join(flights, current_capacities(spark, root), settings.broadcast_max_rows)
+    )
+    return known.groupBy("direction", "country", local_date(F.col("flight_ts"), home_offset).alias("flight_date")).agg(
+        F.count(F.lit(1)).alias("flights"), F.sum(F.col("capacity").cast("long")).alias("passengers")
+    )
+
+
 def open_window_preview(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Provisional passengers per direction and country, open day windows included."""
     flights = finished_flights(

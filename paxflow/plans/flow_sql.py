@@ -331,3 +331,46 @@ SELECT aircraft_type, count(*) AS records,
        aircraft_type IN (SELECT aircraft_type FROM capacities) AS cleared
 FROM then_capacity WHERE capacity_then IS NULL GROUP BY aircraft_type
 """
+
+FLOWN_PASSENGERS_SQL = f"""
+WITH {RECORDS_CTE},
+flown AS (
+  SELECT *, row_number() OVER (PARTITION BY direction, number, flight_ts
+                               ORDER BY record_ts DESC, source_partition DESC, seq DESC) AS newest
+  FROM records
+)
+SELECT f.direction, f.country,
+       DATE '1970-01-01' + CAST(floor((epoch(f.flight_ts) + 10800) / 86400) AS INTEGER) AS flight_date,
+       count(*) AS flights, CAST(sum(c.capacity) AS BIGINT) AS passengers
+FROM flown f JOIN capacities c ON f.aircraft_type = c.aircraft_type
+WHERE newest = 1 GROUP BY 1, 2, 3
+"""
+
+# Finished flights with the capacity in force when their day window closed.
+COUNTED_AT_CLOSE_CTE = """
+counted AS (
+  SELECT f.*,
+         (SELECT l.capacity FROM capacity_log l
+          WHERE l.aircraft_type = f.aircraft_type AND l.record_ts < f.window_end
+          ORDER BY l.seq DESC LIMIT 1) AS capacity
+  FROM finished f
+)
+"""
+
+RESULTS_HISTORY_SQL = f"""
+WITH {RECORDS_CTE}, {COUNTED_AT_CLOSE_CTE},
+added AS (
+  SELECT 'total-passenger-count' AS output, window_start, capacity AS value,
+         CASE direction WHEN 'arrival' THEN 'total-arrivals' ELSE 'total-departures' END AS key
+  FROM counted WHERE capacity IS NOT NULL
+  UNION ALL
+  SELECT CASE direction WHEN 'arrival' THEN 'arrivals-by-country' ELSE 'departures-by-country' END,
+         window_start, capacity, country
+  FROM counted WHERE capacity IS NOT NULL
+  UNION ALL
+  SELECT 'aircraft-type-counts', window_start, 1, aircraft_type FROM counted WHERE capacity IS NOT NULL
+)
+SELECT DISTINCT output, key, window_start,
+       CAST(sum(value) OVER (PARTITION BY output, key ORDER BY window_start) AS BIGINT) AS value
+FROM added
+"""

@@ -8,10 +8,11 @@ values instead of adding to them. Every write goes under a folder the caller nam
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paxflow.config import DEFAULT_SETTINGS, FlowSettings
@@ -40,14 +41,18 @@ def upsert_results(results: DataFrame, path: str) -> None:
     new version, published only once complete, so a failed write never leaves a
     half-updated table and a retry writes the same content again.
     """
-    spark = results.sparkSession
-    current = read_results(spark, path)
-    rows = results.select("output", "key", "value")
+    current = read_results(results.sparkSession, path)
+    _upsert(results.select("output", "key", "value"), current, ["output", "key"], path, "results")
+
+
+def _upsert(rows: DataFrame, current: DataFrame | None, keys: list[str], path: str, part: str) -> None:
+    """Publish a new version of a table: ``rows``, and the current rows of all other keys."""
+    spark = rows.sparkSession
     if current is not None:
-        rows = current.join(rows.select("output", "key"), ["output", "key"], "left_anti").unionByName(rows)
+        rows = current.join(rows.select(*keys), keys, "left_anti").unionByName(rows)
     version = versioned.next_batch(spark, path)
     attempt = versioned.new_attempt(path, version)
-    rows.write.partitionBy("output").parquet(f"{attempt}/results")
+    rows.write.partitionBy("output").parquet(f"{attempt}/{part}")
     versioned.mark_done(spark, path, version, attempt)
 
 
@@ -91,6 +96,64 @@ def results_upsert(spark: SparkSession, root: str, settings: FlowSettings = DEFA
     return read_results(spark, path)
 
 
+# ---------------------------------------------------------------- history and takeover
+
+
+def daily_running_results(flights: DataFrame, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """(output, key, window_start, value): each result's running value after each day it changed.
+
+    ``flights`` are finished flights with their capacity. They are summed up by day first, so
+    the running sums go over one row for each key and day. Missing types have no value and no row.
+    """
+    by_day = ["window_start"]
+    daily = agg.keyed_results(agg.flow_summary(flights, by_day), settings, by_day)
+    so_far = Window.partitionBy("output", "key").orderBy("window_start")
+    return daily.filter(F.col("value").isNotNull()).select(
+        "output", "key", "window_start", F.sum("value").over(so_far).alias("value")
+    )
+
+
+def store_history(history: DataFrame, path: str) -> None:
+    """Merge running values into the history table at ``path``: one row per result, key and day."""
+    keys = ["output", "key", "window_start"]
+    _upsert(history.select(*keys, "value"), read_history(history.sparkSession, path), keys, path, "history")
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored history, or None before the first write."""
+    if not versioned.finished_batches(spark, path):
+        return None
+    table = versioned.read_latest(
+        spark, path, "history", "key string, window_start timestamp, value bigint, output string"
+    )
+    return table.select("output", "key", "window_start", "value")
+
+
+def results_history(spark: SparkSession, root: str, settings: FlowSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Store how the published results grew day by day, in a fresh history table; return the table.
+
+    The value of a key on any day is that of its latest row up to then.
+    """
+    path = new_run_dir(spark, "results_history")
+    store_history(daily_running_results(flow.published_flights(spark, root, settings), settings), path)
+    return read_history(spark, path)
+
+
+def take_over(
+    earlier: DataFrame, flights: DataFrame, cutover: datetime, path: str, settings: FlowSettings = DEFAULT_SETTINGS
+) -> None:
+    """Go on counting from the results of another service, into the keyed result tables at ``path``.
+
+    ``earlier`` holds its results (output, key, value) at the cutover, which count every flight whose
+    day had ended by then; of ``flights``, finished flights with their capacity and ``window_end``, only
+    those of later days are added. ``earlier`` is left as it is, so a rerun gives the same tables.
+    """
+    later = flights.filter(F.col("window_end") > F.lit(cutover))
+    added = agg.keyed_results(agg.flow_summary(later), settings)
+    totals = earlier.select("output", "key", "value").unionByName(added).groupBy("output", "key")
+    upsert_results(totals.agg(F.sum("value").alias("value")), path)
+
+
 # ---------------------------------------------------------------- wire encoding
 
 

@@ -7,6 +7,8 @@ inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,16 +61,18 @@ def _entry_field(name: str) -> Column:
     )
 
 
-def board_scan(polls: DataFrame) -> DataFrame:
+def board_scan(polls: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per board entry of every readable fetch, with its 0-based position.
 
     Repeated entries and repeated bodies are all kept; each board's own field names
     map to number, aircraft_type, time_text, schedule_text, remote_iata and status, as stored.
+    ``keep`` names columns of the fetches to carry along.
     """
     readable = polls.filter(readable_condition()).select(
-        "poll_id", "direction", "polled_at", F.posexplode(parse_entries(F.col("body"))).alias("position", "_entry")
+        *keep, "poll_id", "direction", "polled_at", F.posexplode(parse_entries(F.col("body"))).alias("position", "_entry")
     )
     return readable.select(
+        *keep,
         "poll_id",
         "direction",
         "polled_at",

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from paxflow.plans import board, board_publish, board_sql, capacity_sql, coverage, coverage_sql, flow, flow_sql, results
+from paxflow.plans import board, board_publish, board_sql, capacity_sql, coverage, coverage_sql, flow, flow_sql, recovery, results
 from paxflow.streaming import jobs, live
 from tests.helpers import normalised, spark_rows
 
@@ -70,6 +70,9 @@ CASES = {
     "live_board_estimate": (live.live_board_estimate, board_sql.LIVE_RESULTS_SQL),
     "capacity_history": (results.capacity_history, capacity_sql.CAPACITY_PERIODS_SQL),
     "missing_types_cleanup": (results.missing_types_cleanup, flow_sql.MISSING_TYPES_CLEARED_SQL),
+    "flown_passengers": (flow.flown_passengers, flow_sql.FLOWN_PASSENGERS_SQL),
+    "results_history": (results.results_history, flow_sql.RESULTS_HISTORY_SQL),
+    "outage_recovery": (recovery.outage_recovery, board_sql.PASSENGERS_WITH_RECOVERED_SQL),
     "capacity_coverage_daily": (coverage.capacity_coverage_daily, coverage_sql.CAPACITY_COVERAGE_DAILY_SQL),
     "board_log_reconciliation": (coverage.board_log_reconciliation, coverage_sql.BOARD_LOG_RECONCILIATION_SQL),
     "late_records_by_partition": (coverage.late_records_by_partition, coverage_sql.LATE_RECORDS_BY_PARTITION_SQL),
