@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from paxflow.plans import board, board_publish, coverage, flow, results
+from paxflow.plans import board, board_publish, coverage, flow, recovery, results
 from paxflow.session import build_session
 from paxflow.streaming import jobs as streaming
 from paxflow.streaming import live
@@ -26,6 +26,9 @@ JOBS = {
     "missing_types_by_flights": flow.missing_types_by_flights,
     "net_flow_by_country": flow.net_flow_by_country,
     "daily_passengers": flow.daily_passengers,
+    "flown_passengers": flow.flown_passengers,
+    "results_history": results.results_history,
+    "outage_recovery": recovery.outage_recovery,
     "open_window_preview": flow.open_window_preview,
     "double_counted_flights": flow.double_counted_flights,
     "backfill_gain": flow.backfill_gain,
