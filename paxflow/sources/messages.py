@@ -7,7 +7,8 @@ aircraft type; a capacity message without a value deletes the type of its key.
 
 Numbers n are stored as 2n, or -2n-1 where negative, seven bits a byte, lowest first; the
 high bit is set on all bytes but the last. Everything is decoded in built-in expressions, so
-messages never leave the JVM.
+messages never leave the JVM. Flight messages with short texts, which nearly all are, are read by
+compiled expressions; higher-order functions read the others, at many times the cost.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ FLIGHT_FIELDS = {
     "flight_time": NUMBER,
 }
 CAPACITY_FIELDS = {"capacity": NUMBER, "aircraft_type": TEXT}
-#: Bytes that a 64-bit number takes at most.
+#: Bytes that a 64-bit number takes at most, and a 32-bit number.
 LONGEST_NUMBER = 10
+LONGEST_INT = 5
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -100,6 +102,43 @@ def _fields(value: Column, kinds: list[str]) -> Column:
     )
 
 
+def _with_short_flights(messages: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """``messages`` with ``_short``, true for readable flight messages of short texts; and the fields of those.
+
+    The length of a text under 64 bytes is one byte, an even number under 128. Each length is a
+    column of its own, since the place of the next one follows from it.
+    """
+    *texts, time = FLIGHT_FIELDS
+    sizes = [F.col(f"_size_{name}") for name in texts]
+    time_bytes = [F.col(f"_time_{k}") for k in range(LONGEST_INT)]
+
+    def place(k: int) -> Column:
+        return sum((F.shiftright(size, 1) for size in sizes[:k]), F.lit(k + 1))
+
+    def byte_at(place: Column) -> Column:  # 0 beyond the end
+        return F.ascii(F.substr(F.col("_data"), place, F.lit(1)))
+
+    is_flight = F.col("topic") != CAPACITIES_TOPIC
+    read = messages.withColumn("_data", F.when(is_flight, F.decode("value", "ISO-8859-1")))
+    for k, name in enumerate(texts):
+        read = read.withColumn(f"_size_{name}", byte_at(place(k)))
+    last = place(len(texts))
+    read = read.withColumns({f"_time_{k}": byte_at(last + k) for k in range(LONGEST_INT)})
+
+    for k, name in enumerate(texts):
+        text = F.substr(F.col("value"), place(k) + 1, F.shiftright(sizes[k], 1)).cast("string")
+        read = read.withColumn(f"_short_{name}", F.try_validate_utf8(text))
+    fields = {name: F.col(f"_short_{name}") for name in texts}
+    raw = sum((F.shiftleft(byte.bitwiseAND(127).cast("long"), 7 * k) for k, byte in enumerate(time_bytes)), F.lit(0))
+    fields[time] = F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(1))
+
+    time_size = F.coalesce(*[F.when(byte < 128, k + 1) for k, byte in enumerate(time_bytes)])
+    readable = last + time_size == F.octet_length("value") + 1
+    for name, size in zip(texts, sizes):
+        readable &= (size.bitwiseAND(129) == 0) & fields[name].isNotNull()
+    return read.withColumn("_short", F.coalesce(readable, F.lit(False))), fields
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Typed fields of ``messages`` (topic, source_partition, seq, record_ts, key, value).
 
@@ -108,8 +147,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     of a null value. ``unreadable`` marks values that are cut off, go on after the last field
     or hold text that is not UTF-8; their fields are null as well.
     """
-    is_capacity = F.col("topic") == CAPACITIES_TOPIC
-    fields = F.when(is_capacity, _fields(F.col("value"), list(CAPACITY_FIELDS.values()))).otherwise(
+    is_capacity, is_short = F.col("topic") == CAPACITIES_TOPIC, F.col("_short")
+    messages, short_fields = _with_short_flights(messages)
+    fields = F.when(is_short, None).when(is_capacity, _fields(F.col("value"), list(CAPACITY_FIELDS.values()))).otherwise(
         _fields(F.col("value"), list(FLIGHT_FIELDS.values()))
     )
 
@@ -118,7 +158,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         found = [F.when(topic, F.get("_fields", F.lit(names.index(name)))) for topic, names in places if name in names]
         kind = (CAPACITY_FIELDS | FLIGHT_FIELDS)[name]
         text = F.coalesce(*found)
-        return (text.try_cast("int") if kind == NUMBER else text).alias(name)
+        short = short_fields.get(name, F.lit(None))
+        if kind == NUMBER:
+            text, short = text.try_cast("int"), short.try_cast("int")
+        return F.when(is_short, short).otherwise(text).alias(name)
 
     return messages.withColumn("_fields", fields).select(
         "topic",
@@ -128,7 +171,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("key"),
         "value",
         *[field(name) for name in (*FLIGHT_FIELDS, "capacity")],
-        (F.col("value").isNotNull() & F.col("_fields").isNull()).alias("unreadable"),
+        (F.col("value").isNotNull() & ~is_short & F.col("_fields").isNull()).alias("unreadable"),
     )
 
 

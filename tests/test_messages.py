@@ -71,3 +71,11 @@ def test_messages_become_flight_records(spark):
     assert (row["direction"], row["flight_key"], row["number"], row["country"], row["s"]) == (
         "departure", "Q4 702241001", "Q4 702", "XA", 1_727_900_000
     )
+
+
+def test_short_flight_messages_are_read_by_compiled_expressions(spark, monkeypatch):
+    monkeypatch.setattr(messages, "_fields", lambda value, kinds: F.lit(None).cast("array<string>"))
+    short = [FLIGHTS[0], ("x" * 63, "", "é" * 31, "🙂", "LED", -(2**31)), ("n", "t", "r", "c", "h", 2**31 - 1)]
+    rows = decoded(spark, [(messages.ARRIVALS_TOPIC, b"key", flight(*fields)) for fields in short]).collect()
+    assert [tuple(row[name] for name in messages.FLIGHT_FIELDS) for row in rows] == short
+    assert not any(row["unreadable"] for row in rows)
