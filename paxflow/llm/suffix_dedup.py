@@ -56,14 +56,14 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     if len(data) < length:
         return none, none, none, none
     grams = SpanHashes(data).windows(GRAM) * np.uint64(0xD6E8FEB86659FD93)
-    lowest, place = grams, np.arange(len(grams), dtype=np.int32)
+    # The upper half of each hash, above its place: of equal hashes the leftmost is the lowest.
+    lowest = grams >> np.uint64(32) << np.uint64(32) | np.arange(len(grams), dtype=np.uint64)
     window, width = length - GRAM + 1, 1
-    while width < window:  # minima of windows twice as wide, the leftmost where they tie
+    while width < window:  # minima of windows twice as wide
         step = min(width, window - width)
-        right = lowest[step:] < lowest[:-step]
-        place = np.where(right, place[step:], place[:-step])
-        lowest = np.where(right, lowest[step:], lowest[:-step])
+        lowest = np.minimum(lowest[step:], lowest[:-step])
         width += step
+    place = lowest.astype(np.uint32)
     first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
     last = np.append(first[1:], len(place)) - 1
     return grams[place[first]].view(np.int64), place[first].astype(np.int64), first, last
@@ -90,6 +90,12 @@ def difference_cover(modulus: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(sorted(cover)), steps
 
 
+def _order_of_numbers(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of numbers below 2**32, by their halves, as NumPy sorts 16-bit numbers in linear time."""
+    order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    return order[np.argsort((numbers[order] >> 16).astype(np.uint16), kind="stable")]
+
+
 class SuffixBlock:
     """A block of text whose suffixes are sorted by their first ``length`` bytes."""
 
@@ -117,8 +123,8 @@ class SuffixBlock:
             if not len(places):
                 break
             words = self._words[places + offset]
-            order = np.argsort(words, kind="stable")
-            order = order[np.argsort(groups[order], kind="stable")]
+            order = np.argsort(words)
+            order = order[_order_of_numbers(groups[order])]
             places, groups, words = places[order], groups[order], words[order]
             new = np.ones(len(places), bool)
             new[1:] = (words[1:] != words[:-1]) | (groups[1:] != groups[:-1])
@@ -174,7 +180,7 @@ class SuffixBlock:
             alone = np.repeat(np.add.reduceat(equal, first) == 1, sizes)
             found[places[equal & ~alone]] = True
             places, groups, side = places[~equal], groups[~equal], side[~equal]
-            order = np.argsort(groups * 2 + (side > 0), kind="stable")
+            order = np.argsort(groups * 2 + (side > 0))
             places, groups = places[order], (groups * 2 + (side > 0))[order]
             tied = np.zeros(len(places), bool)
             tied[1:] = groups[1:] == groups[:-1]
@@ -184,6 +190,23 @@ class SuffixBlock:
         return found[starts]
 
 
+def _runs_by_stretch(
+    rows: list[tuple[int, int, int, bytes]], repeated: np.ndarray, edges: np.ndarray
+) -> Iterator[tuple[int, int, bytes]]:
+    """(key, second key, runs of repeated starts) of each stretch that has any; its starts begin at its edge."""
+    ends_here = repeated & np.append(~repeated[1:], True)
+    ends_here[edges[1:] - 1] = repeated[edges[1:] - 1]
+    begins_here = repeated & np.append(True, ~repeated[:-1])
+    begins_here[edges] = repeated[edges]
+    begins, ends = np.flatnonzero(begins_here), np.flatnonzero(ends_here) + 1
+    first = np.searchsorted(begins, np.append(edges, len(repeated)))
+    offsets = np.repeat(edges, np.diff(first))
+    spans = np.stack((begins - offsets, ends - offsets), axis=1).astype("<i4").tobytes()
+    for row, begin, end in zip(rows, (first[:-1] * 8).tolist(), (first[1:] * 8).tolist()):
+        if begin < end:
+            yield row[0], row[1], spans[begin:end]
+
+
 def _sorted_block(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, bytes]]:
     """For stretches (key, second key, copies, bytes): the repeated starts of each, as runs."""
     sizes = np.array([len(row[3]) for row in rows])
@@ -194,10 +217,7 @@ def _sorted_block(rows: list[tuple[int, int, int, bytes]], length: int) -> Itera
     starts = np.arange(counts.sum()) - np.repeat(edges - begins, counts)
     block = SuffixBlock(text, np.repeat(begins + sizes, sizes), length)
     repeated = block.repeated(starts, np.repeat([row[2] for row in rows], counts))
-    for row, edge, count in zip(rows, edges.tolist(), counts.tolist()):
-        mine = repeated[edge : edge + count]
-        if mine.any():
-            yield row[0], row[1], np.stack(runs(mine), axis=1).astype("<i4").tobytes()
+    yield from _runs_by_stretch(rows, repeated, edges)
 
 
 def _dealt_block(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, bytes]]:
@@ -230,10 +250,7 @@ def _dealt_block(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterat
         block = SuffixBlock(np.frombuffer(b"".join(texts), np.uint8), np.repeat(starts + length, length), length)
         repeated[chosen] |= block.repeated(starts, np.ones(len(texts), np.int64))
         begin = end
-    for row, edge, count in zip(rows, edges.tolist(), counts.tolist()):
-        mine = repeated[edge : edge + count]
-        if mine.any():
-            yield row[0], row[1], np.stack(runs(mine), axis=1).astype("<i4").tobytes()
+    yield from _runs_by_stretch(rows, repeated, edges)
 
 
 def _parts(place: int, first: int, last: int, length: int, hot: bool) -> Iterator[tuple[int, int, int, int]]:
@@ -292,10 +309,9 @@ def _stretches(texts: DataFrame, length: int, with_bytes: bool) -> DataFrame:
             for row, text, wanted in zip(*(column.to_pylist() for column in columns)):
                 text = text or b""
                 _, places, first, last = anchors(np.frombuffer(text, np.uint8), length)
-                hot = {found["place"]: found["hot"] for found in wanted}
-                chosen = np.isin(places, list(hot))
-                for place, begin, end in zip(*(x[chosen].tolist() for x in (places, first, last))):
-                    for start, stop, common, common_end in _parts(place, begin, end, length, hot[place]):
+                chosen = np.searchsorted(places, [found["place"] for found in wanted])
+                for found, place, begin, end in zip(wanted, *(x[chosen].tolist() for x in (places, first, last))):
+                    for start, stop, common, common_end in _parts(place, begin, end, length, found["hot"]):
                         part = text[start : stop + length]
                         key = struct.unpack("<qq", xxhash.xxh3_128_digest(part, seed=place - start))
                         if with_bytes:
@@ -375,11 +391,10 @@ def cut_out(text: bytes, repeats: list[dict] | None, length: int) -> tuple[bytes
     """The text without its repeated strings, the bytes removed, and in how many runs."""
     if not repeats:
         return text, 0, 0
-    change = np.zeros(len(text) + 1, np.int32)
-    for repeat in repeats:
-        spans = np.frombuffer(repeat["runs"], "<i4").reshape(-1, 2) + repeat["start"]
-        np.add.at(change, spans[:, 0], 1)
-        np.add.at(change, spans[:, 1] + length - 1, -1)
+    spans = np.frombuffer(b"".join([repeat["runs"] for repeat in repeats]), "<i4").reshape(-1, 2)
+    spans = spans + np.repeat([repeat["start"] for repeat in repeats], [len(repeat["runs"]) // 8 for repeat in repeats])[:, None]
+    size = len(text) + 1
+    change = np.bincount(spans[:, 0], minlength=size) - np.bincount(spans[:, 1] + length - 1, minlength=size)
     removed = np.cumsum(change[:-1]) > 0
     kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
     return kept, len(text) - len(kept), len(runs(removed)[0])

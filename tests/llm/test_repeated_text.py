@@ -1,9 +1,12 @@
 """Removal of repeated strings against a brute-force version; all texts are made up for the tests."""
 
+import cProfile
+import pstats
 import random
 import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +69,14 @@ def test_memory_of_many_surroundings_of_one_phrase():
     assert list(suffix_dedup._dealt_block(rows, 200)) == []
     assert tracemalloc.get_traced_memory()[1] < 400e6
     tracemalloc.stop()
+
+
+def test_sorting_takes_few_calls_for_each_stretch():
+    rng = random.Random(2)
+    passages = [rng.randbytes(230) for _ in range(1_000)]
+    # Each passage fills one stretch and begins the next, so repeated starts meet at the edge between them.
+    rows = [(k, part, 1, passage + end) for k, passage in enumerate(passages) for part, end in enumerate((b"", b"other end"))]
+    profile = cProfile.Profile()
+    found = profile.runcall(lambda: list(suffix_dedup._sorted_block(rows, 200)))
+    assert found == [(key, part, np.array([0, 31], "<i4").tobytes()) for key, part, *_ in rows]
+    assert pstats.Stats(profile).total_calls < 15 * len(rows)
