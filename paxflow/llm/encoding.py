@@ -2,13 +2,13 @@
 
 Byte-level BPE splits a text before merging, and white space always starts a new piece. So
 a text can be encoded piece by piece, and most pieces of a corpus repeat: each worker
-keeps the ids of the pieces it has met and asks the tokenizer only for new ones.
+keeps the ids of the pieces it has met lately and asks the tokenizer only for others.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,6 +31,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 _LETTERS = _byte_letters()
+_SPELLED = [_LETTERS.get(byte, chr(byte)) for byte in range(256)]
 
 
 def byte_values() -> dict[str, int]:
@@ -52,15 +53,26 @@ def groups_of(texts: Iterable[str | None], chars: int = GROUP_CHARS) -> Iterator
 
 
 class _Pieces(dict):
-    """Ids of pieces, as little-endian 32-bit integers, encoded when first asked for."""
+    """Ids of pieces, as little-endian 32-bit integers, encoded when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer):
+    What ``older`` pieces still know is taken over from them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, older: dict[str, bytes]):
         super().__init__()
-        self._tokenizer, self._merges = tokenizer, tokenizer.model
+        self._tokenizer, self._merges, self._older = tokenizer, tokenizer.model, older
+
+    def renewed(self) -> _Pieces:
+        """Empty pieces that take over from these, but no longer from the ones before."""
+        self._older = {}
+        return _Pieces(self._tokenizer, self)
 
     def __missing__(self, piece: str) -> bytes:
+        if piece in self._older:
+            self[piece] = encoded = self._older[piece]
+            return encoded
         word = piece.rstrip(_CLOSING)
-        latin = word.removeprefix(" ").isalpha() and max(word) < "\u0250"
+        latin = word.removeprefix(" ").isalpha() and (word.isascii() or max(word) < "\u0250")
         if latin and word != piece:  # letters and the marks after them are split from each other
             self[piece] = encoded = self[word] + self[piece[len(word) :]]
             return encoded
@@ -68,11 +80,11 @@ class _Pieces(dict):
             if piece.isascii():
                 spelled = piece.replace(" ", _LETTERS[32])
             else:
-                spelled = piece.encode().decode("latin-1").translate(_LETTERS)
+                spelled = "".join(map(_SPELLED.__getitem__, piece.encode()))
             ids = [token.id for token in self._merges.tokenize(spelled)]
         else:
             ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
-        self[piece] = encoded = array("I", ids).tobytes()
+        self[piece] = encoded = struct.pack(f"<{len(ids)}I", *ids)
         return encoded
 
 
@@ -82,18 +94,17 @@ class PieceEncoder:
     def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._known = _Pieces(tokenizer)
+        self._known = _Pieces(tokenizer, {})
         self._cached_pieces = cached_pieces
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        known = self._known
         for text in texts:
-            if len(known) > self._cached_pieces:
-                known.clear()
-            yield b"".join(map(known.__getitem__, _PIECE.findall(text or "")))
+            if len(self._known) > self._cached_pieces // 2:
+                self._known = self._known.renewed()
+            yield b"".join(map(self._known.__getitem__, _PIECE.findall(text or "")))
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, cached_pieces: int = CACHED_PIECES) -> PieceEncoder:
     """The worker's encoder for a tokenizer file."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, cached_pieces)

@@ -33,6 +33,8 @@ from paxflow.llm.encoding import piece_encoder
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
+#: Few, as idle workers of earlier stages take turns at packing, and each keeps its own.
+CACHED_PIECES = 300_000
 
 
 @dataclass(frozen=True)
@@ -47,10 +49,10 @@ class PackingLimits:
 
 @dataclass
 class Piece:
-    """Tokens ``start`` to ``stop`` of an example of ``total`` tokens."""
+    """Tokens ``start`` to ``stop`` of an example of ``total`` tokens; ``ids`` are theirs alone."""
 
     doc_id: int | None
-    ids: bytes = field(repr=False)
+    ids: bytes | memoryview = field(repr=False)
     start: int
     stop: int
     total: int
@@ -63,8 +65,8 @@ class Piece:
         """The first ``tokens`` of this piece, and the rest."""
         at = self.start + tokens
         return (
-            Piece(self.doc_id, self.ids, self.start, at, self.total, self.loss),
-            Piece(self.doc_id, self.ids, at, self.stop, self.total, self.loss),
+            Piece(self.doc_id, self.ids[: 4 * tokens], self.start, at, self.total, self.loss),
+            Piece(self.doc_id, self.ids[4 * tokens :], at, self.stop, self.total, self.loss),
         )
 
 
@@ -79,10 +81,12 @@ class Packer:
 
     def add(self, piece: Piece) -> Iterator[list[Piece]]:
         size = self._limits.max_tokens
+        piece.ids = memoryview(piece.ids)  # cut without copies
         while piece.stop - piece.start >= size and self._limits.max_loss_tokens >= size:
             whole, piece = piece.cut(size)
             yield [whole]
         if piece.stop > piece.start:
+            piece.ids = bytes(piece.ids)  # what waits in the pool must not hold the whole example
             self._keep(piece)
         while len(self._pool) >= self._limits.pool:
             yield from self._fill()
@@ -170,8 +174,7 @@ def pack_documents(
                 offset = 0
                 for piece in sequence:
                     length = piece.stop - piece.start
-                    crc = zlib.crc32(piece.ids[4 * piece.start : 4 * piece.stop])
-                    rows.append((piece.doc_id, piece.start, length, crc, piece.total, number, offset))
+                    rows.append((piece.doc_id, piece.start, length, zlib.crc32(piece.ids), piece.total, number, offset))
                     offset += length
                 number += 1
 
@@ -182,7 +185,8 @@ def pack_documents(
             return batch
 
         for batch in batches:
-            encoded = piece_encoder(tokenizer_path).encode(batch.column("text").to_pylist())
+            texts = (text.as_py() for text in batch.column("text"))  # one at a time, as they may be long
+            encoded = piece_encoder(tokenizer_path, CACHED_PIECES).encode(texts)
             for doc_id, ids, bearing in zip(batch.column("doc_id").to_pylist(), encoded, batch.column("loss").to_pylist()):
                 total = len(ids) // 4 + 1
                 loss = total if bearing is None else min(max(bearing, 0), total)

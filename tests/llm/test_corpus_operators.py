@@ -221,6 +221,25 @@ def test_packing_chooses_from_a_large_pool():
     assert all(p.stop - p.start == p.total for s in sequences for p in s)
 
 
+def test_packing_keeps_only_the_ids_that_wait():
+    packer = packing.Packer(packing.PackingLimits())
+    ids = np.arange(5000, dtype="<u4").tobytes()
+    sequences = list(packer.add(packing.Piece(1, ids, 0, 5000, 5000, 5000)))
+    assert b"".join(piece.ids for sequence in sequences for piece in sequence) == ids[: 4 * 4096]
+    assert [piece.ids for piece in packer._pool] == [ids[4 * 4096 :]]
+
+
+def test_encoder_forgets_pieces_out_of_use():
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), cached_pieces=100)
+    whole = encoder._known._tokenizer
+    # Made-up texts: two words that stay in use, and one that never comes back.
+    texts = [f"still näher{k} x{k:04}y" if k % 2 else f"still näher zu{chr(97 + k % 26) * (k // 26 + 1)}" for k in range(1000)]
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert len(encoder._known) + len(encoder._known._older) <= 100 + 2 * len(text.split())
+        assert "still" in encoder._known
+
+
 def test_table_bpe_matches_the_library(rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     bpe = bpe_tables.TableBpe(path)
